@@ -20,11 +20,7 @@ Sink = tuple[str | None, list[Column | str]]
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The names of the three raw CSV files, and how to read them.
-
-    ``infer_types`` lets Spark choose the numeric types. Turn ``multiline`` off where no value holds a
-    line break, so that a large file can be read by many tasks.
-    """
+    """The names of the three raw CSV files, and the options of ``read_csv`` for them."""
 
     sales_file: str = "sales_wide.csv"
     calendar_file: str = "retail_calendar.csv"

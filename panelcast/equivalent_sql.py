@@ -7,17 +7,21 @@ definition of a name wins, so ``as`` lets a statement feed other rows to the one
 
 from __future__ import annotations
 
+from functools import cache
 from importlib import resources
 
 _PACKAGES = ["panelcast.plans", "panelcast.plans.steps", "panelcast.streaming"]
 _USES = "-- uses:"
 
 
-def _read(name: str) -> str:
-    for package in _PACKAGES:
-        if (file := resources.files(package) / "sql" / f"{name}.sql").is_file():
-            return file.read_text(encoding="utf-8")
-    raise LookupError(f"There is no SQL statement called {name}.")
+@cache
+def _statements() -> dict[str, str]:
+    files = (file for package in _PACKAGES for file in (resources.files(package) / "sql").iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
+def statement_names() -> set[str]:
+    return set(_statements())
 
 
 def _define_used(statement: str, definitions: dict[str, str]) -> None:
@@ -25,13 +29,13 @@ def _define_used(statement: str, definitions: dict[str, str]) -> None:
     for entry in header.removeprefix(_USES).split(",") if header.startswith(_USES) else ():
         source, _, alias = entry.strip().partition(" as ")
         if (name := alias or source) not in definitions:
-            _define_used(_read(source), definitions)
-            definitions[name] = _read(source)
+            _define_used(_statements()[source], definitions)
+            definitions[name] = _statements()[source]
 
 
 def sql_for(name: str) -> str:
     """The self-contained statement called ``name``."""
-    statement, definitions = _read(name), {}
+    statement, definitions = _statements()[name], {}
     _define_used(statement, definitions)
     tables = ",\n".join(f"{table} AS (\n{body})" for table, body in {**definitions, "result": statement}.items())
     return f"WITH {tables}\nSELECT * FROM result"

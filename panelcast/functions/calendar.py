@@ -23,6 +23,11 @@ def month_number(date: Column | str = "date") -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def quarter_number(date: Column | str = "date") -> Column:
+    """A number for the date's quarter that rises with time: 20213 for the third of 2021."""
+    return F.year(date) * 10 + F.quarter(date)
+
+
 def day_features() -> dict[str, Column]:
     """The features that all series share on a day. Weeks are ISO weeks, and Monday is day 0."""
     return {

@@ -22,7 +22,6 @@ from panelcast.operators.splits import (
 )
 from panelcast.runtime import local_table
 from panelcast.schemas import DAY_KEYS, SERIES_KEYS
-from panelcast.sources.tables import write_table
 
 
 def walk_forward_folds(

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,11 +74,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory ``rows`` of plain columns take when they are broadcast."""
+    texts = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
+    return F.expr(f"coalesce(sum({' + '.join([f'{16 * len(rows.columns)}L', *texts])}), 0)")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored ``rows`` of plain columns for broadcast if their measured size allows, else for a shuffle."""
-    sizes = (F.octet_length(name) if kind == "string" else F.lit(0) for name, kind in rows.dtypes)
-    (n_bytes,) = rows.agg(F.sum(sum(F.coalesce(size, F.lit(0)) + 16 for size in sizes))).first()
-    return F.broadcast(rows) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    """Mark stored ``rows`` for a broadcast join if their measured size allows, else for a sort-merge join."""
+    (n_bytes,) = rows.agg(total_bytes(rows)).first()
+    return rows.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
 def local_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:

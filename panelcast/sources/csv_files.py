@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from panelcast import schemas
 from panelcast.functions.calendar import DATE_FORMAT, parse_date
@@ -43,22 +43,19 @@ def read_csv(
 ) -> DataFrame:
     """The columns of ``schema`` that the file has, matched by name. An unreadable value fails the job.
 
-    ``infer_types`` lets Spark choose the types of the numeric columns, at the cost of one more pass.
-    Turn ``multiline`` off where no value holds a line break, so that large files can be split.
+    With ``infer_types``, numbers are read as whatever Spark finds them to be and converted afterwards.
+    That takes one more pass but accepts 3.0 for a whole number. Turn ``multiline`` off where no value
+    holds a line break, so that a large file can be split.
     """
-    header = read_header(spark, path)
-    declared = schemas.types_of(schema)
+    header, declared = read_header(spark, path), schemas.types_of(schema)
     types = {name: declared.get(name, schemas.STRING) for name in header}
     if infer_types:
-        inferred = _reader(spark, multiline).csv(path, inferSchema=True).schema
-        for name, field in zip(header, inferred):
-            is_text = types[name] in (schemas.STRING, schemas.DATE)
-            types[name] = schemas.STRING if is_text else field.dataType
+        for name, inferred in zip(header, _reader(spark, multiline).csv(path, inferSchema=True).schema):
+            types[name] = inferred.dataType if isinstance(types[name], NumericType) else schemas.STRING
     rows = _reader(spark, multiline).schema(schemas.struct_of(**types)).csv(path)
-    if infer_types:
-        dates = [name for name in header if declared.get(name) == schemas.DATE]
-        rows = rows.withColumns({name: parse_date(F.col(name)) for name in dates})
-    return rows.drop(*(name for name in header if name not in declared))
+    dates = {name: parse_date(F.col(name)) for name in header if declared.get(name) == schemas.DATE != types[name]}
+    typed = (f"CAST({name} AS {declared[name].simpleString()})" for name in header if name in declared)
+    return rows.withColumns(dates).selectExpr(*typed)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

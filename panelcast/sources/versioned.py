@@ -5,121 +5,161 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.runtime import broadcast_if_small, checkpointed, local_table
+from panelcast.runtime import MAX_BROADCAST_BYTES, local_table, total_bytes
 from panelcast.schemas import INT, struct_of, types_of
 from panelcast.sources import files
 
 
+@dataclass
+class _Manifest:
+    """One version: the folder of each partition, the version that last changed it, and the patch."""
+
+    version: int
+    schema: dict
+    keys: list[str]
+    notes: dict = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
+    patch: str | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A keyed table whose merges rewrite only the partitions that they touch.
+    """A keyed table that takes merges, from one writer at a time.
+
+    A merge writes to new folders and then publishes a small manifest that names the current ones.
+    Until then readers get the previous version, so a merge that stops leaves no trace in the table.
+    No file is ever changed or removed.
 
-    A merge writes those partitions to a new folder and then publishes a small manifest that says
-    which folder holds each partition. Until then readers get the previous version, so a merge
-    that stops leaves no trace in the table. No file is ever changed or removed.
+    Changed rows gather in a patch, which readers lay over the partitions, for as long as its keys are
+    small enough to broadcast. After that, the partitions that it touches are rewritten.
 
-    ``keys`` identify a row and ``partition`` is a whole number that depends on the keys alone and
-    takes a bounded number of values. Only writers need them, and there is one writer at a time.
-    Every row carries ``table_version``, the version that last wrote it.
+    Only writers need ``keys`` and ``partition``, a whole number that depends on the keys alone and takes
+    a bounded number of values. Every row carries ``table_version``, the version that last wrote it.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     partition: Column | None = None
+    max_patch_bytes: int = MAX_BROADCAST_BYTES
 
     def version(self) -> int:
         """The number of the current version, from 1; 0 before the table is created."""
         names = files.list_names(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name[0] != "_"), default=0)
+        return max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def notes(self) -> dict:
         """The facts that writers have committed together with their rows."""
-        return self._manifest()["notes"]
+        return self._manifest().notes
 
     def partitions(self, changed_after: int = 0) -> list[int]:
-        """The partitions that were written by a version later than ``changed_after``."""
-        entries = self._manifest()["partitions"]
-        return sorted(int(part) for part, entry in entries.items() if entry["version"] > changed_after)
+        """The partitions that were changed by a version later than ``changed_after``."""
+        return sorted(int(part) for part, version in self._manifest().changed_in.items() if version > changed_after)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to."""
-        return sorted(part for (part,) in rows.select(self.partition).distinct().collect())
+        return rows.agg(F.collect_set(self.partition)).first()[0]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all or of the given partitions. Later merges do not affect them."""
         manifest = self._manifest()
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [
-            f"{self.path}/{entry['folder']}/part={part}"
-            for part, entry in manifest["partitions"].items()
-            if partitions is None or int(part) in partitions
-        ]
-        if not folders:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self._read_partitions(manifest, partitions)
+        if manifest.patch is None:
+            return rows
+        patch = self._read_folders(manifest, [manifest.patch])
+        if partitions is not None:
+            patch = patch.where(self.partition.isin(list(partitions)))
+        return _overlay(rows, patch, manifest.keys, "broadcast") if manifest.folders else patch
 
     def create(self, rows: DataFrame, **notes) -> None:
         """Write ``rows`` as the first version."""
-        self._commit(_blank_manifest(rows.schema), self._write(self._stamped(rows, 1), 1), notes)
+        manifest = self._first_manifest(rows.schema, notes)
+        self._write_partitions(manifest, rows.withColumn("table_version", F.lit(1)))
+        manifest.changed_in = dict.fromkeys(manifest.folders, 1)
+        self._publish(manifest)
 
-    def create_empty(self, schema: StructType) -> None:
-        self._commit(_blank_manifest(schema), {}, {})
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self._publish(self._first_manifest(schema, {}))
 
     def merge(self, changes: DataFrame, **notes) -> None:
         """Insert ``changes``, one row per key, in place of the stored rows with the same keys."""
         manifest = self._manifest()
-        version = manifest["version"] + 1
-        changes = checkpointed(self._stamped(changes, version))
-        written = {}
-        if touched := self.partitions_of(changes):
-            stored = self.read(touched).withColumn("part", self.partition)
-            replaced = broadcast_if_small(changes.select(*self.keys))
-            kept = stored.join(replaced, [stored[key].eqNullSafe(replaced[key]) for key in self.keys], "left_anti")
-            written = self._write(kept.unionByName(changes).hint("rebalance", "part"), version)
-        if written or not notes.items() <= manifest["notes"].items():
-            self._commit(manifest, written, notes)
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumns({"table_version": F.lit(version), "part": self.partition})
-
-    def _write(self, rows: DataFrame, version: int) -> dict:
-        """Write whole partitions to a new folder and return their manifest entries."""
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return {
-            name.removeprefix("part="): {"folder": folder, "version": version}
-            for name in files.list_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith("part=")
-        }
-
-    def _commit(self, previous: dict, written: dict, notes: dict) -> None:
-        manifest = previous | {
-            "version": previous["version"] + 1,
-            "partitions": previous["partitions"] | written,
-            "notes": previous["notes"] | notes,
-        }
-        files.write_bytes(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest).encode())
-
-    def _manifest(self) -> dict:
+        manifest.version += 1
+        folder, patch = self._write_folder(manifest, changes.withColumn("table_version", F.lit(manifest.version)))
+        touched, n_bytes = self._measure(patch)
+        if not touched and notes.items() <= manifest.notes.items():
+            return
+        manifest.notes |= notes
+        manifest.changed_in |= {str(part): manifest.version for part in touched}
+        if manifest.patch:
+            earlier = self._read_folders(manifest, [manifest.patch])
+            folder, patch = self._write_folder(manifest, _overlay(earlier, patch, self.keys, "merge"))
+            touched, n_bytes = self._measure(patch)
+        manifest.patch = folder
+        if n_bytes > self.max_patch_bytes:
+            stored = self._read_partitions(manifest, touched)
+            self._write_partitions(manifest, _overlay(stored, patch, self.keys, "merge"))
+            manifest.patch = None
+        self._publish(manifest)
+
+    def _measure(self, rows: DataFrame) -> tuple[list[int], int]:
+        return rows.agg(F.collect_set(self.partition), total_bytes(rows.select(*self.keys))).first()
+
+    def _read_folders(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        if not folders:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _read_partitions(self, manifest: _Manifest, wanted: Collection[int] | None) -> DataFrame:
+        folders = [folder for part, folder in manifest.folders.items() if wanted is None or int(part) in wanted]
+        return self._read_folders(manifest, folders)
+
+    def _write_folder(self, manifest: _Manifest, rows: DataFrame) -> tuple[str, DataFrame]:
+        folder = _new_folder(manifest)
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder, self._read_folders(manifest, [folder])
+
+    def _write_partitions(self, manifest: _Manifest, rows: DataFrame) -> None:
+        folder = _new_folder(manifest)
+        rows.withColumn("part", self.partition).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        for name in files.list_names(self.spark, f"{self.path}/{folder}"):
+            if name.startswith("part="):
+                manifest.folders[name.removeprefix("part=")] = f"{folder}/{name}"
+
+    def _first_manifest(self, schema: StructType, notes: dict) -> _Manifest:
+        return _Manifest(1, struct_of(**types_of(schema), table_version=INT).jsonValue(), list(self.keys), notes)
+
+    def _manifest(self) -> _Manifest:
         version = self.version()
         if not version:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return json.loads(files.read_bytes(self.spark, self._manifest_path(version)))
+        return _Manifest(**json.loads(files.read_bytes(self.spark, self._manifest_path(version))))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 
+    def _publish(self, manifest: _Manifest) -> None:
+        files.write_bytes(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)).encode())
+
+
+def _new_folder(manifest: _Manifest) -> str:
+    return f"v{manifest.version:08d}-{uuid.uuid4().hex[:8]}"
+
 
-def _blank_manifest(schema: StructType) -> dict:
-    stored = struct_of(**types_of(schema), table_version=INT)
-    return {"version": 0, "schema": stored.jsonValue(), "partitions": {}, "notes": {}}
+def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str], join_strategy: str) -> DataFrame:
+    replaced = newer.select(*keys).hint(join_strategy)
+    kept = older.join(replaced, [older[key].eqNullSafe(replaced[key]) for key in keys], "left_anti")
+    return kept.unionByName(newer)

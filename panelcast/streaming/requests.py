@@ -59,8 +59,7 @@ def request_traffic_stream(
     )
     partition = F.floor(F.unix_seconds("hour_start") / (_SECONDS_PER_HOUR * _HOURS_PER_PARTITION))
     table = VersionedTable(spark, f"{output}/hourly", ["hour_start"], partition)
-    if not table.exists():
-        table.create_empty(hourly.schema)
+    table.create_if_absent(hourly.schema)
     feed.run(spark, output, hourly=on_updates(hourly, table.merge))
     return table.read().select(hourly.columns)
 
@@ -110,9 +109,8 @@ def live_accuracy_stream(
     )
     facts = VersionedTable(spark, f"{output}/facts", fact_keys, month_number())
     accuracy = VersionedTable(spark, f"{output}/accuracy", ["store_id", "date"], month_number())
-    for table, schema in ((facts, updates.schema), (accuracy, _ACCURACY)):
-        if not table.exists():
-            table.create_empty(schema)
+    facts.create_if_absent(updates.schema)
+    accuracy.create_if_absent(_ACCURACY)
 
     def revise(changes: DataFrame) -> None:
         changes = checkpointed(changes)

@@ -38,8 +38,7 @@ def daily_sales_stream(
         .select(*DAY_KEYS, F.col("report.units").alias("sales"), "report.report_id", "report.reported_at", "n_reports")
     )
     table = VersionedTable(spark, f"{output}/daily_sales", DAY_KEYS, month_number())
-    if not table.exists():
-        table.create_empty(daily.schema)
+    table.create_if_absent(daily.schema)
     rejected = once_each(reports.where(~is_usable()), "report_id")
     feed.run(
         spark,

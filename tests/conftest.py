@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.tables import write_awkward_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,3 +38,9 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """Two hundred series, enough to judge a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A few hand-made series, calls and reports with every kind of dirt."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
