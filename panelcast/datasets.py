@@ -14,6 +14,8 @@ from panelcast.operators.requests import check_batches, check_requests
 from panelcast.sources.csv_files import read_csv, read_header
 from panelcast.sources.tables import read_input, read_table, read_wide_sales, write_table
 
+MODEL_COLUMNS = [*schemas.DAY_KEYS, "sales", *schemas.FEATURES]
+
 Sink = tuple[str | None, list[Column | str]]
 """A table's location and the columns to write there."""
 
@@ -38,39 +40,42 @@ def load_histories(spark: SparkSession, data_dir: str, with_prices: bool = True)
     )
 
 
-def load_csv_histories(spark: SparkSession, data_dir: str, csv: CsvFiles = CsvFiles()) -> Histories:
-    """All series of the raw CSV files."""
+def read_raw_csv(spark: SparkSession, data_dir: str, csv: CsvFiles) -> dict[str, DataFrame]:
+    """The sales, calendar and price files, by the names of their tables."""
 
     def read(name: str, schema: StructType) -> DataFrame:
         return read_csv(spark, f"{data_dir}/{name}", schema, infer_types=csv.infer_types, multiline=csv.multiline)
 
     sales_schema = schemas.wide_sales_schema(read_header(spark, f"{data_dir}/{csv.sales_file}"))
-    # Keys are never null, so an empty field there is an empty text and must still match.
-    return Histories.from_tables(
-        read(csv.sales_file, sales_schema).fillna("", schemas.SERIES_KEYS),
-        read(csv.calendar_file, schemas.CALENDAR),
-        read(csv.prices_file, schemas.PRICES).fillna("", schemas.SERIES_KEYS),
-    )
+    # Ids are never null, so an empty field there is an empty text and must still match.
+    return {
+        "sales_wide": read(csv.sales_file, sales_schema).fillna("", schemas.ID_COLUMNS),
+        "retail_calendar": read(csv.calendar_file, schemas.CALENDAR),
+        "sell_prices": read(csv.prices_file, schemas.PRICES).fillna("", schemas.SERIES_KEYS),
+    }
 
 
-def stored_features(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
-    """The feature table at ``path``; without one, it is first written from the raw tables."""
+def stored_features(
+    spark: SparkSession, data_dir: str, path: str | None, columns: list[str] = MODEL_COLUMNS
+) -> DataFrame:
+    """``columns`` of the feature table at ``path``. Without one, they are first written from the raw tables."""
     if path:
-        return read_table(spark, path, schemas.FEATURE_TABLE)
-    return write_table(load_histories(spark, data_dir).features())
+        return read_table(spark, path, schemas.FEATURE_TABLE).select(columns)
+    return write_table(load_histories(spark, data_dir).feature_days().select(columns))
 
 
 def stored_active(
     spark: SparkSession,
     data_dir: str,
     path: str | None,
+    columns: list[str] = MODEL_COLUMNS,
     threshold: float = defaults.ZERO_SHARE_LIMIT,
-    with_prices: bool = True,
 ) -> DataFrame:
-    """The table of active series at ``path``; without one, it is first written from the raw tables."""
+    """Like ``stored_features``, for the table of active series."""
     if path:
-        return read_table(spark, path, schemas.FEATURE_TABLE)
-    return write_table(load_histories(spark, data_dir, with_prices).active(threshold).features())
+        return stored_features(spark, data_dir, path, columns)
+    histories = load_histories(spark, data_dir, with_prices="sell_price" in columns)
+    return write_table(histories.active(threshold).feature_days().select(columns))
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.schemas import SNAP_COLUMNS
+
 DATE_FORMAT = "yyyy-MM-dd"
 SATURDAY = 5
 
@@ -41,11 +41,7 @@ def day_features() -> dict[str, Column]:
     }
 
 
-def snap_flag(calendar_columns: Iterable[str]) -> Column:
-    """The benefit flag of the row's own state, from its ``snap_<state>`` column; 0 without one."""
-    flags = [
-        F.when(F.col("state_id") == name.removeprefix("snap_").upper(), F.col(name))
-        for name in calendar_columns
-        if name.startswith("snap_")
-    ]
-    return F.coalesce(*flags, F.lit(0))
+def snap_flag() -> Column:
+    """The benefit flag of the row's own state; 0 where it is unknown."""
+    flags = " ".join(f"WHEN '{state}' THEN {column}" for state, column in SNAP_COLUMNS.items())
+    return F.expr(f"coalesce(CASE state_id {flags} END, 0)")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -113,39 +114,45 @@ def unpack(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def running_totals(
-    bins: np.ndarray, features: np.ndarray, n_bins: np.ndarray, nodes: np.ndarray, n_nodes: int, packed: np.ndarray
+    bins: Sequence[np.ndarray], n_bins: np.ndarray, nodes: np.ndarray, n_nodes: int, packed: np.ndarray
 ) -> np.ndarray:
-    """For each node, the total of ``packed`` through every bin, one feature after the other."""
-    stride = int(n_bins.max())
-    starts = nodes.astype(np.min_scalar_type(n_nodes * stride)) * stride
-    totals = np.empty((n_nodes, n_bins[features].sum()))
-    for feature, end in zip(features, n_bins[features].cumsum()):
-        width = n_bins[feature]
-        histogram = np.bincount(starts + bins[feature], packed, n_nodes * stride).reshape(n_nodes, stride)
+    """For each node, the total of ``packed`` through every bin, one of the given features after the other."""
+    stride = int(n_bins.max(initial=1))
+    starts = nodes.astype(np.min_scalar_type((n_nodes + 1) * stride)) * stride
+    totals = np.empty((n_nodes, n_bins.sum()))
+    for column, width, end in zip(bins, n_bins, n_bins.cumsum()):
+        histogram = np.bincount(starts + column, packed, n_nodes * stride).reshape(n_nodes, stride)
         histogram[:, :width].cumsum(axis=1, out=totals[:, end - width : end])
     return totals
 
 
-def _shrunk(sums: np.ndarray, l1: float) -> np.ndarray:
-    return sums - sums.clip(-l1, l1) if l1 else sums
+class Choices(NamedTuple):
+    """The best split of each node: its feature, the first bin on its right side and the loss that it saves."""
 
+    feature: np.ndarray
+    first_bin: np.ndarray
+    gain: np.ndarray
+    left_is_smaller: np.ndarray
 
-def best_splits(
-    sums: np.ndarray, counts: np.ndarray, features: np.ndarray, n_bins: np.ndarray, settings: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best feature, the first bin on its right side and the loss saved, from running totals.
 
-    A split with an empty side saves exactly 0.
-    """
+def _shrunk(sums: np.ndarray, l1: float, step: np.ndarray | float = 1.0) -> np.ndarray:
+    return sums - sums.clip(-l1 / step, l1 / step) if l1 else sums
+
+
+def best_splits(
+    sums: np.ndarray, counts: np.ndarray, step, features: np.ndarray, n_bins: np.ndarray, settings: TreeSettings
+) -> Choices:
+    """Choose from unpacked running totals. A split with an empty side saves exactly 0."""
 
     def worth(residuals: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.square(_shrunk(residuals, settings.l1)) / (rows + max(settings.l2, 1e-12))
+        return np.square(_shrunk(residuals, settings.l1, step)) / (rows + max(settings.l2, 1e-12))
 
     scores = worth(sums, counts) + worth(sums[:, -1:] - sums, counts[:, -1:] - counts)
-    best = scores.argmax(axis=1)
+    best, nodes = scores.argmax(axis=1), np.arange(len(scores))
     starts = n_bins[features].cumsum() - n_bins[features]
     rank = starts.searchsorted(best, "right") - 1
-    return features[rank], best - starts[rank] + 1, scores[np.arange(len(best)), best] - scores[:, -1]
+    gain = (scores[nodes, best] - scores[:, -1]) * np.ravel(step) ** 2
+    return Choices(features[rank], best - starts[rank] + 1, gain, 2 * counts[nodes, best] < counts[:, -1])
 
 
 def leaf_values(sums: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> np.ndarray:

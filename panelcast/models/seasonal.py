@@ -187,11 +187,12 @@ def fitted_model(observations: Column, settings: SeasonalSettings = SeasonalSett
 def _fitted_series(rows: DataFrame, settings: SeasonalSettings) -> DataFrame:
     ship_package(rows.sparkSession)
     return (
-        rows.groupBy(SERIES_KEYS)
+        rows.withColumn("observation", observation())
+        .groupBy(SERIES_KEYS)
         .agg(
             F.collect_list("date").alias("dates"),
             F.max("date").alias("last_date"),
-            F.collect_list(observation()).alias("observations"),
+            F.collect_list("observation").alias("observations"),
         )
         .where(F.size("observations") > 0)
         .withColumn("model", fitted_model(F.col("observations"), settings))

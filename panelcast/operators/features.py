@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import day_features, snap_flag
 from panelcast.functions.history import WARM_UP, history_features
 from panelcast.functions.numbers import floor_at_zero
+from panelcast.runtime import task_count
 from panelcast.schemas import DAY_KEYS, FEATURES, SERIES_KEYS
 
 _GROUPINGS = ["state_id", "cat_id", "dept_id", "active"]
@@ -19,18 +20,23 @@ def add_features(panel: DataFrame) -> DataFrame:
     Rows stay even where their lags are unknown; ``drop_warm_up`` removes those. Prices are carried
     forward within a series only.
     """
-    in_time = Window.partitionBy(SERIES_KEYS).orderBy("date")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = {f"back_{n}": F.lag("sales", n).over(in_time) for n in range(1, WARM_UP + 1)}
+    in_time = f"PARTITION BY {', '.join(SERIES_KEYS)} ORDER BY date"
+    looks_back = {
+        **{f"back_{offset}": f"lag(sales, {offset}) OVER ({in_time})" for offset in range(1, WARM_UP + 1)},
+        "previous_price": f"last(sell_price, true) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    }
+    price = F.coalesce("sell_price", "previous_price")
     return (
-        panel.withColumns({**earlier, "sell_price": F.last("sell_price", True).over(so_far)})
-        .withColumns(history_features(lambda offset: f"back_{offset}"))
-        .drop(*earlier)
+        panel.repartition(task_count(panel.sparkSession), *SERIES_KEYS)
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in looks_back.items()))
         .withColumns({
+            **history_features(lambda offset: f"back_{offset}"),
             **day_features(),
-            "snap_flag": snap_flag(panel.columns),
-            "price_change": F.col("sell_price") - F.lag("sell_price").over(in_time),
+            "snap_flag": snap_flag(),
+            "sell_price": price,
+            "price_change": price - F.col("previous_price"),
         })
+        .drop(*looks_back)
     )
 
 

@@ -19,7 +19,7 @@ from panelcast.functions.calendar import day_features, snap_flag
 from panelcast.functions.history import WARM_UP, history_features
 from panelcast.functions.numbers import finite
 from panelcast.operators.features import to_matrix
-from panelcast.operators.selection import is_active
+from panelcast.operators.selection import is_active, of_series
 from panelcast.runtime import local_table, task_count
 from panelcast.schemas import ID_COLUMNS, SERIES_KEYS
 
@@ -102,6 +102,10 @@ class Histories:
         """Only the series that meet ``condition``."""
         return self.with_series(self.series.where(condition))
 
+    def only(self, series: DataFrame) -> Histories:
+        """Only the series whose keys are among ``series``."""
+        return self.with_series(of_series(self.series, series))
+
     def with_activity(self, threshold: float = defaults.ZERO_SHARE_LIMIT) -> Histories:
         """Add ``active`` to every series, judged on its feature rows before any is unfolded."""
 
@@ -138,7 +142,7 @@ class Histories:
         """Like ``days_at``, with all features and ``sell_price`` carried forward."""
         return self.days_at(day_numbers).withColumns({
             **history_features(days_back),
-            "snap_flag": snap_flag(self.calendar.columns),
+            "snap_flag": snap_flag(),
             "sell_price": F.col("carried_price"),
             "price_change": F.col("carried_price") - F.col("previous_price"),
         })

@@ -86,8 +86,9 @@ def point_in_time_backtest(
     histories = load_histories(spark, data_dir, with_prices=False).with_activity(threshold)
     bounds = fold_bounds(histories.matrix(), n_splits, horizon)
     is_train = fold_role() == "train"
+    days = histories.feature_days().select(*DAY_KEYS, "active", "sales", "rolling_mean_28")
     series = (
-        for_each_fold(histories.feature_days().select(*SERIES_KEYS, "active", "date", "sales", "rolling_mean_28"), bounds)
+        for_each_fold(days, bounds)
         .withColumns({
             "is_zero": is_train & (F.col("sales") == 0),
             "sales": F.when(fold_role() == "test", floor_at_zero("sales")),

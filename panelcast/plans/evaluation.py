@@ -57,7 +57,11 @@ def error_by_hierarchy(spark: SparkSession, data_dir: str, *, model: str | None
     return (
         at_levels(series, *LEVELS)
         .groupBy("level", "member")
-        .agg(*metrics.pooled_scores(), F.sum("actual").alias("actual_total"), F.sum("predicted").alias("predicted_total"))
+        .agg(
+            *metrics.pooled_scores(),
+            F.sum("actual").alias("actual_total"),
+            F.sum("predicted").alias("predicted_total"),
+        )
         .select("level", "member", "n_test", "n_scored", "actual_total", "predicted_total", "mape", "rmse")
     )
 

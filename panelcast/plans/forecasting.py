@@ -79,7 +79,7 @@ def forecast_top_series(
     settings: SeasonalSettings = SeasonalSettings(),
 ) -> DataFrame:
     """Write the fitted history and the forecast, with intervals, of the best seller in ``active`` as CSV."""
-    rows = stored_active(spark, data_dir, active, with_prices=False).select(*DAY_KEYS, "sales")
+    rows = stored_active(spark, data_dir, active, [*DAY_KEYS, "sales"])
     forecast = seasonal.history_and_forecast(of_series(rows, F.broadcast(best_sellers(rows, 1))), horizon, settings)
     written = write_csv(forecast.sortWithinPartitions("ds"), output or scratch_path(spark, "forecast"))
     for row in reversed(written.orderBy(F.desc("ds")).take(_REPORTED_ROWS)):
@@ -153,5 +153,5 @@ def ensemble_forecast(
     trees = forecast_recursively(histories, forest, horizon).withColumnRenamed("prediction", "tree_pred")
     seasons = seasonal.forecast_ahead(seasonal.fit_seasonal_models(histories.features()), horizon)
     blended = blend_forecasts(join_seasonal_forecast(trees, seasons), tree_weight, seasonal_weight)
-    columns = [*DAY_KEYS, "horizon", "tree_pred", "seasonal_pred", published_units("ensemble_pred").alias("predicted_sales")]
-    return write_table(blended.select(columns), output)
+    published = published_units("ensemble_pred").alias("predicted_sales")
+    return write_table(blended.select(*DAY_KEYS, "horizon", "tree_pred", "seasonal_pred", published), output)

@@ -59,11 +59,11 @@ def approx_hot_items(spark: SparkSession, data_dir: str, *, min_share: float = 0
     One mergeable sketch finds every item with at least ``min_share`` of the valid records. It may add
     items that come close, but none with less than half that share.
     """
-    records = [checked(spark, data_dir).where(is_valid()).select("item_id") for checked in (checked_requests, checked_batches)]
+    records = checked_requests(spark, data_dir).unionByName(checked_batches(spark, data_dir), allowMissingColumns=True)
     n_reported = math.ceil(2 / min_share)
     sketch = F.expr(f"approx_top_k(item_id, {n_reported}, {20 * n_reported})")
     return (
-        DataFrame.unionByName(*records)
+        records.where(is_valid())
         .agg(sketch.alias("top"), F.count("*").alias("n_records"))
         .select(F.inline("top").alias("item_id", "approx_count"), "n_records")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_records"))

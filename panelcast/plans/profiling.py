@@ -15,8 +15,7 @@ from panelcast.operators.features import is_warmed_up
 from panelcast.operators.histories import day_range
 from panelcast.operators.ordering import describe
 from panelcast.operators.selection import best_sellers_per_store, summarize_series, with_positions
-from panelcast.operators.statistics import correlations, name_at
-from panelcast.runtime import local_table
+from panelcast.operators.statistics import correlations, percentiles
 from panelcast.schemas import DAY_KEYS, FEATURES, PRICE_KEYS, SERIES_KEYS
 from panelcast.sources.tables import read_input, read_wide_sales
 
@@ -33,7 +32,7 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(sales < 0).alias("negative_cells"),
         F.count_if((sales > 0) & F.col("sell_price").isNull()).alias("unpriced_sales"),
     )
-    snap_flags = F.array(*(name for name in calendar.columns if name.startswith("snap_")))
+    snap_flags = F.array(*schemas.SNAP_COLUMNS.values())
     days = calendar.agg(F.count_if(F.exists(snap_flags, F.isnull)).alias("null_snap_days"))
 
     weeks = calendar.select("wm_yr_wk", F.lit(True).alias("is_known_week")).distinct()
@@ -93,7 +92,7 @@ def series_stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = ["mean_sales", "total_sales", "n_sales", "zero_pct"]
     values = series_stats(spark, data_dir).unpivot([], statistics, "statistic", "value")
     summary = describe(values, ["statistic"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    wanted = local_table(spark, [{"statistic": name} for name in statistics], schemas.struct_of(statistic=schemas.STRING))
+    wanted = spark.range(1).select(F.explode(F.lit(statistics)).alias("statistic"))
     return wanted.join(summary, "statistic", "left").select(
         "statistic",
         F.coalesce("n", F.lit(0)).alias("n"),
@@ -135,15 +134,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(load_histories(spark, data_dir).matrix(), VARIABLES)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
-    """Estimate the percentiles of every feature and of sales, for split candidates and range checks."""
-    shares = F.expr(f"array({', '.join(f'{pct / 100}D' for pct in range(1, 100))})")
-    sketches = (F.percentile_approx(name, shares, round(1 / rank_error)) for name in VARIABLES)
-    return (
-        load_histories(spark, data_dir)
-        .matrix()
-        .agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("variables"))
-        .select("n_rows", F.posexplode("variables").alias("position", "estimates"))
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
-        .select(name_at(VARIABLES).alias("variable"), (F.col("index") + 1).alias("pct"), "n_rows", "estimate")
-    )
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, sketch_size: int = 4000) -> DataFrame:
+    """Estimate the percentiles of every feature and of sales, for split candidates and range checks.
+
+    At the default ``sketch_size`` an estimate's rank is off by less than 0.1% of the rows.
+    """
+    return percentiles(load_histories(spark, data_dir).matrix(), VARIABLES, sketch_size)

@@ -5,7 +5,8 @@ WITH errors AS (
     FROM model_inputs JOIN raw_predictions USING (features), range(0, 101, 10) weights(pct)
     WHERE active
 ), series AS (
-    SELECT id, tree_weight_pct, avg(abs(miss) / sales) FILTER (sales > 0) AS mape, sum(miss * miss) AS squares, count(*) AS n
+    SELECT id, tree_weight_pct, avg(abs(miss) / sales) FILTER (sales > 0) AS mape,
+           sum(miss * miss) AS squares, count(*) AS n
     FROM errors
     GROUP BY ALL
 ), scores AS (

@@ -12,7 +12,8 @@ WITH fields AS (
     SELECT wanted.call_id, wanted.pos, feature, place, place BETWEEN 8 AND 15 AS is_whole,
            CASE WHEN kind = 'BOOLEAN' THEN (text = 'true')::DOUBLE
                 WHEN text = 'NaN' AND NOT is_whole THEN 0
-                WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(text AS DOUBLE)
+                WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                THEN try_cast(text AS DOUBLE)
            END AS number,
            coalesce(isfinite(number) AND (NOT is_whole OR number = floor(number)), false) AS passes
     FROM (SELECT call_id, pos, feature, place FROM records, feature_names) wanted

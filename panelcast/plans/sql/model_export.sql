@@ -8,7 +8,8 @@ WITH RECURSIVE nodes AS (
     FROM depths JOIN nodes USING (tree_no, node_no)
     WHERE feature <> 'leaf'
 )
-SELECT model_name, model_version, tree_no, count(*)::INT AS n_nodes, count(*) FILTER (feature = 'leaf')::INT AS n_leaves,
+SELECT model_name, model_version, tree_no,
+       count(*)::INT AS n_nodes, count(*) FILTER (feature = 'leaf')::INT AS n_leaves,
        max(level) AS depth, min(leaf_value) FILTER (feature = 'leaf') AS min_leaf,
        max(leaf_value) FILTER (feature = 'leaf') AS max_leaf, base_score
 FROM nodes JOIN depths USING (tree_no, node_no)

@@ -1,6 +1,8 @@
 -- uses: series_stats
 WITH kept AS (
-    SELECT store_id, sum(n_rows) AS kept_rows, count(*) FILTER (active) AS kept_series FROM series_stats GROUP BY store_id
+    SELECT store_id, sum(n_rows) AS kept_rows, count(*) FILTER (active) AS kept_series
+    FROM series_stats
+    GROUP BY store_id
 )
 SELECT store_id, count(DISTINCT item_id) AS n_series, count(*) AS n_rows, count(DISTINCT date) AS n_dates,
        min(date) AS first_date, max(date) AS last_date,

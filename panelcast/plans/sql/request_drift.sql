@@ -6,7 +6,8 @@ WITH training AS (
     GROUP BY ALL
 )
 SELECT feature, n_train, count(*) AS n_requests, train_mean, avg(features[place]) AS request_mean,
-       train_std, stddev_samp(features[place]) AS request_std, (request_mean - train_mean) / nullif(train_std, 0) AS shift,
+       train_std, stddev_samp(features[place]) AS request_std,
+       (request_mean - train_mean) / nullif(train_std, 0) AS shift,
        count(*) FILTER (features[place] NOT BETWEEN low - 1e-9 AND high + 1e-9) AS n_outside
 FROM checked_records, training
 WHERE error IS NULL

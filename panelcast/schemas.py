@@ -15,6 +15,9 @@ DAY_KEYS = [*SERIES_KEYS, "date"]
 PRICE_KEYS = [*SERIES_KEYS, "wm_yr_wk"]
 ID_COLUMNS = ["id", "item_id", "dept_id", "cat_id", "store_id", "state_id"]
 
+# The calendar column that flags each state's food benefit days.
+SNAP_COLUMNS = {"CA": "snap_ca", "TX": "snap_tx", "NV": "snap_nv"}
+
 # The model's inputs, in the order of the feature vector.
 HISTORY_FEATURES = [
     "lag_7", "lag_14", "lag_28",
@@ -58,7 +61,7 @@ def wide_sales_schema(columns: Iterable[str]) -> T.StructType:
 
 CALENDAR = struct_of(
     d=STRING, date=DATE, wm_yr_wk=LONG, event_name_1=STRING, event_type_1=STRING,
-    snap_ca=INT, snap_tx=INT, snap_nv=INT,
+    **dict.fromkeys(SNAP_COLUMNS.values(), INT),
 )
 PRICES = struct_of(store_id=STRING, item_id=STRING, wm_yr_wk=LONG, sell_price=DOUBLE)
 PRICE_LINES = struct_of(file_id=LONG, line_no=INT, delivered_at=TIMESTAMP, line_text=STRING)
@@ -85,7 +88,8 @@ PANEL = struct_of(
     **{**dict.fromkeys(ID_COLUMNS, STRING), "d": STRING, "sales": LONG, **types_of(CALENDAR)},
     sell_price=DOUBLE,
 )
-STORE_PANEL = T.StructType([field for field in PANEL if field.name not in ("snap_tx", "snap_nv")])
+# Single-store files carry California's benefit days only.
+STORE_PANEL = T.StructType([field for field in PANEL if not re.match("snap_(?!ca)", field.name)])
 FEATURE_TABLE = struct_of(
     **types_of(PANEL),
     **dict.fromkeys(HISTORY_FEATURES, DOUBLE),

@@ -41,20 +41,27 @@ def read_csv(
     infer_types: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """The columns of ``schema`` that the file has, matched by name. An unreadable value fails the job.
+    """The columns of ``schema``, matched by name. An unreadable value fails the job.
+
+    So does a missing column, except that a file need not have the benefit days of every state.
 
     With ``infer_types``, numbers are read as whatever Spark finds them to be and converted afterwards.
     That takes one more pass but accepts 3.0 for a whole number. Turn ``multiline`` off where no value
     holds a line break, so that a large file can be split.
     """
     header, declared = read_header(spark, path), schemas.types_of(schema)
+    if missing := sorted(declared.keys() - {*header, *schemas.SNAP_COLUMNS.values()}):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     types = {name: declared.get(name, schemas.STRING) for name in header}
     if infer_types:
         for name, inferred in zip(header, _reader(spark, multiline).csv(path, inferSchema=True).schema):
             types[name] = inferred.dataType if isinstance(types[name], NumericType) else schemas.STRING
     rows = _reader(spark, multiline).schema(schemas.struct_of(**types)).csv(path)
     dates = {name: parse_date(F.col(name)) for name in header if declared.get(name) == schemas.DATE != types[name]}
-    typed = (f"CAST({name} AS {declared[name].simpleString()})" for name in header if name in declared)
+    typed = (
+        f"CAST({name if name in types else 'NULL'} AS {kind.simpleString()}) AS {name}"
+        for name, kind in declared.items()
+    )
     return rows.withColumns(dates).selectExpr(*typed)
 
 

@@ -1,4 +1,4 @@
-"""The Parquet tables that jobs start from and hand to each other."""
+"""The tables that jobs start from and hand to each other: Parquet, or CSV at a location that ends in .csv."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from panelcast import schemas
 from panelcast.runtime import local_table, scratch_path
 from panelcast.sources import files
+from panelcast.sources.csv_files import read_csv, write_csv
 from panelcast.sources.versioned import VersionedTable
 
 
@@ -38,6 +39,8 @@ def read_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The output of an earlier job, whether it was written whole or is kept current by upserts."""
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
     maintained = VersionedTable(spark, path)
     if maintained.exists():
         return maintained.read().select(schema.names)
@@ -48,6 +51,8 @@ def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path`` and return them as stored."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
+    if path.endswith(".csv"):
+        return write_csv(rows, path)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -142,7 +142,8 @@ def active_status_stream(
         return (
             series.withColumn("zero_days", F.expr(zero_days))
             .withColumns({"n_days": n_days("is_zero IS NOT NULL"), "n_zero": n_days("is_zero")})
-            .withColumns({"zero_pct": F.try_divide("n_zero", "n_days"), "active": is_active("n_zero", "n_days", threshold)})
+            .withColumn("zero_pct", F.try_divide("n_zero", "n_days"))
+            .withColumn("active", is_active("n_zero", "n_days", threshold))
         )
 
     def revise(series: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: merged_panel
 WITH counted AS (
     SELECT store_id, item_id,
-           CASE WHEN date >= (SELECT min(date) + 28 FROM wide_panel) THEN [merged_panel.sales, wide_panel.sales] END AS v
+           CASE WHEN date >= (SELECT min(date) + 28 FROM wide_panel)
+                THEN [merged_panel.sales, wide_panel.sales] END AS v
     FROM merged_panel LEFT JOIN wide_panel USING (store_id, item_id, date)
 )
 SELECT store_id, item_id, count(v[1]) AS n_days, count(*) FILTER (v[1] = 0) AS n_zero,

@@ -21,7 +21,8 @@ def expected_output(tree: Tree, row: Sequence[float], known: Collection[int], no
     feature, threshold, left, right, _ = tree.splits[node]
     if feature in known:
         return expected_output(tree, row, known, left if row[feature] < threshold else right)
-    return sum(tree.cover(child) * expected_output(tree, row, known, child) for child in (left, right)) / tree.cover(node)
+    weighted = (tree.cover(child) * expected_output(tree, row, known, child) for child in (left, right))
+    return sum(weighted) / tree.cover(node)
 
 
 def predict(forest: Forest, row: Sequence[float]) -> float:

@@ -219,9 +219,12 @@ def awkward_run_log() -> list[tuple]:
         for fold in (1, 2, 3)
     ]
     entries += [
-        (1, "nightly", "a", "param", "max_depth", "5", None, 1), (1, "nightly", "b", "param", "max_depth", "6", None, 1),
-        (5, "nightly", "a", "metric", "fold_1_mape", None, None, 2), (6, "nightly", "a", "metric", "fold_2_mape", None, NAN, 2),
-        (7, "other", "a", "metric", "fold_2_mape", None, 9.0, 0), (8, "nightly", "a", "param", "fold_1_mape", "1", 1.0, 1),
+        (1, "nightly", "a", "param", "max_depth", "5", None, 1),
+        (1, "nightly", "b", "param", "max_depth", "6", None, 1),
+        (5, "nightly", "a", "metric", "fold_1_mape", None, None, 2),
+        (6, "nightly", "a", "metric", "fold_2_mape", None, NAN, 2),
+        (7, "other", "a", "metric", "fold_2_mape", None, 9.0, 0),
+        (8, "nightly", "a", "param", "fold_1_mape", "1", 1.0, 1),
     ]
     rows = [(number, *entry[:-1], minute(entry[-1])) for number, entry in enumerate(entries)]
     return rows + rows[:5]

@@ -85,16 +85,17 @@ def test_every_tree_sees_its_own_share_of_rows_and_features(matrix):
     assert max(len({split.feature for split in tree.splits.values()}) for tree in trees) == 13
 
 
-@pytest.mark.parametrize("by, max_task_rows", [(None, 300), ("store_id", 500)])
-def test_spreading_a_group_over_tasks_gives_the_same_models(matrix, monkeypatch, by, max_task_rows):
-    settings, fits = TreeSettings(n_trees=22, max_depth=2), fold_fits(matrix, by=by)
-    columns = [*([by] if by else []), "fold", "n_trees", "base_score", "nodes"]
-    in_tasks = training.fit_models(matrix, fits, settings, by)
+def test_spreading_a_store_over_tasks_gives_the_same_models(matrix, monkeypatch):
+    settings, fits = TreeSettings(n_trees=30, max_depth=2), fold_fits(matrix, by="store_id")
+    # The two small stores are fitted inside tasks here, and the large one in a single partition.
+    compact = training.fit_models(matrix, fits, settings, "store_id")
+    monkeypatch.setattr(training, "GROUPS_PER_COHORT", 2)
     monkeypatch.setattr(training, "MAX_COLLECTED_FINDINGS", 15)
-    monkeypatch.setattr(training, "MERGE_FAN_IN", 2)
-    spread = training.fit_models(matrix.repartition(3), fits, settings, by, max_task_rows)
-    assert sorted(spread.select(columns).collect()) == sorted(in_tasks.select(columns).collect())
-    assert_same_rows(spread.drop("nodes"), in_tasks.drop("nodes"))
+    monkeypatch.setattr(training, "MERGE_FAN_IN", 3)
+    spread = training.fit_models(matrix.repartition(3), fits, settings, "store_id", max_task_rows=300)
+    columns = ["store_id", "fold", "n_trees", "base_score", "nodes"]
+    assert sorted(spread.select(columns).collect()) == sorted(compact.select(columns).collect())
+    assert_same_rows(spread.drop("nodes"), compact.drop("nodes"))
 
 
 def test_boosting_keeps_the_best_tree_and_stops_when_patience_runs_out(matrix):

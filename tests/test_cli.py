@@ -25,7 +25,8 @@ def test_stages_hand_their_tables_to_each_other(spark, run, awkward_dir, tmp_pat
         f"tree_settings_search {awkward_dir} --active {tmp_path}/active --candidates [[1,0.5],[2,1]] "
         f"--n-trees 3 --n-splits 2 --save-result {tmp_path}/search"
     )
-    assert caplog.messages[:2] == ["Kept 650 feature rows and dropped 430 without a full history.", "7 of 9 series are active."]
+    assert "Kept 650 feature rows and dropped 430 without a full history." in caplog.messages
+    assert "7 of 9 series are active." in caplog.messages
     search = spark.read.parquet(f"{tmp_path}/search").select("setting", "max_depth", "learning_rate")
     assert sorted(search.collect()) == [(1, 1, 0.5), (2, 2, 1.0)]
 

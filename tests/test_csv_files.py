@@ -38,8 +38,8 @@ def write_by_hand(folder: Path, second_date: str = "2021-01-03") -> str:
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = ["a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\n", " x ", " ", "\t", "#1", "\\", '\\"', "棚卸", "null", None]
-    rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n int, z string")
+    texts = ["a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\n", " x ", " ", "\t", "#1", "\\", '\\"', "棚卸", "null"]
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate([*texts, None])], ["first", "n", "last"])
     assert_same_rows(write_csv(rows.coalesce(1), str(tmp_path / "texts")), rows)
 
 

@@ -31,7 +31,8 @@ def test_a_ramp_has_the_known_lags_and_rolling_values(spark, tmp_path):
     data_dir = write_history(tmp_path, {("CA_1", "ramp"): range(1, 31)})
     first, second = preparation.build_features(spark, data_dir).orderBy("date").collect()
     assert (first.d, second.d) == ("d_29", "d_30")
-    assert [first[name] for name in schemas.HISTORY_FEATURES] == pytest.approx([22, 15, 1, 25, 14.5, 2.160247, 8.225975])
+    expected = [22, 15, 1, 25, 14.5, 2.160247, 8.225975]
+    assert [first[name] for name in schemas.HISTORY_FEATURES] == pytest.approx(expected)
 
 
 def test_deviations_stay_exact_at_and_after_huge_values(spark, tmp_path):
@@ -60,8 +61,8 @@ def test_a_day_column_without_a_calendar_row_is_an_error(spark, awkward_dir):
 
 
 def test_a_panel_of_some_stores_replaces_the_earlier_one(spark, awkward_dir, tmp_path):
-    preparation.prepare_panel(spark, awkward_dir, output=str(tmp_path / "panel"))
-    panel = preparation.prepare_panel(spark, awkward_dir, output=str(tmp_path / "panel"), stores=["NV_3", "WI_4", "none"])
+    preparation.prepare_panel(spark, awkward_dir, output=str(tmp_path))
+    panel = preparation.prepare_panel(spark, awkward_dir, output=str(tmp_path), stores=["NV_3", "WI_4", "none"])
     assert dict(panel.groupBy("store_id").count().collect()) == {"NV_3": 240, "WI_4": 120}
 
 
@@ -73,7 +74,8 @@ def test_a_zero_share_exactly_on_the_limit_is_not_active(spark, awkward_dir):
 def test_the_iso_week_may_belong_to_another_year_than_the_date(spark):
     dates = spark.createDataFrame([(dt.date(2016, 1, 2),), (dt.date(2014, 12, 29),)], "date date")
     features = dates.withColumn("event_name_1", F.lit(None)).withColumns(day_features())
-    assert features.select("day_of_week", "week_of_year", "year", "is_weekend").collect() == [(5, 53, 2016, 1), (0, 1, 2014, 0)]
+    found = features.select("day_of_week", "week_of_year", "year", "is_weekend").collect()
+    assert found == [(5, 53, 2016, 1), (0, 1, 2014, 0)]
 
 
 def test_holidays_are_observed_on_the_nearest_weekday(spark):
@@ -94,7 +96,7 @@ def test_published_units_are_floored_and_round_ties_to_even(spark):
 
 def test_a_missing_seasonal_forecast_only_shrinks_the_tree_forecast(spark):
     rows = [("s", "i", 0, 5.0, None), ("s", "i", 2, 1.0, None), ("s", "i", 4, 6.0, -1.0), ("s", "idle", 0, 1.0, 1.0)]
-    forecasts = spark.createDataFrame(rows, "store_id string, item_id string, sales long, tree_pred double, yhat double")
+    forecasts = spark.createDataFrame(rows, ["store_id", "item_id", "sales", "tree_pred", "yhat"])
     summary = summarize_scores(series_scores(blend_forecasts(forecasts.withColumn("naive", F.lit(2.0))))).first()
     assert summary.asDict() == pytest.approx(
         dict(n_series=1, mape_naive=0.25, mape_tree=0.5, mape_seasonal=1, mape_ensemble=0.35, improvement_pct=30)

@@ -49,10 +49,12 @@ def test_training_on_all_series_records_registers_and_explains_its_model(spark,
     assert (run.mean_mape, run.accuracy_pct) == pytest.approx((folds.mape.mean(), folds.accuracy_pct[0]))
 
     last, forest = folds.iloc[-1], Registry(spark, str(tmp_path)).load(version=1).forest
-    test = load_histories(spark, medium_dir).matrix().where((F.col("date") > last.train_end) & (F.col("date") <= last.test_end))
-    predicted = with_prediction(test, forest).withColumn("raw", raw_prediction(spark, forest))
-    assert predicted.agg(metrics.rmse("raw"), metrics.mape("prediction")).first() == pytest.approx((last.rmse, last.mape))
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("importance", "contributions", "contribution_ranking")]
+    is_test = (F.col("date") > last.train_end) & (F.col("date") <= last.test_end)
+    predicted = with_prediction(load_histories(spark, medium_dir).matrix().where(is_test), forest)
+    scores = predicted.agg(metrics.rmse(raw_prediction(spark, forest)), metrics.mape("prediction"))
+    assert scores.first() == pytest.approx((last.rmse, last.mape))
+    tables = ["importance", "contributions", "contribution_ranking"]
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in tables]
     assert sizes == [15, 500 * 17, 17]
 
 
@@ -70,7 +72,8 @@ def test_store_models_beat_last_weeks_sales(spark, small_dir, tmp_path):
 
 
 def test_the_search_scores_each_setting_as_its_own_backtest_would(spark, small_dir, tmp_path):
-    search = training.tree_settings_search(spark, small_dir, backtest=training.Backtest(registry=str(tmp_path))).toPandas()
+    backtest = training.Backtest(registry=str(tmp_path))
+    search = training.tree_settings_search(spark, small_dir, backtest=backtest).toPandas()
     assert search.mean_rmse[2] == pytest.approx(training.train_active_series(spark, small_dir).toPandas().rmse.mean())
     assert search[search.is_best].mean_rmse.tolist() == [search.mean_rmse.min()]
     assert search.mean_rmse.min() < search.baseline_rmse[0]

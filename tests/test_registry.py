@@ -75,8 +75,8 @@ def test_the_workflow_resumes_at_its_first_unfinished_stage(spark, small_dir, tm
     assert sorted((tmp_path / "features").iterdir()) == kept
     assert Registry(spark, f"{tmp_path}/registry").versions().count() == 1
     assert run_records.run_comparison(spark, f"{tmp_path}/registry").count() == 1
-    valid = run_sql(f"SELECT request_id, item_id, 1 AS model_version FROM ({sql_for('validate_requests')}) WHERE valid", small_dir)
-    assert_same_rows(scores.drop("predicted_sales"), valid)
+    valid = f"SELECT request_id, item_id, 1 AS model_version FROM ({sql_for('validate_requests')}) WHERE valid"
+    assert_same_rows(scores.drop("predicted_sales"), run_sql(valid, small_dir))
     answered = scores.join(checked_requests(spark, small_dir).drop("item_id"), "request_id").toPandas()
     assert answered.predicted_sales.corr(answered.rolling_mean_28) > 0.6
     assert answered.predicted_sales.mean() == pytest.approx(answered.rolling_mean_28.mean(), rel=0.25)

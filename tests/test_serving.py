@@ -8,9 +8,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from panelcast.operators.requests import check_batches, check_requests
+from panelcast.operators.requests import FIELDS, check_batches, check_requests
 from panelcast.plans import serving
-from panelcast.schemas import FEATURES
 from panelcast.sources.registry import ModelNotFoundError
 from tests.brute_force import check_record, parse_strictly
 from tests.tables import add_rows, awkward_bodies, awkward_requests, record
@@ -21,7 +20,8 @@ NUMBERS = st.sampled_from([
     "-Infinity", "0.0001", "true", "null", "", "[]", '{"a":1,"a":2}', "1\\n",
 ])
 VALUES = NUMBERS | NUMBERS.map('"{}"'.format) | st.text(max_size=4).map(json.dumps)
-EXTRA_FIELDS = st.lists(st.tuples(st.sampled_from(["item_id", "lag_7", "month", "Month", "m\\u006fnth", "x"]), VALUES), max_size=3)
+NAMES = st.sampled_from(["item_id", "lag_7", "month", "Month", "m\\u006fnth", "x"])
+EXTRA_FIELDS = st.lists(st.tuples(NAMES, VALUES), max_size=3)
 RECORDS = EXTRA_FIELDS.map(lambda fields: json.dumps(record())[:-1] + "".join(f',"{k}":{v}' for k, v in fields) + "}")
 EDGES = st.sampled_from(["", "", "", "", "", " \r\n\t", "\ufeff", "\f", "]", ",1]", "/**/", "{}", "\x00"])
 
@@ -62,7 +62,8 @@ def test_a_filter_on_validity_does_not_parse_again(spark, capsys):
 
 
 def test_every_request_is_either_answered_or_quarantined_with_its_body(spark, awkward_dir, tmp_path):
-    answered = {row.request_id for row in serving.score_requests(spark, awkward_dir, quarantine=str(tmp_path / "bad")).collect()}
+    responses = serving.score_requests(spark, awkward_dir, quarantine=str(tmp_path / "bad"))
+    answered = {row.request_id for row in responses.collect()}
     rejected = spark.read.parquet(str(tmp_path / "bad")).collect()
     expected = {number: body for number, _, _, body in awkward_requests() if number not in answered}
     assert sorted((row.request_id, row.body) for row in rejected) == sorted(expected.items())
@@ -92,4 +93,4 @@ def test_scoring_needs_a_model_but_no_calls(spark, awkward_dir, tmp_path, job):
 def test_generated_requests_pass_validation_with_the_same_values(spark, awkward_dir, tmp_path):
     requests = serving.next_day_requests(spark, awkward_dir, output=str(tmp_path / "requests"))
     checked = check_requests(spark.read.text(str(tmp_path / "requests")).toDF("body")).where("error IS NULL")
-    assert sorted(checked.select("item_id", *FEATURES).collect()) == sorted(requests.select("item_id", *FEATURES).collect())
+    assert sorted(checked.select(FIELDS).collect()) == sorted(requests.select(FIELDS).collect())

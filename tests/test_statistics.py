@@ -29,7 +29,8 @@ def skewed(spark):
 
 def test_ranks_over_ranges_equal_those_of_a_window(skewed):
     group = Window.partitionBy("owner")
-    expected = skewed.withColumns({"group_size": F.count("*").over(group), "rank": F.rank().over(group.orderBy("place"))})
+    rank = F.rank().over(group.orderBy("place"))
+    expected = skewed.withColumns({"group_size": F.count("*").over(group), "rank": rank})
     assert_same_rows(with_rank(skewed, ["owner"], ["place"]), expected)
 
 
@@ -47,7 +48,8 @@ def test_quantiles_are_interpolated(spark):
 
 
 def test_correlations_survive_large_offsets_and_know_constants(spark):
-    rows = spark.range(0, 5000, 1, 7).selectExpr("1e9 + id % 13 AS x", "id % 13 + id % 5 + id / 999 AS y", "0.1D AS flat")
+    numbers = spark.range(5000, numPartitions=7)
+    rows = numbers.selectExpr("1e9 + id % 13 AS x", "id % 13 + id % 5 + id / 999 AS y", "0.1D AS flat")
     found = {(row.name_a, row.name_b): row.correlation for row in correlations(rows, rows.columns).collect()}
     expected = np.corrcoef(np.array(rows.select("x", "y").collect()).T)[0, 1]
     assert found == {("x", "y"): pytest.approx(expected, abs=1e-7), ("x", "flat"): None, ("y", "flat"): None}
@@ -85,7 +87,7 @@ def test_selling_items_are_counted_once_across_stores(spark, awkward_dir):
 def test_hot_items_stand_out_among_more_items_than_the_sketch_holds(spark, tmp_path):
     counts = Counter({"tea": 3000, "": 200, "Tea": 130, "rare": 50, **{f"item {number}": 1 for number in range(9000)}})
     records = [record(item) for item in np.random.default_rng(0).permutation(list(counts.elements())).tolist()]
-    singles = [(number, None, START, json.dumps(body)) for number, body in enumerate([*records[:6000], record(month=0.5)])]
+    singles = [(n, None, START, json.dumps(body)) for n, body in enumerate([*records[:6000], record(month=0.5)])]
     add_rows(tmp_path, "forecast_requests", singles + singles[:900])
     add_rows(tmp_path, "forecast_batches", [(1, None, START, json.dumps([*records[6000:], 7]))] * 2)
     hot = monitoring.approx_hot_items(spark, str(tmp_path)).collect()

@@ -82,8 +82,9 @@ def test_store_summaries_average_the_contributions_of_all_held_out_rows(spark, a
     summary = explanation.store_contribution_summary(spark, awkward_dir).where("store_id = 'NV_3'").collect()
     for row in summary:
         own = values[FEATURES.index(row.feature)]
-        assert (row.n_rows, row.mean_contribution, row.mean_abs_contribution) == pytest.approx((28, own.mean(), abs(own).mean()))
-    assert [row.feature_rank for row in sorted(summary, key=lambda row: (-row.mean_abs_contribution, row.feature))] == [*range(1, 18)]
+        assert (row.mean_contribution, row.mean_abs_contribution) == pytest.approx((own.mean(), abs(own).mean()))
+    summary.sort(key=lambda row: (-row.mean_abs_contribution, row.feature))
+    assert [(row.n_rows, row.feature_rank) for row in summary] == [(28, rank) for rank in range(1, 18)]
 
 
 def test_the_sampled_summary_explains_the_rows_of_the_sample(spark, awkward_dir, pinned):
@@ -121,7 +122,7 @@ def test_the_horizon_backtest_scores_both_forecasts_on_the_same_rows(spark, awkw
 
 def test_early_stopping_ignores_ties_and_trees_that_it_never_reaches(spark):
     errors = [5.0, 4.0, 4.5, 3.0, 3.0, 3.5, 1.0]
-    curve = spark.createDataFrame([(1, *point) for point in enumerate(errors, 1)], "model_id int, n_trees int, rmse double")
+    curve = spark.createDataFrame([(1, *point) for point in enumerate(errors, 1)], ["model_id", "n_trees", "rmse"])
     marked = with_stopping_point(curve, patience=2).orderBy("n_trees").collect()
     assert [row.reached for row in marked] == [True] * 6 + [False]
     assert [row.n_trees for row in marked if row.is_best] == [4]

@@ -34,9 +34,8 @@ def test_a_table_follows_its_merges_whether_patched_or_rewritten(spark, tmp_path
         rows = spark.createDataFrame(list(changes), "a int, b string")
         (table.merge if table.exists() else table.create)(rows, last=version)
         expected |= changes
-        assert sorted(VersionedTable(spark, str(tmp_path)).read().collect(), key=str) == sorted(table.read().collect(), key=str)
-        assert table.read().count() == len(expected)
-        assert {(a, b): written for a, b, written in table.read().collect()} == expected
+        stored = VersionedTable(spark, str(tmp_path)).read().collect()
+        assert len(stored) == len(expected) and {(a, b): written for a, b, written in stored} == expected
     assert {row[:2] for row in table.read([1]).collect()} == {key for key in expected if key[0] % 3 == 1}
     assert table.notes() == {"last": 4}
 
