@@ -55,10 +55,11 @@ def with_prediction(rows: DataFrame, forest: Forest) -> DataFrame:
 
 def error_curves(matrix: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """The counts, MAPE and RMSE of each ``model_id`` cut to each ``n_trees``, in one pass over the rows."""
-    shared, model_ids = broadcast_forests(matrix.sparkSession, *forests.values()), list(forests)
+    spark = matrix.sparkSession
+    shared = broadcast_forests(spark, *forests.values())
+    stages = [(model_id, n + 1) for model_id, forest in forests.items() for n in range(len(forest.trees))]
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stages = [(model, n + 1) for model, forest in zip(model_ids, shared.value) for n in range(len(forest.trees))]
         totals = np.zeros((len(stages), 4))
         for batch in batches:
             sales, *columns = (column.to_numpy() for column in batch.columns)
@@ -69,7 +70,9 @@ def error_curves(matrix: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
         # One value per input partition. Sorting them first keeps equal errors exactly equal.
         return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda total, part: total + part)
 
-    return matrix.select("sales", *FEATURES).mapInArrow(measure, _ERROR_SUMS).groupBy("model_id", "n_trees").agg(
+    sums = matrix.select("sales", *FEATURES).mapInArrow(measure, _ERROR_SUMS)
+    of_no_rows = spark.createDataFrame(pa.Table.from_batches(measure([])), _ERROR_SUMS)
+    return sums.unionByName(of_no_rows).groupBy("model_id", "n_trees").agg(
         F.sum("n_test").alias("n_test"),
         F.sum("n_scored").alias("n_scored"),
         F.sqrt(F.try_divide(in_fixed_order("squared_error"), F.sum("n_test"))).alias("rmse"),

@@ -22,6 +22,7 @@ from panelcast.operators.splits import (
 )
 from panelcast.runtime import local_table
 from panelcast.schemas import DAY_KEYS, SERIES_KEYS
+from panelcast.sources.tables import write_table
 
 
 def walk_forward_folds(
@@ -41,7 +42,7 @@ def walk_forward_folds(
     bounds = collect_folds(folds)
     if output:
         rows = for_each_fold(matrix, bounds).withColumn("role", fold_role()).dropna(subset="role")
-        rows.write.mode("overwrite").partitionBy("fold", "role").parquet(output)
+        write_table(rows, output, partition_by=["fold", "role"])
     return local_table(spark, [fold.asDict() for fold in bounds], folds.schema)
 
 
@@ -55,7 +56,7 @@ def holdout_split(
     matrix = load_histories(spark, data_dir, with_prices=output is not None).with_activity().matrix()
     rows, is_test = with_holdout(matrix, horizon), F.col("role") == "test"
     if output:
-        rows.write.mode("overwrite").partitionBy("role").parquet(output)
+        rows = write_table(rows, output, partition_by=["role"])
     return rows.groupBy(*SERIES_KEYS, "active", "split_date").agg(
         F.count_if(~is_test).alias("n_train"),
         F.count_if(is_test).alias("n_test"),

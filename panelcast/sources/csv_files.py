@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from panelcast import schemas
 from panelcast.functions.calendar import DATE_FORMAT, parse_date
+from panelcast.sources.files import check_replaceable
 
 _DIALECT = {
     "header": True,
@@ -70,5 +71,6 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Sorted rows stay sorted: the part files follow each other in name order.
     """
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
     return _reader(rows.sparkSession, multiline=True).schema(rows.schema).csv(path)

@@ -5,10 +5,13 @@ Publishing relies on an atomic rename, as local disks, HDFS and hierarchical obj
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_OUTPUT_NAME = re.compile(r"part-|_temporary|\.|\w+=")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output location that holds anything but an earlier output, whole or half written."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in list_names(spark, path) if not _OUTPUT_NAME.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} will not be replaced, because it holds {foreign[0]}.")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

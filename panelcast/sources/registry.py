@@ -18,7 +18,7 @@ from panelcast.runtime import local_table
 from panelcast.schemas import FEATURES
 from panelcast.sources import files
 from panelcast.sources.runs import stable_id
-from panelcast.sources.tables import append_once, copy_once, read_or_empty, table_path
+from panelcast.sources.tables import append_once, copy_once, read_or_empty, table_path, write_table
 
 _EXPORT = schemas.struct_of(
     model_name=schemas.STRING,
@@ -129,20 +129,14 @@ def export_model(spark: SparkSession, model: NamedModel, path: str) -> None:
         model_name=model.name, model_version=model.version, base_score=model.forest.base_score, features=FEATURES
     )
     rows = local_table(spark, [header | node for node in model.forest.nodes()], _EXPORT)
-    rows.coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def exported_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes of an exported model, each with the model's name, version, base score and feature order."""
-    if not files.exists(spark, path):
-        raise ModelNotFoundError(f"No model has been exported to {path}.")
-    return spark.read.schema(_EXPORT).parquet(path)
+    write_table(rows.coalesce(1), path)
 
 
 def load_export(spark: SparkSession, path: str) -> NamedModel:
-    nodes = _collect_nodes(exported_nodes(spark, path))
+    """The model that ``export_model`` wrote to ``path``."""
+    nodes = files.exists(spark, path) and _collect_nodes(spark.read.schema(_EXPORT).parquet(path))
     if not nodes:
-        raise ModelNotFoundError(f"The export at {path} is empty.")
+        raise ModelNotFoundError(f"No model has been exported to {path}.")
     header = nodes[0]
     if header["features"] != FEATURES:
         raise ValueError(f"The model at {path} was trained on other features: {header['features']}.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,13 +48,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path`` and return them as stored."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
     if path.endswith(".csv"):
         return write_csv(rows, path)
-    rows.write.mode("overwrite").parquet(path)
+    files.check_replaceable(spark, path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

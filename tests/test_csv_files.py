@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 
 from panelcast import schemas
 from panelcast.datasets import CsvFiles, load_histories
-from panelcast.plans.preparation import prepare_store_files
+from panelcast.plans.preparation import active_panel, build_features, import_csv_files, prepare_store_files
 from panelcast.sources.csv_files import write_csv
 from tests.comparing import assert_same_rows
+from tests.tables import write_history
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,25 @@ def test_columns_are_matched_by_name(spark, tmp_path, options):
 def test_an_unreadable_date_stops_the_job(spark, tmp_path, date, infer_types):
     with pytest.raises((PySparkException, Py4JJavaError, ValueError), match="(?i)date|malformed"):
         prepare_store_files(spark, write_by_hand(tmp_path, date), csv=CsvFiles(infer_types=infer_types))
+
+
+def test_imported_files_give_the_same_panel_as_the_tables(spark, awkward_dir, csv_dir):
+    assert_same_rows(import_csv_files(spark, csv_dir), load_histories(spark, awkward_dir).panel())
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    write_by_hand(tmp_path)
+    (tmp_path / "sell_prices.csv").write_text("store_id,item_id,week,sell_price\n")
+    with pytest.raises(ValueError, match="wm_yr_wk"):
+        import_csv_files(spark, str(tmp_path))
+
+
+def test_stages_can_hand_over_csv_files(spark, tmp_path):
+    data_dir = write_history(tmp_path, {("CA_1", "tea"): [1, 0, 4] * 12})
+    for name in ("sales_wide", "retail_calendar", "sell_prices"):
+        write_csv(spark.read.parquet(f"{data_dir}/{name}.parquet"), f"{data_dir}/{name}.csv")
+    prepare_store_files(spark, data_dir, output=f"{data_dir}/long.csv")
+    build_features(spark, data_dir, panel=f"{data_dir}/long.csv", output=f"{data_dir}/features.csv")
+    active = active_panel(spark, data_dir, features=f"{data_dir}/features.csv", output=f"{data_dir}/active.csv")
+    other_states = ["snap_tx", "snap_nv"]
+    assert_same_rows(active.drop(*other_states), load_histories(spark, data_dir).features().drop(*other_states))

@@ -66,6 +66,14 @@ def test_a_panel_of_some_stores_replaces_the_earlier_one(spark, awkward_dir, tmp
     assert dict(panel.groupBy("store_id").count().collect()) == {"NV_3": 240, "WI_4": 120}
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for output in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            preparation.prepare_panel(spark, awkward_dir, output=str(output))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_zero_share_exactly_on_the_limit_is_not_active(spark, awkward_dir):
     series = profiling.series_stats(spark, awkward_dir).where("item_id = 'on the limit'").first()
     assert (series.zero_pct, series.active) == (0.7, False)
