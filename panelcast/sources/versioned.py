@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ class VersionedTable:
     Until then readers get the previous version, so a merge that stops leaves no trace in the table.
     No file is ever changed or removed.
 
-    Changed rows gather in a patch, which readers lay over the partitions, for as long as its keys are
-    small enough to broadcast. After that, the partitions that it touches are rewritten.
+    Changed rows gather in a patch, which readers lay over the partitions. When its keys outgrow a
+    broadcast, the partitions with the most changes are rewritten. A few corrections scattered over the
+    years therefore never cost a rewrite of the history.
 
     Only writers need ``keys`` and ``partition``, a whole number that depends on the keys alone and takes
     a bounded number of values. Every row carries ``table_version``, the version that last wrote it.
@@ -70,6 +72,15 @@ class VersionedTable:
         """The partitions that ``rows`` belong to."""
         return rows.agg(F.collect_set(self.partition)).first()[0]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not read, for a retention job to clear."""
+        manifest = self._manifest()
+        used = {folder.partition("/")[0] for folder in [*manifest.folders.values(), manifest.patch] if folder}
+        names = files.list_names(self.spark, self.path)
+        # Folders of a later version may belong to a merge that is still running.
+        finished = (name for name in names if "v" < name < f"v{manifest.version + 1:08d}")
+        return [f"{self.path}/{name}" for name in finished if name not in used]
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all or of the given partitions. Later merges do not affect them."""
         manifest = self._manifest()
@@ -97,25 +108,25 @@ class VersionedTable:
         """Insert ``changes``, one row per key, in place of the stored rows with the same keys."""
         manifest = self._manifest()
         manifest.version += 1
-        folder, patch = self._write_folder(manifest, changes.withColumn("table_version", F.lit(manifest.version)))
-        touched, n_bytes = self._measure(patch)
-        if not touched and notes.items() <= manifest.notes.items():
+        earlier = self._read_folders(manifest, [manifest.patch]) if manifest.patch else None
+        patch = self._write_patch(manifest, changes.withColumn("table_version", F.lit(manifest.version)))
+        sizes = self._key_bytes(patch)
+        if not sizes and notes.items() <= manifest.notes.items():
             return
         manifest.notes |= notes
-        manifest.changed_in |= {str(part): manifest.version for part in touched}
-        if manifest.patch:
-            earlier = self._read_folders(manifest, [manifest.patch])
-            folder, patch = self._write_folder(manifest, _overlay(earlier, patch, self.keys, "merge"))
-            touched, n_bytes = self._measure(patch)
-        manifest.patch = folder
-        if n_bytes > self.max_patch_bytes:
-            stored = self._read_partitions(manifest, touched)
-            self._write_partitions(manifest, _overlay(stored, patch, self.keys, "merge"))
-            manifest.patch = None
+        manifest.changed_in |= {str(part): manifest.version for part in sizes}
+        if earlier is not None:
+            patch = self._write_patch(manifest, _overlay(earlier, patch, self.keys, "merge"))
+            sizes = self._key_bytes(patch)
+        if heavy := _heaviest(sizes, self.max_patch_bytes):
+            is_heavy, stored = self.partition.isin(heavy), self._read_partitions(manifest, heavy)
+            self._write_partitions(manifest, _overlay(stored, patch.where(is_heavy), self.keys, "merge"))
+            self._write_patch(manifest, patch.where(~is_heavy))
         self._publish(manifest)
 
-    def _measure(self, rows: DataFrame) -> tuple[list[int], int]:
-        return rows.agg(F.collect_set(self.partition), total_bytes(rows.select(*self.keys))).first()
+    def _key_bytes(self, rows: DataFrame) -> dict[int, int]:
+        """The size of the keys of ``rows`` in each partition."""
+        return dict(rows.groupBy(self.partition).agg(total_bytes(rows.select(*self.keys))).collect())
 
     def _read_folders(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
@@ -127,10 +138,10 @@ class VersionedTable:
         folders = [folder for part, folder in manifest.folders.items() if wanted is None or int(part) in wanted]
         return self._read_folders(manifest, folders)
 
-    def _write_folder(self, manifest: _Manifest, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = _new_folder(manifest)
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder, self._read_folders(manifest, [folder])
+    def _write_patch(self, manifest: _Manifest, rows: DataFrame) -> DataFrame:
+        manifest.patch = _new_folder(manifest)
+        rows.write.parquet(f"{self.path}/{manifest.patch}")
+        return self._read_folders(manifest, [manifest.patch])
 
     def _write_partitions(self, manifest: _Manifest, rows: DataFrame) -> None:
         folder = _new_folder(manifest)
@@ -155,6 +166,12 @@ class VersionedTable:
         files.write_bytes(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)).encode())
 
 
+def _heaviest(sizes: dict[int, int], limit: int) -> list[int]:
+    """The fewest partitions without which ``sizes`` add up to no more than ``limit``."""
+    parts = sorted(sizes, key=sizes.get)
+    return [part for part, total in zip(parts, accumulate(map(sizes.get, parts))) if total > limit]
+
+
 def _new_folder(manifest: _Manifest) -> str:
     return f"v{manifest.version:08d}-{uuid.uuid4().hex[:8]}"
 

@@ -38,6 +38,8 @@ def test_a_table_follows_its_merges_whether_patched_or_rewritten(spark, tmp_path
         assert len(stored) == len(expected) and {(a, b): written for a, b, written in stored} == expected
     assert {row[:2] for row in table.read([1]).collect()} == {key for key in expected if key[0] % 3 == 1}
     assert table.notes() == {"last": 4}
+    needed = " ".join(table.read().inputFiles())
+    assert table.unused_folders() and not any(folder in needed for folder in table.unused_folders())
 
 
 def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
