@@ -16,7 +16,7 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame
 
 from panelcast import plans, streaming
-from panelcast.runtime import get_spark
+from panelcast.runtime import session_builder
 from panelcast.sources.tables import write_table
 
 Job = Callable[..., DataFrame]
@@ -82,7 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = arguments.job(get_spark(), arguments.data_dir, **_keyword_arguments(arguments.job, vars(arguments)))
+    spark = session_builder().getOrCreate()
+    result = arguments.job(spark, arguments.data_dir, **_keyword_arguments(arguments.job, vars(arguments)))
     if arguments.save_result:
         write_table(result, arguments.save_result)
     else:

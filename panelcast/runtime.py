@@ -25,15 +25,16 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _contexts_with_package = weakref.WeakSet()
 
 
-def get_spark(app_name: str = "panelcast") -> SparkSession:
-    """A session for the command line. Master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+def session_builder() -> SparkSession.Builder:
+    """A session with the settings that suit these jobs. Master and resources are left to the caller."""
+    return SparkSession.builder.appName("panelcast").config(map={
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The jobs share large generated classes, which are slow to compile again.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    })
 
 
 def task_count(spark: SparkSession) -> int:

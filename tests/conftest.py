@@ -5,21 +5,20 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from panelcast.runtime import session_builder
 from tests.tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("panelcast-tests")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -10,13 +10,11 @@ import pytest
 from panelcast import cli, runtime
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "get_spark", lambda: spark)
-    return lambda command: cli.main(command.split())
+def run(command: str) -> None:
+    cli.main(command.split())
 
 
-def test_stages_hand_their_tables_to_each_other(spark, run, awkward_dir, tmp_path, caplog):
+def test_stages_hand_their_tables_to_each_other(spark, awkward_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "panelcast")
     run(f"prepare_panel {awkward_dir} --stores CA_1 NV_3 --output {tmp_path}/panel")
     run(f"build_features {awkward_dir} --panel {tmp_path}/panel --output {tmp_path}/features")
