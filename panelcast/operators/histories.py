@@ -107,13 +107,13 @@ class Histories:
         return self.with_series(of_series(self.series, series))
 
     def with_activity(self, threshold: float = defaults.ZERO_SHARE_LIMIT) -> Histories:
-        """Add ``active`` to every series, judged on its feature rows before any is unfolded."""
+        """Add ``active`` to every series, decided on its feature rows before any is unfolded."""
 
-        def judge(days: Column) -> Column:
+        def sells_enough(days: Column) -> Column:
             zero_days = F.filter(days, lambda day: F.get("history", day) == 0)
             return is_active(F.size(zero_days), F.size(days), threshold)
 
-        active = F.explode(F.transform(F.array(F.expr(_FEATURE_DAYS)), judge))
+        active = F.explode(F.transform(F.array(F.expr(_FEATURE_DAYS)), sells_enough))
         return self.with_series(self.series.withColumn("active", active))
 
     def active(self, threshold: float = defaults.ZERO_SHARE_LIMIT) -> Histories:

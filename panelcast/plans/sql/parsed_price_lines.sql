@@ -8,7 +8,7 @@ WITH lines AS (
             FOR f IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS v
     FROM lines
     WHERE trim(text, ' ') <> ''
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN NOT is_legal THEN 'fields'
                    WHEN v[1] = '' OR v[2] = '' THEN 'key'
                    WHEN NOT regexp_full_match(v[3], '[0-9]{1,18}') THEN 'week'
@@ -19,4 +19,4 @@ WITH lines AS (
 )
 SELECT file_id, line_no, delivered_at, good[1] AS store_id, good[2] AS item_id, good[3]::BIGINT AS wm_yr_wk,
        nullif(good[4], '')::DOUBLE AS sell_price, error
-FROM judged
+FROM checked

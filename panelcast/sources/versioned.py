@@ -151,6 +151,8 @@ class VersionedTable:
                 manifest.folders[name.removeprefix("part=")] = f"{folder}/{name}"
 
     def _first_manifest(self, schema: StructType, notes: dict) -> _Manifest:
+        if any(name.startswith("part-") for name in files.list_names(self.spark, self.path)):
+            raise FileExistsError(f"{self.path} holds a plain table; a maintained one needs a folder of its own.")
         return _Manifest(1, struct_of(**types_of(schema), table_version=INT).jsonValue(), list(self.keys), notes)
 
     def _manifest(self) -> _Manifest:

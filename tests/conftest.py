@@ -35,7 +35,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Two hundred series, enough to judge a model by."""
+    """Two hundred series, enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

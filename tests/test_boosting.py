@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import training
 from panelcast.models.backtesting import fit_before_holdout, fit_everything, fold_fits
+from panelcast.models.boosting import Booster
 from panelcast.models.ensemble import holdout_forecasts
 from panelcast.models.histograms import TreeSettings
 from panelcast.models.series_trees import SERIES_SETTINGS, SeriesRows, fit_and_predict
@@ -98,6 +99,18 @@ def test_spreading_a_store_over_tasks_gives_the_same_models(matrix, monkeypatch)
     assert_same_rows(spread.drop("nodes"), compact.drop("nodes"))
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, matrix, monkeypatch):
+    settings, advance = TreeSettings(n_trees=40, max_depth=2), Booster.advance
+    expected = fit_everything(matrix, settings)
+
+    def advance_after_a_loss(booster, findings):
+        spark.catalog.clearCache()
+        advance(booster, findings)
+
+    monkeypatch.setattr(Booster, "advance", advance_after_a_loss)
+    assert fit_everything(matrix, settings) == expected
+
+
 def test_boosting_keeps_the_best_tree_and_stops_when_patience_runs_out(matrix):
     fitted = training.fit_models(matrix, fold_fits(matrix), TreeSettings(learning_rate=0.1, patience=7))
     for fit in fitted.toArrow().to_pylist():

@@ -37,7 +37,7 @@ bulk_examples = settings(
 
 @bulk_examples
 @given(surrounded(RECORDS))
-def test_requests_are_judged_as_by_a_strict_parser(spark, bodies):
+def test_requests_are_checked_as_by_a_strict_parser(spark, bodies):
     bodies = [*bodies, *awkward_bodies()]
     checked = check_requests(spark.createDataFrame([(body,) for body in bodies], "body string"))
     found = {row.body: (row.item_id, row.error) for row in checked.collect()}
@@ -46,7 +46,7 @@ def test_requests_are_judged_as_by_a_strict_parser(spark, bodies):
 
 @bulk_examples
 @given(surrounded(st.lists(RECORDS | VALUES, max_size=2).map(lambda elements: f"[{','.join(elements)}]")))
-def test_lists_are_judged_element_by_element(spark, bodies):
+def test_lists_are_checked_element_by_element(spark, bodies):
     expected = []
     for call, body in enumerate(bodies):
         parsed = parse_strictly(body)

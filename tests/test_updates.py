@@ -72,6 +72,16 @@ def test_refreshing_in_parts_with_a_stop_equals_a_full_rebuild(spark, awkward_di
     assert_same_rows(VersionedTable(spark, tables["features"]).read().drop("table_version"), rebuilt, tolerance=0)
 
 
+def test_maintained_tables_can_start_from_written_ones(spark, awkward_dir, tmp_path):
+    panel, features = str(tmp_path / "panel"), str(tmp_path / "features")
+    preparation.prepare_panel(spark, awkward_dir, output=panel)
+    preparation.build_features(spark, awkward_dir, panel=panel, output=features)
+    refreshed = updates.refresh_features(spark, awkward_dir, initial_panel=panel, initial_features=features)
+    assert_same_rows(refreshed, run_sql(sql_for("refresh_features"), awkward_dir))
+    with pytest.raises(FileExistsError, match="plain table"):
+        updates.panel_upsert(spark, awkward_dir, panel=panel)
+
+
 def test_a_recount_rewrites_its_day_and_the_next_28_once(spark, awkward_dir, tmp_path):
     tables = {name: str(tmp_path / name) for name in ("panel", "features", "quarantine")}
     reports = [
