@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from panelcast import defaults, schemas
 from panelcast.operators.histories import Histories
 from panelcast.operators.requests import check_batches, check_requests
+from panelcast.runtime import task_count
 from panelcast.sources.csv_files import read_csv, read_header
 from panelcast.sources.tables import read_input, read_table, read_wide_sales, write_table
 
@@ -91,7 +92,7 @@ def checked_batches(spark: SparkSession, data_dir: str, keep_empty: bool = False
 
 def write_with_quarantine(rows: DataFrame, accepted: Sink, rejected: Sink) -> tuple[DataFrame, DataFrame]:
     """Compute ``rows`` once, and write those without and those with an ``error`` to their own tables."""
-    rows, has_error = rows.persist(), F.col("error").isNotNull()
+    rows, has_error = rows.coalesce(task_count(rows.sparkSession)).persist(), F.col("error").isNotNull()
     try:
         return tuple(
             write_table(rows.where(condition).select(columns), path)

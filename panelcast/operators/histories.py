@@ -212,19 +212,19 @@ def _with_prices(series: DataFrame, prices: DataFrame | None, weeks: list[int])
         no_prices = F.lit(None).cast("array<double>")
         return series.withColumns({"week_prices": no_prices, "carried_prices": no_prices})
     week_list = ", ".join(f"{week}L" for week in weeks)
-    # The set drops repeated rows before the shuffle, and the calendar's weeks bound its size.
-    listed = (
+    weekly = (
         prices.where(F.expr(f"wm_yr_wk IN ({week_list})") & finite("sell_price").isNotNull())
         .groupBy(SERIES_KEYS)
+        # The set drops repeated rows before the shuffle, and the calendar's weeks bound its size.
         .agg(F.expr("map_from_entries(collect_set((bigint(wm_yr_wk), double(sell_price)))) AS by_week"))
-    )
-    return (
-        series.join(listed.hint("merge"), SERIES_KEYS, "left")
-        .selectExpr("*", f"transform(array({week_list}), week -> by_week[week]) AS week_prices")
+        # Lines the prices up with the series. Spark drops this step where the aggregation already has.
+        .repartition(task_count(series.sparkSession), *SERIES_KEYS)
+        .selectExpr(*SERIES_KEYS, f"transform(array({week_list}), week -> by_week[week]) AS week_prices")
         .selectExpr(
-            "* EXCEPT (by_week)",
+            "*",
             """transform(week_prices, (price, week_no) -> coalesce(
                 price, try_element_at(array_compact(slice(week_prices, 1, week_no)), -1)
             )) AS carried_prices""",
         )
     )
+    return series.join(weekly.hint("merge"), SERIES_KEYS, "left")
