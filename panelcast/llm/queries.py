@@ -2,15 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.embedding_dedup import embedding_dedup
 from panelcast.llm.jaccard_join import jaccard_join
 from panelcast.llm.language_model import fit_language_model
+from panelcast.llm.mixing import Recipe, mix_sources
 from panelcast.llm.packing import pack_documents
+from panelcast.llm.personal_data import PATTERNS, find_personal_data, fit_tagger
+from panelcast.llm.personal_data_examples import starter_examples
+from panelcast.llm.quality_classifier import classify_quality
+from panelcast.llm.quality_rules import quality_rules, share_of, text_counts
 from panelcast.llm.token_counts import length_histogram
+from panelcast.llm.url_filter import filter_urls
+from panelcast.runtime import checkpointed
 from panelcast.sources.tables import table_path
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+MARKUP = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+"""What a reader does not see as a page's own text."""
+
+MAX_PAGE_SYMBOLS = 50
+"""The thousandths of symbols in its text above which a page counts as junk."""
+
+RECIPE = Recipe(
+    domain_of={f"src{number}": "reference" if number < 18 else "books" for number in range(14, 20)},
+    domain_weights={"web": 5, "reference": 3, "books": 2},
+    language_weights={"en": 5, "de": 2, "fr": 2, "es": 2},
+    max_epochs=3,
+)
+"""The usual mixture. It is as large as the corpus, and favours the curated sources and the smaller languages."""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -52,3 +76,58 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents by their length in tokens, with the totals that each length leaves as a context limit."""
     return length_histogram(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents. They have no URL, so a source stands for a host and a language for a path."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, labels, host_col="source", path_col="lang")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the patterns' finds of each kind, a digest of their spans, and all spans, the tagger's included."""
+    tagger = fit_tagger(starter_examples(spark))
+    kinds = [*PATTERNS, *(kind for kind in tagger.kinds if kind not in PATTERNS)]
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def as_text(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in kinds))
+        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents"), tagger).select(
+        "doc_id",
+        *(F.size(of_kind(by_pattern, kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(as_text(by_pattern), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95."""
+    return embedding_dedup(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def page_labels(pages: DataFrame) -> DataFrame:
+    """The ``quality`` of each fetched page: 0 if its visible text is too short, too repetitive or full of symbols."""
+    texts = pages.dropna(subset="html").select("page_id", F.regexp_replace("html", MARKUP, " ").alias("text"))
+    is_junk = F.col("base_failed") | (share_of("symbols") > MAX_PAGE_SYMBOLS)
+    return checkpointed(text_counts(texts).select("page_id", (~is_junk).cast("int").alias("quality")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL by ``URL_RULES``, or else by how often its template has led to junk."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, page_labels(pages), URL_RULES)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the mixture of ``RECIPE`` from all documents."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), RECIPE)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by quality rules whose cutoffs are certified for each language."""
+    return quality_rules(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from panelcast.llm.arrays import byte_strings, flat_bytes, hash_columns, run_starts, segment_numbers
-from panelcast.runtime import ship_package
+from panelcast.runtime import broadcast_if_small, checkpointed, ship_package
 
+WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 * 2**20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -36,13 +37,25 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str, *others: Column)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), *others)
 
 
+def labels_by_id(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """One ``label`` of 0 or 1 per ``doc_id``: the lowest that it has. Any other value is no label."""
+    rows = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).try_cast("int").alias("label"))
+    return rows.dropna().where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
+
+
+def select_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id is a ``doc_id`` of ``chosen``."""
+    ids = checkpointed(chosen.select(F.col("doc_id").alias(id_col)))
+    return docs.join(broadcast_if_small(ids), id_col, "left_semi").select(*(docs[place] for place in range(len(docs.columns))))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold less than ``max_bytes`` besides their first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     return (slice(start, stop) for start, stop in pairwise([*run_starts(ends // max_bytes), len(texts)]))
 
 
