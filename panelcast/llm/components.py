@@ -75,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def classes_of_copies(items: DataFrame, id_col: str) -> DataFrame:
     """Per non-null ``fingerprint``: the smallest id as ``node``, and the number of ``copies``."""
     comparable = items.where(F.col("fingerprint").isNotNull())
-    return checkpointed(comparable.groupBy("fingerprint").agg(F.min(id_col).alias("node"), F.count("*").alias("copies")))
+    classes = comparable.groupBy("fingerprint").agg(F.min(id_col).alias("node"), F.count("*").alias("copies"))
+    return checkpointed(classes)
 
 
 def with_components(items: DataFrame, id_col: str, classes: DataFrame, tallies: DataFrame) -> DataFrame:

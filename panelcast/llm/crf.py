@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.llm.arrays import segment_numbers
+from panelcast.llm.arrays import distinct, segment_numbers
 
 WINDOW = (-2, -1, 0, 1, 2)
 """The places, relative to a token, whose features bear on its label."""
@@ -61,7 +61,8 @@ class ChainModel:
 
     def scores(self, features: np.ndarray, neighbours: list[np.ndarray]) -> np.ndarray:
         """Each token's score per label, less its score for the background."""
-        by_type = np.pad(features @ (self.weights - self.weights[:, :, :1]).astype(np.float32), [(0, 0), (0, 1), (0, 0)])
+        relative = (self.weights - self.weights[:, :, :1]).astype(np.float32)
+        by_type = np.pad(features @ relative, [(0, 0), (0, 1), (0, 0)])
         scores = by_type[0].take(neighbours[0], axis=0)
         for table, types in zip(by_type[1:], neighbours[1:]):
             scores += table.take(types, axis=0)
@@ -75,7 +76,7 @@ class ChainModel:
         """
         scores, moves = self.scores(sequences.features, sequences.neighbours()), self.transitions
         most_to_gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        doubtful = np.flatnonzero(np.bincount(np.flatnonzero(scores > -most_to_gain) // len(moves), minlength=len(scores)))
+        doubtful = distinct(np.flatnonzero(scores > -most_to_gain) // len(moves))
         opens, closes = np.isin(doubtful, sequences.bounds), np.isin(doubtful + 1, sequences.bounds)
         first = opens | (np.diff(doubtful, prepend=-2) > 1)
         last = closes | (np.diff(doubtful, append=len(scores) + 1) > 1)
@@ -108,7 +109,8 @@ def fit_chain(
     sequences: Sequences, labels: np.ndarray, n_labels: int, penalty: float = 0.02, n_rounds: int = 80
 ) -> ChainModel:
     """Maximise the labels' conditional log-likelihood, less an L2 ``penalty``, by Adam on all sequences at once."""
-    features, neighbours, steps = sequences.features, sequences.neighbours(), _steps(sequences.bounds[:-1], sequences.bounds[1:])
+    features, neighbours = sequences.features, sequences.neighbours()
+    steps = _steps(sequences.bounds[:-1], sequences.bounds[1:])
     seen_moves = np.zeros((n_labels, n_labels))
     for earlier, places in pairwise(steps):
         np.add.at(seen_moves, (labels[earlier[: len(places)]], labels[places]), 1)
@@ -119,7 +121,8 @@ def fit_chain(
         errors, expected_moves = _marginals(model.scores(features, neighbours), model.transitions, steps)
         errors[np.arange(len(labels)), labels] -= 1
         by_type = np.stack([np.bincount(cell, errors.ravel(), (len(features) + 1) * n_labels) for cell in cells])
-        gradients = features.T @ by_type.reshape(len(WINDOW), -1, n_labels)[:, :-1].astype(np.float32), expected_moves - seen_moves
+        by_feature = features.T @ by_type.reshape(len(WINDOW), -1, n_labels)[:, :-1].astype(np.float32)
+        gradients = by_feature, expected_moves - seen_moves
         for values, gradient, (mean, square) in zip((model.weights, model.transitions), gradients, moments):
             gradient = gradient + penalty * values
             mean += 0.1 * (gradient - mean)

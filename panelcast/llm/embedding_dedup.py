@@ -48,7 +48,11 @@ class GridSettings:
 
 
 def embedding_dedup(
-    vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", settings: GridSettings = GridSettings()
+    vectors: DataFrame,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    settings: GridSettings = GridSettings(),
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -120,8 +124,8 @@ def _join(nodes: DataFrame, length: int, n_nodes: int, settings: GridSettings) -
 
     def bundle(rows):
         rows = rows.sort_by("rank_before")
-        parts = {"nodes": rows["node"].to_numpy(), "copies": rows["copies"].to_numpy(), "vectors": _matrix(rows["vector"])}
-        return pa.table([rows["block"][:1], [{name: part.tobytes() for name, part in parts.items()}]], schema=block_layout)
+        content = (rows["node"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["vector"]))
+        return pa.table([rows["block"][:1], [tuple(part.tobytes() for part in content)]], schema=block_layout)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
@@ -171,7 +175,8 @@ class _Block(NamedTuple):
     @classmethod
     def of(cls, content: dict[str, bytes], axes: np.ndarray) -> _Block:
         vectors = np.frombuffer(content["vectors"]).reshape(-1, len(axes))
-        nodes, copies, units = np.frombuffer(content["nodes"], np.int64), np.frombuffer(content["copies"], np.int64), _unit(vectors)
+        nodes, copies = (np.frombuffer(content[name], np.int64) for name in ("nodes", "copies"))
+        units = _unit(vectors)
         return cls(nodes, copies, vectors, np.linalg.norm(vectors, axis=1), units.astype(np.float32), axes.T @ units.T)
 
 
@@ -203,7 +208,8 @@ def _tally(left: _Block, right: _Block, settings: GridSettings) -> LinkTally:
     for first, second in _nearby_intervals(left, right, settings.epsilon):
         close = left.rough_units[first] @ right.rough_units[second].T >= rough_threshold
         if close.any():
-            rows, columns = first.start + np.flatnonzero(close.any(axis=1)), second.start + np.flatnonzero(close.any(axis=0))
+            rows = first.start + np.flatnonzero(close.any(axis=1))
+            columns = second.start + np.flatnonzero(close.any(axis=0))
             cosines = left.vectors[rows] @ right.vectors[columns].T / np.outer(left.norms[rows], right.norms[columns])
             row, column = np.nonzero((cosines >= settings.threshold) & (left is not right or rows[:, None] < columns))
             tally.add(rows[row], columns[column])

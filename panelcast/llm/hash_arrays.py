@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from xxhash import xxh3_128_hexdigest
 
 from panelcast.llm.arrays import hash_columns, run_starts
 from panelcast.llm.parcels import bucket_of
+from panelcast.sources.task_files import creating, locate
 
 MAX_MAPPED_SHARDS = 2**15
 
@@ -30,14 +30,9 @@ class Shard(NamedTuple):
     counts: np.ndarray
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it."""
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _on_this_machine(location: str) -> str:
     """A mounted file is used where it lies. Any other is fetched once per executor, into Spark's folder there."""
-    system, path = _locate(location)
+    system, path = locate(location)
     if isinstance(system, fs.LocalFileSystem):
         return path
     copy = os.path.join(SparkFiles.getRootDirectory(), xxh3_128_hexdigest(location.encode()))
@@ -68,12 +63,8 @@ class HashArrays:
         _, first, codes = np.unique(hash_columns(counts), return_index=True, return_inverse=True)
         shard = Shard(keys, codes.astype(np.min_scalar_type(len(first))), counts[:, first].ravel())
         batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(part)], part) for part in shard], shard._fields)
-        system, path = _locate(f"{self.location}-{number}.arrow")
-        draft = f"{path}-{uuid.uuid4().hex}"
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+        with creating(f"{self.location}-{number}.arrow") as stream, pa.ipc.new_file(stream, batch.schema) as writer:
             writer.write_batch(batch)
-        system.move(draft, path)
 
     def shard(self, number: int) -> Shard:
         return _mapped(f"{self.location}-{number}.arrow", self.n_counts)

@@ -138,7 +138,7 @@ def _prefix(least: Fraction) -> Column:
 
 
 def _ordered_sets(texts: DataFrame, nodes: DataFrame, n: int, least: Fraction) -> DataFrame:
-    """Per ``node``: ``copies``, ``size``, the ``elements`` that another node has too, and the ``tree`` to store it in."""
+    """Per ``node``: ``copies``, ``size``, the ``elements`` that another node has too, and its own ``tree``."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         found = zip(_shingle_sets(batch["text"], n), batch["fingerprint"].to_pylist())
@@ -173,7 +173,9 @@ def _weight() -> Column:
 def _visits(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each ``tree`` that a ``node`` must probe. Of two sets in different trees, only one goes to the other's."""
     prefixes = sets.select(
-        "node", "tree", "size", _weight(), F.size("elements").cast("long").alias("length"), _prefix(least).alias("prefix")
+        "node", "tree", "size", _weight(),
+        F.size("elements").cast("long").alias("length"),
+        _prefix(least).alias("prefix"),
     )
     postings = prefixes.select("*", F.posexplode("prefix").alias("place", "element")).select(
         "node", "tree", "size", "weight", "element", (F.col("length") - F.col("place")).alias("remaining")
@@ -218,7 +220,8 @@ def _probe_trees(sets: DataFrame, visits: DataFrame, least: Fraction, block_elem
         return pa.table(tally.rows(), schema=layout)
 
     layout = arrow_schema(TALLIES)
-    blocks = checkpointed(block_counts(sets.select("tree", _weight()), "stored").join(block_counts(visits, "probe"), "tree"))
+    stored_blocks = block_counts(sets.select("tree", _weight()), "stored")
+    blocks = checkpointed(stored_blocks.join(block_counts(visits, "probe"), "tree"))
     stored = dealt(sets.withColumn("own_tree", F.col("tree")), "stored", "probe")
     probing = dealt(sets.withColumnRenamed("tree", "own_tree").join(visits, "node"), "probe", "stored")
     return stored.unionByName(probing).groupBy("tree", "stored_block", "probe_block").applyInArrow(probe, TALLIES)

@@ -42,7 +42,8 @@ class Recipe:
     seed: int = 42
 
     def __post_init__(self):
-        numbers = chain(*(weights.values() for weights in self.weights.values()), [self.total_tokens or 0, self.corpus_share])
+        weights = (weight for level in self.weights.values() for weight in level.values())
+        numbers = [*weights, self.total_tokens or 0, self.corpus_share]
         if self.max_epochs < 1 or not all(0 <= number < float("inf") for number in numbers):
             raise ValueError("A recipe needs at least one epoch, and finite weights and budgets that are not negative.")
 
@@ -89,7 +90,10 @@ def plan_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, level in enumerate(LEVELS, 1):
         path = LEVELS[:depth]
         nodes = wanted.groupBy(path).agg(F.sum("available").alias("available"))
-        nodes = nodes.join(parents.drop("available"), path[:-1]) if parents else nodes.withColumn("budget", F.lit(total))
+        if parents is None:
+            nodes = nodes.withColumn("budget", F.lit(total))
+        else:
+            nodes = nodes.join(parents.drop("available"), path[:-1])
         nodes = nodes.withColumn("capacity", F.col("available") * recipe.max_epochs)
         parents = _split_budget(nodes, path, _weight(recipe, level)).drop("capacity")
     return parents
@@ -123,7 +127,9 @@ def mix_sources(
         F.struct(*(value.alias(level) for level, value in zip(LEVELS, levels))).alias("leaf"),
         F.greatest(cost.cast("long"), F.lit(1)).alias("n_tokens"),
     )
-    by_id = rows.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("leaf").alias("leaf"), F.sum("n_tokens").alias("n_tokens"))
+    by_id = rows.dropna(subset="doc_id").groupBy("doc_id").agg(
+        F.min("leaf").alias("leaf"), F.sum("n_tokens").alias("n_tokens")
+    )
     documents = checkpointed(by_id.select("doc_id", "leaf.*", "n_tokens"))
     leaves = checkpointed(documents.groupBy(LEVELS).agg(F.sum("n_tokens").alias("available")))
     budgets = checkpointed(plan_budgets(leaves, recipe).withColumn("whole_epochs", F.expr("budget div available")))

@@ -70,5 +70,5 @@ def map_buckets(
     def apply(key, group):
         return pa.table(function(key[0].as_py(), _unpack(group, n_columns)), schema=layout)
 
-    every_bucket = parcels.sparkSession.range(n_buckets, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
+    every_bucket = parcels.sparkSession.range(n_buckets, numPartitions=1).selectExpr("int(id) AS bucket")
     return parcels.unionByName(every_bucket, allowMissingColumns=True).groupBy("bucket").applyInArrow(apply, schema)

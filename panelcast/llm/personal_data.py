@@ -31,13 +31,16 @@ def _is_ip_address(match: bytes) -> bool:
 
 def _is_card_number(match: bytes) -> bool:
     digits = _digits(match)[::-1]
-    return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+_MAILBOX = rb"[A-Za-z0-9._%+-]"
+
 # Each kind's pattern, and the check that a match must pass. The look-behinds change no match: they only stop a
 # search from starting again at every character of a long run in which it has already failed.
 PATTERNS: dict[str, tuple[regex.Pattern, Callable[[bytes], bool]]] = {
-    "email": (regex.compile(rb"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (regex.compile(rb"(?:\G|(?<!%s))%s++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++" % (_MAILBOX, _MAILBOX)), bool),
     "ip": (regex.compile(rb"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"), _is_ip_address),
     "card": (regex.compile(rb"[0-9](?:[ -]?[0-9]++)++"), _is_card_number),
     "phone": (regex.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 8 <= len(_digits(match)) <= 15),
@@ -107,7 +110,8 @@ def _pattern_spans(words: Words) -> Iterator[Span]:
     has_digit = (words.data >= ord("0")) & (words.data <= ord("9"))
     needed = {"email": words.data == ord("@"), "ip": has_digit, "card": has_digit, "phone": words.data == ord("+")}
     for kind, (pattern, passes) in PATTERNS.items():
-        for number in distinct(np.searchsorted(words.byte_bounds, np.flatnonzero(needed[kind]), side="right") - 1).tolist():
+        holders = np.searchsorted(words.byte_bounds, np.flatnonzero(needed[kind]), side="right") - 1
+        for number in distinct(holders).tolist():
             origin, end = words.byte_bounds[number : number + 2].tolist()
             for match in pattern.finditer(words.data[origin:end].tobytes()):
                 if passes(match[0]):
@@ -124,8 +128,8 @@ def _find_spans(tagger: Tagger, words: Words) -> list[Span]:
         first, start = edges[run], int(words.starts[edges[run]])
         text = words.data[start : words.ends[edges[run + 1] - 1]].tobytes().rstrip(SURROUNDINGS.encode())
         if core := text.lstrip(SURROUNDINGS.encode()):
-            end = start + len(text)
-            spans.append(Span(int(words.text_numbers[first]), end - len(core), end, tagger.kinds[labels[first] - 1], False))
+            end, kind = start + len(text), tagger.kinds[labels[first] - 1]
+            spans.append(Span(int(words.text_numbers[first]), end - len(core), end, kind, False))
     return sorted(spans)
 
 

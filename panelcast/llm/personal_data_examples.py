@@ -52,9 +52,11 @@ PERSONAL_FORMATS = [
 ]
 HARMLESS_FORMATS = [
     "{d1}", "{d2}", "{d3}", "{d4}", "{d6}", "{d8}", "({d4})", "{d2}%", "${d3}.{d2}", "{d1},{d3},{d3}", "{d2}:{d2}",
-    "{d4}-{d2}-{d2}", "{d2}/{d2}/{d4}", "{d2}.{d2}.{d4}", "{d4}-{d4}", "{d2} {d3} {d2}", "{d4} {d4}", "{d2} {Word} {d4}",
+    "{d4}-{d2}-{d2}", "{d2}/{d2}/{d4}", "{d2}.{d2}.{d4}", "{d2} {Word} {d4}",
+    "{d4}-{d4}", "{d2} {d3} {d2}", "{d4} {d4}",
     "Version {d1}.{d1}.", "version {d1}.", "v{d1}.{d2}.{d1}", "{d3}.{d3}.{d2}.{d3}", "CC BY-SA {d1}.{d1}", "{word}{d1}",
-    "{word} = {d2}", '{word} = "{word}"', "{word}={d2}&{word}={word}", "https://{word}.org/{word}/{d4}", "{word}_{word}",
+    "{word} = {d2}", '{word} = "{word}"', "{word}={d2}&{word}={word}",
+    "https://{word}.org/{word}/{d4}", "{word}_{word}",
     "{word} {h40}", "{word} {h7}", "{Word} {Word} {Word}", "{d2} {Word} {Word}", "{word} {street} {word}", "@{word}",
     "{word} {credential} {word}", "{credential}: {word} {word}", "{phone} {word}", "{account} {word}", "{title} {word}",
     "{Word}{Word}", "{word}{Word} {Word}{Word}", "{Word} {Word} {Word} {Word} {Word} {Word}", "{Word}. {Word}. {Word}",
@@ -87,14 +89,16 @@ def _filler(rng: random.Random) -> list[str]:
     """A few words of ordinary text, which may shout or be littered with symbols."""
     style = rng.choices(["{}", "{}!!", "{}***", "{} |"], [17, 1, 1, 1])[0]
     cases = [str.upper] if rng.random() < 0.15 else [*[str.lower] * 5, *[str.capitalize] * 3, str.upper]
-    return [style.format(rng.choice(cases)(_word(rng)) + rng.choice(["", "", "", ",", "."])) for _ in range(rng.randrange(6))]
+    words = (rng.choice(cases)(_word(rng)) + rng.choice(["", "", "", ",", "."]) for _ in range(rng.randrange(6)))
+    return [style.format(word) for word in words]
 
 
 def starter_rows(n_rows: int = 4000, seed: int = 42) -> list[dict]:
     """Sentences of invented words around one value each, about half of them personal."""
     rng, rows = random.Random(seed), []
     for number in range(n_rows):
-        value = re.sub(r"\{(\w+)\}", lambda field: _fill(rng, field[1]), rng.choice(HARMLESS_FORMATS if number % 2 else PERSONAL_FORMATS))
+        form = rng.choice(HARMLESS_FORMATS if number % 2 else PERSONAL_FORMATS)
+        value = re.sub(r"\{(\w+)\}", lambda field: _fill(rng, field[1]), form)
         marked = " ".join([*_filler(rng), value + rng.choice(["", "", "", ",", ".", "!!"]), *_filler(rng)])
         span = re.search(r"<(\w+):(.*)>", marked)
         rows.append({

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from panelcast.runtime import checkpointed
 
 
-def with_prefix_sums(rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def with_prefix_sums(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
     """For each named value add ``NAME_before``, its sum over the group's earlier rows, and ``NAME_total``.
 
     The sorted rows are cut into even ranges. Each range is summed on its own, and one row per range carries the
     totals to the later ones. Null is a group like any other. ``rows`` are read twice, so they should be stored.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.struct(*by, F.spark_partition_id().alias("_no")))
+    range_key = F.struct(*by, F.spark_partition_id().alias("_no"))
     # Range bounds come from a sample, so they are fixed by a checkpoint before anything relies on them.
-    ranged = checkpointed(ranged)
+    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", range_key))
     group = Window.partitionBy(*(F.col("_range")[name] for name in by))
     earlier_ranges = group.orderBy("_range._no").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.metrics import total
 from panelcast.llm.arrays import byte_strings, flat_bytes
 from panelcast.llm.text_classifier import N_FEATURES, TextClassifier, text_features
 from panelcast.llm.texts import Columns, ids_and_texts, labels_by_id, map_texts, text_or_empty
@@ -65,7 +66,8 @@ def classify_quality(
     (labelled_share,) = known.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()
 
     def weigh(batch: pa.RecordBatch) -> Columns:
-        return {name: batch[name] for name in ("doc_id", "host", "path")} | {"evidence": classifier.evidence(batch["text"])}
+        passed_on = {name: batch[name] for name in ("doc_id", "host", "path")}
+        return passed_on | {"evidence": classifier.evidence(batch["text"])}
 
     text_score = _posterior(F.lit(labelled_share), F.col("evidence"))
     documents = checkpointed(
@@ -91,7 +93,8 @@ def _fit_text_classifier(texts: DataFrame, known: DataFrame, settings: Classifie
         return {"doc_id": batch["doc_id"], "label": batch["label"], "features": features}
 
     sample = checkpointed(known.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_training_rows))
-    described = map_texts(texts.join(broadcast_if_small(sample), "doc_id"), describe, "doc_id long, label int, features binary")
+    sampled_texts = texts.join(broadcast_if_small(sample), "doc_id")
+    described = map_texts(sampled_texts, describe, "doc_id long, label int, features binary")
     rows = described.groupBy("doc_id", "label").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
     features = flat_bytes(rows["features"].combine_chunks())[0].view(np.float32).reshape(-1, N_FEATURES)
     return TextClassifier.fit(features, rows["label"].to_numpy())
@@ -100,23 +103,29 @@ def _fit_text_classifier(texts: DataFrame, known: DataFrame, settings: Classifie
 def _strength(between: float, expected: float, exposure: float, share: float) -> float:
     """The weight of a Beta prior under which groups' shares vary as much as was seen beyond chance."""
     variance = (between - expected) / exposure if exposure > 1e-6 else 0
-    return float(np.clip(share * (1 - share) / variance - 1, MIN_STRENGTH, MAX_STRENGTH)) if variance > 0 else MAX_STRENGTH
+    strength = share * (1 - share) / variance - 1 if variance > 0 else MAX_STRENGTH
+    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH)
 
 
 def _estimate_priors(hosts: DataFrame) -> tuple[float, float, float]:
-    """The corpus' share of good documents and the strengths of the host and path priors, by a nested variance analysis."""
+    """The overall share of good documents and the strengths of host and path priors, by nested analysis of variance."""
     n, good = F.col("host_n"), F.col("host_good")
-    terms = [n, good, F.lit(1), "n_paths", "doc_squares", "path_squares", good**2 / n, F.col("size_squares") / n, "size_squares", n**2]
-    totals = hosts.agg(*(F.coalesce(F.sum(term), F.lit(0)) for term in terms)).first()
-    n_docs, n_good, n_hosts, n_paths, doc_squares, path_squares, host_squares, path_sizes, all_path_sizes, host_sizes = totals
-    share = (n_good + 1) / (n_docs + 2)
+    terms = {
+        "n_docs": n, "n_good": good, "n_hosts": F.lit(1), "n_paths": "n_paths",
+        "doc_squares": "doc_squares", "path_squares": "path_squares", "host_squares": good**2 / n,
+        "path_sizes": F.col("size_squares") / n, "all_path_sizes": "size_squares", "host_sizes": n**2,
+    }
+    sums = hosts.agg(*(total(term).alias(name) for name, term in terms.items())).first()
+    n_docs, n_hosts, n_paths = sums.n_docs, sums.n_hosts, sums.n_paths
+    share = (sums.n_good + 1) / (n_docs + 2)
     if not n_docs:
         return share, MAX_STRENGTH, MAX_STRENGTH
-    noise = (doc_squares - path_squares) / (n_docs - n_paths) if n_docs > n_paths else share * (1 - share)
-    path_strength = _strength(path_squares - host_squares, (n_paths - n_hosts) * noise, n_docs - path_sizes, share)
-    from_paths = (path_sizes - all_path_sizes / n_docs) * share * (1 - share) / (path_strength + 1)
-    between_hosts, by_chance = host_squares - n_good**2 / n_docs, (n_hosts - 1) * noise + from_paths
-    return share, _strength(between_hosts, by_chance, n_docs - host_sizes / n_docs, share), path_strength
+    noise = (sums.doc_squares - sums.path_squares) / (n_docs - n_paths) if n_docs > n_paths else share * (1 - share)
+    between_paths, between_hosts = sums.path_squares - sums.host_squares, sums.host_squares - sums.n_good**2 / n_docs
+    path_strength = _strength(between_paths, (n_paths - n_hosts) * noise, n_docs - sums.path_sizes, share)
+    from_paths = (sums.path_sizes - sums.all_path_sizes / n_docs) * share * (1 - share) / (path_strength + 1)
+    by_chance = (n_hosts - 1) * noise + from_paths
+    return share, _strength(between_hosts, by_chance, n_docs - sums.host_sizes / n_docs, share), path_strength
 
 
 def with_site_priors(documents: DataFrame) -> DataFrame:
@@ -138,7 +147,8 @@ def with_site_priors(documents: DataFrame) -> DataFrame:
     ))
     share, host_strength, path_strength = _estimate_priors(hosts)
     host_share = (F.col("host_good") - path_good + host_strength * share) / (F.col("host_n") - path_n + host_strength)
-    sites = checkpointed(paths.join(hosts, "host").select("host", "path", path_n, path_good, host_share.alias("host_share")))
+    sites = paths.join(hosts, "host").select("host", "path", path_n, path_good, host_share.alias("host_share"))
     site_prior = (path_good - F.col("good") + path_strength * F.col("host_share")) / (path_n - 1 + path_strength)
     never_certain = F.least(F.greatest(site_prior, F.lit(1e-9)), F.lit(1 - 1e-9))
-    return documents.join(broadcast_if_small(sites), ["host", "path"]).select(*documents.columns, never_certain.alias("site_prior"))
+    joined = documents.join(broadcast_if_small(checkpointed(sites)), ["host", "path"])
+    return joined.select(*documents.columns, never_certain.alias("site_prior"))

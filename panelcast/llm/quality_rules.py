@@ -158,7 +158,7 @@ def _certify(good: DataFrame, limits: RiskLimits) -> DataFrame:
         "stratum", allowed_failures(F.col("n_good"), limits.false_rejection, error).alias("allowed")
     )
     rejected = F.sum("count").over(Window.partitionBy("stratum").orderBy(F.desc("rung"))) - F.col("count")
-    passing = histogram.join(allowed, "stratum").withColumn("rejected", rejected).where(F.col("rejected") <= F.col("allowed"))
+    passing = histogram.join(allowed, "stratum").withColumn("rejected", rejected).where("rejected <= allowed")
     return checkpointed(passing.groupBy("stratum").agg(F.min("rung").alias("certified_rung")))
 
 
@@ -187,9 +187,8 @@ def quality_rules(
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum")
     counts = checkpointed(text_counts(ids_and_texts(docs, id_col, text_col, stratum)))
     # Copies of a text are one observation, not independent ones, so rows that agree in every count are merged.
-    labelled = checkpointed(
-        counts.where(~F.col("base_failed")).join(labels_by_id(labels, id_col, label_col), "doc_id").drop("doc_id").distinct()
-    )
+    known = labels_by_id(labels, id_col, label_col)
+    labelled = checkpointed(counts.where(~F.col("base_failed")).join(known, "doc_id").drop("doc_id").distinct())
     held_out = F.pmod(F.xxhash64(F.lit(limits.seed), *COUNTS), F.lit(100)) < limits.holdout_percent
     with_rung = _propose_ladder(labelled.where(~held_out))
     certified = _certify(with_rung(labelled.where(held_out & (F.col("label") == 1))), limits)

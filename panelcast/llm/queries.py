@@ -94,7 +94,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def as_text(spans: Column) -> Column:
         by_kind = F.concat(*(of_kind(spans, kind) for kind in kinds))
-        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
     return find_personal_data(read_corpus_table(spark, data_dir, "documents"), tagger).select(

@@ -87,7 +87,8 @@ class TextClassifier:
         for _ in range(50):
             predicted = logistic(rows @ weights)
             scaled = rows * np.sqrt(predicted * (1 - predicted))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), (predicted - labels) @ rows + penalties * weights)
+            gradient = (predicted - labels) @ rows + penalties * weights
+            step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
             while loss(weights - step) > loss(weights):
                 step /= 2
             weights -= step

@@ -45,8 +45,8 @@ def labels_by_id(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
 
 def select_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is a ``doc_id`` of ``chosen``."""
-    ids = checkpointed(chosen.select(F.col("doc_id").alias(id_col)))
-    return docs.join(broadcast_if_small(ids), id_col, "left_semi").select(*(docs[place] for place in range(len(docs.columns))))
+    ids = broadcast_if_small(checkpointed(chosen.select(F.col("doc_id").alias("chosen_id"))))
+    return docs.join(ids, docs[id_col] == ids["chosen_id"], "left_semi")
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -60,9 +60,9 @@ def _groups(histogram: DataFrame) -> list[str]:
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For any context ``limit``: the ``docs_cut`` by it, the ``tokens_lost`` and the ``tokens_kept``."""
     limit = F.col("limit")
-    docs_cut, their_tokens = (
-        F.max(F.when(F.col("length") > limit, F.col(name)).otherwise(0)) for name in ("docs_at_least", "tokens_at_least")
-    )
+    is_cut = F.col("length") > limit
+    docs_cut = F.max(F.when(is_cut, F.col("docs_at_least")).otherwise(0))
+    their_tokens = F.max(F.when(is_cut, F.col("tokens_at_least")).otherwise(0))
     lost = their_tokens - limit * docs_cut
     asked = histogram.withColumn("limit", F.explode(F.lit(list(limits)).cast("array<long>")))
     return asked.groupBy(*_groups(histogram), "limit").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +42,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of texts. With the usual byte-level splitting it remembers fragments; else it takes whole texts."""
+    """Encodes batches of texts: by remembered fragments with the usual byte-level splitting, and else text by text."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -75,7 +75,8 @@ class Encoder:
     def _encode_each(self, fragments: pa.Array) -> pa.RecordBatch:
         texts = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
         calls = (texts[start : start + FRAGMENTS_PER_CALL] for start in range(0, len(texts), FRAGMENTS_PER_CALL))
-        ids = [found.ids for call in calls for found in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encoding.ids for call in calls for encoding in encode(call)]
         return pa.record_batch({"fragment": fragments, "ids": pa.array(ids, pa.large_list(pa.uint32()))})
 
     def _recall(self, fragments: pa.Array) -> pa.Array:

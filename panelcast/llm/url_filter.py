@@ -51,7 +51,7 @@ def filter_urls(
     label_col: str = "quality",
     settings: TemplateSettings = TemplateSettings(),
 ) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its ``template`` with that one's ``bad_share``.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and the template's ``bad_share``.
 
     ``rules`` maps a host and a path, such as ``example.net/en/``, to ``allow`` or ``block``. A rule fits its host and
     all subdomains where the path starts with its own. The longest rule decides, and of equally long ones the last in
@@ -71,11 +71,15 @@ def filter_urls(
     urls = urls.withColumn("shape", _shape(settings.max_depth))
     known = checkpointed(labels_by_id(labels, id_col, label_col).withColumnRenamed("doc_id", "page_id"))
     shapes = urls.join(known, "page_id", "left").groupBy("shape").agg(
-        F.count("*").alias("n_urls"), F.count("label").alias("n_labelled"), F.count_if(F.col("label") == 0).alias("n_bad")
+        F.count("*").alias("n_urls"),
+        F.count("label").alias("n_labelled"),
+        F.count_if(F.col("label") == 0).alias("n_bad"),
     )
-    judged = urls.join(broadcast_if_small(learn_templates(shapes, settings)), "shape").withColumn("rule", _longest_rule(rules))
+    templates = broadcast_if_small(learn_templates(shapes, settings))
+    judged = urls.join(templates, "shape").withColumn("rule", _longest_rule(rules))
     blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
-    blocked = F.when(F.col("rule").isNull(), F.col("bad_share") >= settings.min_purity).otherwise(F.col("rule").isin(blocking))
+    is_rejected = F.col("bad_share") >= settings.min_purity
+    blocked = F.when(F.col("rule").isNull(), is_rejected).otherwise(F.col("rule").isin(blocking))
     verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "template", "bad_share")
 
@@ -123,8 +127,8 @@ def _merge(shapes: DataFrame, depth: int, min_z: float) -> DataFrame:
     variance = n * pooled * (1 - pooled) * (1 - F.try_divide(n, "family_labelled"))
     distinct = (variance > 0) & (F.abs(F.col("n_bad") - n * pooled) >= min_z * F.sqrt(variance))
     has_siblings = F.col("n_urls") < F.col("family_urls")
-    merged = members.join(families, "family").where(has_siblings & ~distinct.eqNullSafe(True)).select("template", "family")
-    joined = shapes.join(merged, "template", "left")
+    merged = members.join(families, "family").where(has_siblings & ~distinct.eqNullSafe(True))
+    joined = shapes.join(merged.select("template", "family"), "template", "left")
     return checkpointed(joined.select("shape", F.coalesce("family", "template").alias("template"), *TOTALS))
 
 
@@ -148,5 +152,6 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     # A template's own labels are left out of its prior, or they would count twice.
     n_bad, n_labelled = F.col("n_bad"), F.col("n_labelled")
     rest_of_host = smoothed(F.col("host_bad") - n_bad, F.col("host_labelled") - n_labelled, F.lit(overall or 0.0))
-    judged = templates.join(hosts, "host").select("template", smoothed(n_bad, n_labelled, rest_of_host).alias("bad_share"))
+    bad_share = smoothed(n_bad, n_labelled, rest_of_host).alias("bad_share")
+    judged = templates.join(hosts, "host").select("template", bad_share)
     return checkpointed(shapes.join(judged, "template").select("shape", "template", "bad_share"))

@@ -78,5 +78,6 @@ def word_types(words: Words) -> tuple[list[tuple[str, ...]], np.ndarray]:
     type_of_pair = np.zeros(len(pairs), np.int32)
     for pair, shape in enumerate(shapes.dictionary.take(pairs // len(_CUE_NAMES)).to_numpy(zero_copy_only=False)):
         describe = _remembered_features if len(shape) <= LONGEST_REMEMBERED else _features
-        type_of_pair[pair] = types.setdefault(describe(shape.decode(), _CUE_NAMES[pairs[pair] % len(_CUE_NAMES)]), len(types))
+        features = describe(shape.decode(), _CUE_NAMES[pairs[pair] % len(_CUE_NAMES)])
+        type_of_pair[pair] = types.setdefault(features, len(types))
     return list(types), type_of_pair[pair_of_word][words.codes]

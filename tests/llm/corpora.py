@@ -26,6 +26,7 @@ ODD_TEXTS = [
     "x" * 50_000,
 ]
 
+_SYLLABLES = "ka lo mi nu pe ra si tu ve zo".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -40,7 +41,7 @@ def lower_words(text: str | None) -> list[str]:
 def prose(rng: random.Random, n_words: int, vocabulary: int = 2000) -> str:
     """Invented words, of which a few are very common."""
     ranks = (int(vocabulary ** rng.random()) for _ in range(n_words))
-    return " ".join("".join(("ka lo mi nu pe ra si tu ve zo".split()[int(digit)]) for digit in str(rank)) for rank in ranks)
+    return " ".join("".join(_SYLLABLES[int(digit)] for digit in str(rank)) for rank in ranks)
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:

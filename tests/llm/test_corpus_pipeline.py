@@ -28,8 +28,10 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     copies = [*clean[:10], *(edited(rng, text, 1) for text in clean[10:20])]
     junk = [*(prose(rng, 100, 10**5).replace(" ", "### ") for _ in range(40)), *ODD_TEXTS]
     texts = [*clean, *private, *copies, *junk]
-    rows = [(key, text, None if key == 5 else "en", [None, "src0", "src0", "src19"][key % 4], None) for key, text in enumerate(texts)]
-    data_dir = write_corpus(spark, tmp_path, [*rows, (None, *rows[0][1:])], [(key, int(key < 340)) for key in range(len(rows))])
+    sources = [None, "src0", "src0", "src19"]
+    rows = [(key, text, None if key == 5 else "en", sources[key % 4], None) for key, text in enumerate(texts)]
+    labels = [(key, int(key < 340)) for key in range(len(rows))]
+    data_dir = write_corpus(spark, tmp_path, [*rows, (None, *rows[0][1:])], labels)
 
     pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/run").orderBy("doc_id", "start").collect()
     stages = [spark.read.parquet(f"{tmp_path}/run/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -42,9 +44,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert all(row.n_chars == len(row.text) for row in redacted.values())
     assert 0 < len(mixed) < len(redacted) and all(row == redacted[key] for key, row in mixed.items())
     tokenizer = Tokenizer.from_str(read_tokenizer(None))
-    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == [
-        token for key in sorted(mixed) for token in [*tokenizer.encode(mixed[key].text, add_special_tokens=False).ids, 1]
-    ]
+    ids = [[*tokenizer.encode(mixed[key].text, add_special_tokens=False).ids, 1] for key in sorted(mixed)]
+    assert np.array_equal(np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4"), np.concatenate(ids))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/run").count() == len(pieces)

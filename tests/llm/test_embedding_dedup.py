@@ -28,7 +28,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, length, noise, setti
     smallest = components(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
     rows = with_clashes(table(spark, zip(ids, vectors), VECTORS), "vector node copies fingerprint block")
     assert sorted(map(tuple, embedding_dedup(rows, settings=settings).collect())) == sorted(
-        (key, n_links, smallest[key], smallest[key] == key) for key, n_links in zip(ids.tolist(), linked.sum(axis=1).tolist())
+        (key, n_links, smallest[key], smallest[key] == key) for key, n_links in zip(ids, linked.sum(axis=1))
     )
 
 
@@ -37,7 +37,8 @@ def test_unusable_vectors_link_with_nothing_and_the_threshold_itself_links(spark
     usable = [[1e300, 0, 0, 0, 0], [19, 5, 3, 2, 1], [19, -5, -3, -2, -1.001], [1.0, 0.0], [1e-300, -0.0], [1.0] * 3000]
     rows = [*enumerate(usable), (1, usable[1]), (1, None), (None, usable[0]), *enumerate(unusable, 10)]
     result = {row.vec_id: row[1:3] for row in embedding_dedup(table(spark, rows, VECTORS)).collect()}
-    assert result == {key: (0, key) for key, _ in rows if key is not None} | {0: (1, 0), 1: (1, 0), 3: (1, 3), 4: (1, 3)}
+    linked = {0: (1, 0), 1: (1, 0), 3: (1, 3), 4: (1, 3)}
+    assert result == {key: (0, key) for key, _ in rows if key is not None} | linked
 
 
 def test_only_blocks_in_neighbouring_cells_are_paired(spark):

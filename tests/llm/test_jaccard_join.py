@@ -37,7 +37,8 @@ def families(seed: int) -> dict[int, str | None]:
     texts, passage = [*ODD_TEXTS, *ODD_TEXTS], prose(rng, 60)
     for n_words in (3, 5, 9, 20, 60, 150, 400):
         original = prose(rng, n_words)
-        texts += [original, original.upper(), *(edited(rng, original, rng.randrange(n_words // 25 + 2)) for _ in range(25))]
+        variants = [edited(rng, original, rng.randrange(n_words // 25 + 2)) for _ in range(25)]
+        texts += [original, original.upper(), *variants]
     texts += [f"{passage}\n{prose(rng, rng.randrange(30))}" for _ in range(60)]
     drifting = prose(rng, 700).split()
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 600, 10)]
@@ -48,7 +49,7 @@ def families(seed: int) -> dict[int, str | None]:
 @pytest.mark.parametrize(("n", "percent", "block_elements"), [(5, 75, 1_000_000), (2, 40, 1500)])
 def test_links_and_components_are_those_of_all_pairs(spark, n, percent, block_elements):
     texts = families(n)
-    docs = with_clashes(table(spark, texts.items(), "doc_id long, text string"), "node fingerprint copies size tree kept")
+    docs = with_clashes(table(spark, texts.items(), "doc_id long, text string"), "node fingerprint copies size kept")
     result = jaccard_join(docs, n=n, threshold=percent / 100, block_elements=block_elements)
     assert sorted(map(tuple, result.collect())) == all_pairs(texts, n, percent)
 

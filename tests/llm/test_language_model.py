@@ -51,7 +51,8 @@ class TextbookModel:
         lower, count = self.probability(gram[1:]), self.counts[len(gram)][gram]
         if not self.total[gram[:-1]]:
             return lower
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.spare[gram[:-1]] * lower) / self.total[gram[:-1]]
+        discount = self.discounts[len(gram)][min(count, 3)]
+        return (count - discount + self.spare[gram[:-1]] * lower) / self.total[gram[:-1]]
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
@@ -106,5 +107,6 @@ def test_the_job_counts_all_training_tokens_and_beats_the_unigram_model_on_held_
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own))
+        add_one = [(count + 1) / (total + len(counts) + 1) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, add_one)))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

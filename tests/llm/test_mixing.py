@@ -22,7 +22,10 @@ LEAVES = [("web", "en", "a", 1000), ("web", "en", "b", 50), ("web", "de", "a", 4
     (Recipe(total_tokens=2400), [750, 50, 400, 1200]),
     (Recipe(total_tokens=3200), [1000, 50, 400, 1750]),
     (Recipe(total_tokens=10**6, max_epochs=2), [2000, 100, 800, 4000]),
-    (Recipe(total_tokens=1000, domain_weights={"web": 4}, source_weights={"b": 0}, language_weights={"de": 1 / 3}), [600, None, 200, 200]),
+    (
+        Recipe(total_tokens=1000, domain_weights={"web": 4}, source_weights={"b": 0}, language_weights={"de": 1 / 3}),
+        [600, None, 200, 200],
+    ),
 ])
 def test_a_shortage_goes_to_siblings_before_more_distant_relatives(spark, recipe, expected):
     planned = plan_budgets(table(spark, LEAVES, "domain string, lang string, source string, available long"), recipe)
@@ -33,7 +36,8 @@ def test_a_shortage_goes_to_siblings_before_more_distant_relatives(spark, recipe
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_however_the_rows_are_partitioned(spark):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(40)) for _ in range(600)), prose(rng, 20_000)]
-    rows = [(key, text, rng.choice(["en", "en", "de", None]), rng.choice(["hot"] * 5 + ["a", "b", None])) for key, text in enumerate(texts)]
+    languages, sources = ["en", "en", "de", None], ["hot"] * 5 + ["a", "b", None]
+    rows = [(key, text, rng.choice(languages), rng.choice(sources)) for key, text in enumerate(texts)]
     docs = with_clashes(table(spark, rows, DOCS), "domain epoch budget n_tokens")
     recipe = Recipe(domain_of={"a": "books"}, domain_weights={"books": 0.5}, max_epochs=3, corpus_share=0.9, seed=7)
     drawn = mix_sources(docs, recipe).collect()
@@ -56,7 +60,8 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_however_the_rows_are_pa
 def test_given_costs_and_rows_that_share_or_lack_an_id(spark):
     rows = [(1, 5, "en", "b"), (1, 6, "en", "a"), (2, None, "en", "a"), (3, -4, "en", "a"), (None, 9, "en", "a")]
     drawn = mix_sources(table(spark, rows, "doc_id long, cost long, lang string, source string"), tokens_col="cost")
-    assert sorted((row.doc_id, row.source, row.n_tokens) for row in drawn.collect()) == [(1, "a", 11), (2, "a", 1), (3, "a", 1)]
+    costs = drawn.select("doc_id", "source", "n_tokens")
+    assert sorted(costs.collect()) == [(1, "a", 11), (2, "a", 1), (3, "a", 1)]
 
 
 def test_no_documents_give_no_rows_and_a_negative_weight_is_refused(spark):

@@ -16,7 +16,8 @@ DOCS, LABELS = "doc_id long, text string, site string, section string", "doc_id
 
 def classify(spark, rows, labels, **options) -> list:
     docs = with_clashes(table(spark, rows, DOCS), "host path label good evidence kept")
-    return classify_quality(docs, table(spark, labels, LABELS), host_col="site", path_col="section", **options).collect()
+    scores = classify_quality(docs, table(spark, labels, LABELS), host_col="site", path_col="section", **options)
+    return scores.collect()
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, medium_dir):
@@ -34,7 +35,7 @@ def test_sites_decide_where_texts_say_nothing_and_sparse_ones_are_shrunk(spark):
         for _ in range(50):
             labels.append((len(rows), int(rng.random() < share)))
             rows.append((len(rows), "the same text", *site))
-    asked = [("host1", "path0"), ("host1", "path2"), ("host3", "new path"), ("host0", "new path"), ("new host", "path0")]
+    asked = [("host1", "path0"), ("host1", "path2"), ("host3", "new"), ("host0", "new"), ("new", "path0")]
     rows += [(-1 - number, "the same text", *site) for number, site in enumerate(asked)]
     found = classify(spark, rows, labels, settings=ClassifierSettings(max_training_rows=300))
     scores = {(row.host, row.path): row.quality_score for row in found if row.doc_id < 0}
@@ -52,8 +53,10 @@ def test_sites_that_differ_only_by_chance_have_no_say_and_words_do(spark):
 
 def test_odd_rows_are_all_scored_and_without_labels_every_score_is_a_half(spark):
     texts = [*ODD_TEXTS, prose(random.Random(0), 100_000)]
-    rows = [*((number, text, None, None) for number, text in enumerate(texts)), (None, "x", "a", None), (3, "One", None, None)]
-    assert [(row.quality_score, row.kept) for row in classify(spark, rows, [(1, None), (None, 1)])] == [(0.5, True)] * len(rows)
+    rows = [(number, text, None, None) for number, text in enumerate(texts)]
+    rows += [(None, "x", "a", None), rows[3]]
+    unlabelled = classify(spark, rows, [(1, None), (None, 1)])
+    assert [(row.quality_score, row.kept) for row in unlabelled] == [(0.5, True)] * len(rows)
     labelled = classify(spark, rows, [(0, 0), (1, 0), (1, 1), (5, 1), (10, 1), (99, 1)])
     assert len(labelled) == len(rows) and all(0 <= row.quality_score <= 1 for row in labelled)
 

@@ -33,10 +33,12 @@ def with_symbols(rng: random.Random, share: float) -> str:
 
 def test_counts_are_those_of_plain_python_and_without_labels_only_the_fixed_rules_apply(spark):
     rng, unique = random.Random(0), [f"w{number}" for number in range(100)]
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b", "a\na\n a\n\n \n \na\r\na", "<#*$%&|> [x]", prose(rng, 100_000)]
-    texts += [" ".join(words) for words in (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:74] + unique[:25])]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b", "a\na\n a\n\n \n \na\r\na", "<#*$%&|> [x]"]
+    texts += [" ".join(unique[:once] + unique[:twice]) for once, twice in [(49, 0), (50, 0), (75, 25), (74, 25)]]
+    texts += [prose(rng, 100_000)]
     texts += ["".join(rng.choices("ab  \n\t#", k=rng.randrange(300))) for _ in range(60)]
-    rows = [*((number, text, [None, "en"][number % 2]) for number, text in enumerate(texts)), (None, "no id", "en"), (3, "One", "en")]
+    rows = [(number, text, [None, "en"][number % 2]) for number, text in enumerate(texts)]
+    rows += [(None, "no id", "en"), rows[3]]
     docs = with_clashes(table(spark, rows, DOCS), "words n_words kept label stratum quality")
     result = Counter(row[:8] for row in quality_rules(docs, table(spark, [(1, None), (None, 1)], LABELS)).collect())
     assert result == Counter((doc_id, *(counts := plain_counts(text)), not counts[-1]) for doc_id, text, _ in rows)
@@ -44,7 +46,7 @@ def test_counts_are_those_of_plain_python_and_without_labels_only_the_fixed_rule
 
 def test_the_allowed_failures_are_those_of_the_exact_binomial_tail(spark):
     def exact(n: int) -> int:
-        tails = accumulate(math.comb(n, k) * Fraction(1, 20) ** k * Fraction(19, 20) ** (n - k) for k in range(n // 20 + 1))
+        tails = accumulate(Fraction(math.comb(n, k) * 19 ** (n - k), 20**n) for k in range(n // 20 + 1))
         return sum(tail <= Fraction(1, 100) for tail in tails) - 1
 
     sizes = [0, 1, 89, 90, 129, 130, 500, 4000]
@@ -56,7 +58,12 @@ def test_the_allowed_failures_are_those_of_the_exact_binomial_tail(spark):
 
 def test_each_stratum_keeps_its_good_documents_even_where_they_look_like_junk(spark):
     rng, rows, good = random.Random(1), [], {}
-    kinds = [("prose", 1, 0.0, 0.02, 800), ("prose", 0, 0.2, 1.0, 800), ("code", 1, 0.0, 0.5, 800), ("rare", 0, 0.9, 1.0, 20)]
+    kinds = [
+        ("prose", 1, 0.0, 0.02, 800),
+        ("prose", 0, 0.2, 1.0, 800),
+        ("code", 1, 0.0, 0.5, 800),
+        ("rare", 0, 0.9, 1.0, 20),
+    ]
     for lang, quality, least, most, count in kinds:
         for _ in range(count):
             good[len(rows)] = quality

@@ -64,13 +64,15 @@ def test_templates_generalise_merge_and_reject_by_purity(spark):
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = prose(random.Random(0), 100, 10**5)
     bodies = [f"<p>{text}</p>", f"<script>{text}</script><!-- {text} --><p>short</p>", text.replace(" ", " $$ "), None]
-    assert dict(page_labels(table(spark, enumerate(bodies), "page_id long, html string")).collect()) == {0: 1, 1: 0, 2: 0}
+    labels = page_labels(table(spark, enumerate(bodies), "page_id long, html string"))
+    assert dict(labels.collect()) == {0: 1, 1: 0, 2: 0}
 
 
 def test_the_job_judges_every_page(spark, small_dir):
     urls = {page["page_id"]: page["url"] for page in pq.read_table(f"{small_dir}/pages.parquet").to_pylist()}
     rows = url_verdicts(spark, small_dir).collect()
-    assert {row.page_id: row.host + row.path for row in rows} == {key: re.split("://|[?#]", url)[1] for key, url in urls.items()}
+    expected = {key: re.split("://|[?#]", url)[1] for key, url in urls.items()}
+    assert {row.page_id: row.host + row.path for row in rows} == expected
     assert all(row.verdict == URL_RULES[row.rule] for row in rows if row.rule)
 
 
