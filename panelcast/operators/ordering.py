@@ -16,7 +16,7 @@ from panelcast.runtime import checkpointed, task_count
 
 def _in_ranges(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     # Range bounds come from a sample, so they are fixed by a checkpoint before anything relies on them.
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession, rows), *by, *order)
     return checkpointed(ranged.withColumn("range_no", F.spark_partition_id()))
 
 

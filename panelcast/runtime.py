@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import io
+import math
 import shutil
 import tempfile
 import uuid
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from panelcast.sources import files
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+INPUT_BYTES_PER_TASK = 16 * 2**20
 
 _contexts_with_package = weakref.WeakSet()
 
@@ -37,14 +39,15 @@ def session_builder() -> SparkSession.Builder:
     })
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy for its size in bytes.
+def task_count(spark: SparkSession, *sources: DataFrame) -> int:
+    """Partitions for work that is heavy for its size in bytes, at least one per 16 MB of the files behind ``sources``.
 
     Adaptive execution merges shuffle partitions by bytes, which would leave most cores idle when
     each small row is about to become a thousand days or a fitted model.
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    n_bytes = files.estimated_bytes(spark, sorted({uri for rows in sources for uri in rows.inputFiles()}))
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0), math.ceil(n_bytes / INPUT_BYTES_PER_TASK))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,9 +79,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: about how much memory ``rows`` of plain columns take when they are broadcast."""
-    texts = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
-    return F.expr(f"coalesce(sum({' + '.join([f'{16 * len(rows.columns)}L', *texts])}), 0)")
+    """Aggregate: about how much memory ``rows`` take in a broadcast. Their arrays and maps may hold only numbers."""
+    sizes = {"string": "octet_length(`{}`)", "array": "8 * size(`{}`)", "map": "16 * size(`{}`)"}
+    kinds = ((field.name, field.dataType.typeName()) for field in rows.schema)
+    contents = (f"coalesce({sizes[kind].format(name)}, 0)" for name, kind in kinds if kind in sizes)
+    return F.expr(f"coalesce(sum({' + '.join([f'{16 * len(rows.columns)}L', *contents])}), 0)")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

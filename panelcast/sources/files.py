@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _OUTPUT_NAME = re.compile(r"part-|_temporary|\.|\w+=")
+_MEASURED_FILES = 64
 
 
 def _locate(spark: SparkSession, path: str):
@@ -42,6 +45,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """The size and the time of last change of every file at or below ``path`` that Spark would read."""
+    system, location = _locate(spark, path)
+    found = {}
+    for status in system.listStatus(location):
+        if not status.getPath().getName().startswith(("_", ".")):
+            name = status.getPath().toString()
+            own = {name: (status.getLen(), status.getModificationTime())}
+            found |= data_files(spark, name) if status.isDirectory() else own
+    return found
+
+
+def estimated_bytes(spark: SparkSession, uris: Sequence[str]) -> float:
+    """The size of the files that ``DataFrame.inputFiles`` names. Of very many, an even selection is measured."""
+    measured = [unquote(uri) for uri in uris[:: len(uris) // _MEASURED_FILES + 1]]
+    sizes = [system.getFileStatus(location).getLen() for system, location in (_locate(spark, uri) for uri in measured)]
+    return sum(sizes) * len(uris) / max(len(sizes), 1)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output location that holds anything but an earlier output, whole or half written."""
     if not exists(spark, f"{path}/_SUCCESS"):
