@@ -29,7 +29,12 @@ COARSE_LIMIT = 1e30
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of squared-error gradient boosting."""
+    """Settings of squared-error gradient boosting.
+
+    The model that many series share overlaps its trees to save passes over the data. Each pass starts up to
+    ``trees_per_pass`` of them, and no more than learn at ``rate_per_pass`` together. With 0 trees per pass, a tree
+    starts only when the one before it is finished, as the per-series models always do.
+    """
 
     n_trees: int = 500
     max_depth: int = 6
@@ -41,6 +46,8 @@ class TreeSettings:
     patience: int = defaults.PATIENCE
     max_bins: int = 64
     seed: int = defaults.SEED
+    trees_per_pass: int = 8
+    rate_per_pass: float = 0.4
 
     def __post_init__(self):
         if min(self.n_trees, self.max_depth, self.patience) < 1 or min(self.l1, self.l2, self.seed) < 0:
@@ -49,6 +56,8 @@ class TreeSettings:
             raise ValueError("The learning rate and the sampled shares must lie above 0 and up to 1.")
         if not 2 <= self.max_bins <= 255:
             raise ValueError("A feature can have 2 to 255 bins.")
+        if min(self.trees_per_pass, self.rate_per_pass) < 0:
+            raise ValueError("The overlap of trees cannot be negative.")
 
 
 def coarsened(values):
@@ -104,7 +113,11 @@ def residual_step(sales_range):
 
 def pack(steps: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
     """Each row's residual, in steps and rounded without bias, together with its count of one."""
-    return np.floor(steps + row_hashes * 2.0**-32).clip(-_MAX_STEPS, _MAX_STEPS) + _ONE_ROW
+    packed = row_hashes * 2.0**-32
+    packed += steps
+    np.floor(packed, out=packed).clip(-_MAX_STEPS, _MAX_STEPS, out=packed)
+    packed += _ONE_ROW
+    return packed
 
 
 def unpack(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,32 +140,34 @@ def running_totals(
 
 
 class Choices(NamedTuple):
-    """The best split of each node: its feature, the first bin on its right side and the loss that it saves."""
+    """Each node's best split: its feature, first bin on the right, saved loss, and column in the running totals."""
 
     feature: np.ndarray
     first_bin: np.ndarray
     gain: np.ndarray
     left_is_smaller: np.ndarray
+    column: np.ndarray
 
 
 def _shrunk(sums: np.ndarray, l1: float, step: np.ndarray | float = 1.0) -> np.ndarray:
     return sums - sums.clip(-l1 / step, l1 / step) if l1 else sums
 
 
+def worth(sums: np.ndarray, counts: np.ndarray, settings: TreeSettings, step: np.ndarray | float = 1.0) -> np.ndarray:
+    """The loss that rows with these residual sums save by becoming a leaf."""
+    return np.square(_shrunk(sums, settings.l1, step)) / (counts + max(settings.l2, 1e-12))
+
+
 def best_splits(
     sums: np.ndarray, counts: np.ndarray, step, features: np.ndarray, n_bins: np.ndarray, settings: TreeSettings
 ) -> Choices:
     """Choose from unpacked running totals. A split with an empty side saves exactly 0."""
-
-    def worth(residuals: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.square(_shrunk(residuals, settings.l1, step)) / (rows + max(settings.l2, 1e-12))
-
-    scores = worth(sums, counts) + worth(sums[:, -1:] - sums, counts[:, -1:] - counts)
+    scores = worth(sums, counts, settings, step) + worth(sums[:, -1:] - sums, counts[:, -1:] - counts, settings, step)
     best, nodes = scores.argmax(axis=1), np.arange(len(scores))
     starts = n_bins[features].cumsum() - n_bins[features]
     rank = starts.searchsorted(best, "right") - 1
     gain = (scores[nodes, best] - scores[:, -1]) * np.ravel(step) ** 2
-    return Choices(features[rank], best - starts[rank] + 1, gain, 2 * counts[nodes, best] < counts[:, -1])
+    return Choices(features[rank], best - starts[rank] + 1, gain, 2 * counts[nodes, best] < counts[:, -1], best)
 
 
 def leaf_values(sums: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> np.ndarray:

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.models import training
+from panelcast.models import histograms, training
 from panelcast.models.backtesting import fit_before_holdout, fit_everything, fold_fits
-from panelcast.models.boosting import Booster
+from panelcast.models.boosting import Block, Booster, Progress
 from panelcast.models.ensemble import holdout_forecasts
 from panelcast.models.histograms import TreeSettings
 from panelcast.models.series_trees import SERIES_SETTINGS, SeriesRows, fit_and_predict
@@ -54,6 +54,48 @@ def matrix(spark) -> DataFrame:
     return as_matrix(spark, columns, sales)
 
 
+def boosted(columns: np.ndarray, sales: np.ndarray, settings: TreeSettings) -> Forest:
+    """What the shared learner makes of one block of rows."""
+    cuts = [histograms.cuts_of(column, settings.max_bins) for column in columns]
+    hashes = np.random.default_rng(0).integers(2**32, size=len(sales), dtype=np.uint32)
+    step, n_bins = histograms.residual_step(np.ptp(sales)), np.array([len(edges) + 1 for edges in cuts])
+    booster = Booster(Progress(settings, 0, 0, sales.mean(), step, n_bins), cuts)
+    booster.finish_on([Block(np.zeros(len(sales)), hashes, sales, histograms.binned(columns, cuts))])
+    return booster.forest()
+
+
+def test_without_overlap_sixty_trees_are_those_of_greedy_boosting():
+    (columns, sales), settings = planted(500), replace(UNSAMPLED, n_trees=60, trees_per_pass=0)
+    expected = brute_force.boost(columns, sales, settings)
+    np.testing.assert_allclose(boosted(columns, sales, settings).predict(columns), expected, atol=1e-3)
+
+
+def test_every_saved_gain_is_the_loss_that_its_split_saved():
+    (columns, sales), settings = planted(500), replace(UNSAMPLED, n_trees=60, l1=0.0)
+    forest = boosted(columns, sales, settings)
+    residuals = sales - forest.base_score
+    for tree in forest.trees:
+        rows = {0: np.ones(len(sales), bool)}
+        for node, split in sorted(tree.splits.items()):
+            goes_right = columns[split.feature] >= split.threshold
+            rows[split.left], rows[split.right] = rows[node] & ~goes_right, rows[node] & goes_right
+            whole, left, right = (
+                residuals[rows[part]].sum() ** 2 / (rows[part].sum() + settings.l2)
+                for part in (node, split.left, split.right)
+            )
+            # The learner rounds each residual to a thousandth here.
+            assert split.gain == pytest.approx(left + right - whole, rel=1e-3, abs=0.25)
+        residuals -= tree.predict(comparing(columns))
+
+
+def test_a_tree_does_not_chase_a_signal_that_unfinished_trees_have_taken():
+    columns, _ = planted(2000)
+    sales = 10.0 * (columns[0] > 3) + 8.0 * (columns[1] > 3)
+    trees = boosted(columns, sales, replace(UNSAMPLED, n_trees=16, max_depth=1)).trees
+    # All 16 trees choose their split before the first one is finished.
+    assert [tree.splits[0].feature for tree in trees] == [0] * 8 + [1] * 8
+
+
 def test_series_trees_are_those_of_greedy_boosting():
     series = [planted(n_rows, seed=n_rows) for n_rows in (300, 1, 120)]
     batch = [SeriesRows(np.zeros(len(sales), np.uint32), sales, columns, columns) for columns, sales in series]
@@ -90,7 +132,6 @@ def test_spreading_a_store_over_tasks_gives_the_same_models(matrix, monkeypatch)
     settings, fits = TreeSettings(n_trees=30, max_depth=2), fold_fits(matrix, by="store_id")
     # The two small stores are fitted inside tasks here, and the large one in a single partition.
     compact = training.fit_models(matrix, fits, settings, "store_id")
-    monkeypatch.setattr(training, "GROUPS_PER_COHORT", 2)
     monkeypatch.setattr(training, "MAX_COLLECTED_FINDINGS", 15)
     monkeypatch.setattr(training, "MERGE_FAN_IN", 3)
     spread = training.fit_models(matrix.repartition(3), fits, settings, "store_id", max_task_rows=300)
@@ -99,6 +140,34 @@ def test_spreading_a_store_over_tasks_gives_the_same_models(matrix, monkeypatch)
     assert_same_rows(spread.drop("nodes"), compact.drop("nodes"))
 
 
+@pytest.mark.parametrize("max_task_rows", [training.MAX_TASK_ROWS, 390])
+def test_rows_after_a_folds_test_period_have_no_part_in_its_model(matrix, max_task_rows):
+    def first_folds(rows: DataFrame) -> list:
+        settings = TreeSettings(n_trees=8, max_depth=2)
+        fitted = training.fit_models(rows, fold_fits(rows, by="store_id"), settings, "store_id", max_task_rows)
+        first = fitted.where("fold = 1").selectExpr("store_id", "nodes", "round(rmse, 10)", "round(mape, 10)")
+        return sorted(first.collect())
+
+    is_later = F.col("date") > date_of(25 + 28)
+    altered = matrix.withColumns({
+        name: F.when(is_later, F.col(name) / 3 + 1).otherwise(F.col(name)) for name in ("sales", *FEATURES)
+    })
+    assert first_folds(altered) == first_folds(matrix)
+
+
+def test_more_large_stores_take_no_more_jobs(spark, matrix, monkeypatch):
+    def n_jobs(name: str, rows: DataFrame) -> int:
+        spark.sparkContext.setJobGroup(name, name)
+        training.fit_models(rows, fold_fits(rows, 1, by="store_id"), TreeSettings(n_trees=2, max_depth=1), "store_id")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    monkeypatch.setattr(training, "MAX_TASK_SHARE", 0)
+    monkeypatch.setattr(training, "MAX_COLLECTED_FINDINGS", 0)
+    hundred_stores = matrix.withColumn("store_id", F.concat("item_id", F.lit("/"), F.dayofyear("date") % 5))
+    assert n_jobs("a hundred stores", write_table(hundred_stores)) <= n_jobs("three stores", matrix) + 2
+
+
 def test_losing_the_cached_rows_between_passes_changes_nothing(spark, matrix, monkeypatch):
     settings, advance = TreeSettings(n_trees=40, max_depth=2), Booster.advance
     expected = fit_everything(matrix, settings)

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.equivalent_sql import sql_for
 from panelcast.functions.numbers import floor_at_zero
 from panelcast.models.histograms import TreeSettings
 from panelcast.plans import ensembles, forecasting, training
 from panelcast.plans.steps import models as steps
 from panelcast.plans.steps.scores import run_params
 from panelcast.schemas import DAY_KEYS
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 QUICK = TreeSettings(n_trees=8, max_depth=2)
 
 
-def test_the_fitted_trees_end_at_the_best_point_of_the_validation_curve(spark, awkward_dir):
+def test_the_curve_marks_its_best_point_and_the_plain_fit_takes_all_rows(spark, awkward_dir):
     curve = steps.validation_curve(spark, awkward_dir, settings=QUICK).orderBy("rmse").collect()
     assert [point.is_best for point in curve] == [True] + [False] * 7
-    nodes = steps.fitted_trees(spark, awkward_dir, settings=QUICK)
-    assert nodes.select("tree_no").distinct().count() == curve[0].n_trees
+    roots = steps.fitted_trees(spark, awkward_dir, settings=replace(QUICK, row_sample=1.0)).where("node_no = 0")
+    assert [root.cover for root in roots.collect()] == [len(run_sql(sql_for("active_matrix_rows"), awkward_dir))] * 8
 
 
 def test_fold_models_score_as_the_training_job_does(spark, awkward_dir):
