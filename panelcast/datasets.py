@@ -13,7 +13,7 @@ from panelcast.operators.histories import Histories
 from panelcast.operators.requests import check_batches, check_requests
 from panelcast.runtime import task_count
 from panelcast.sources.csv_files import read_csv, read_header
-from panelcast.sources.tables import read_input, read_table, read_wide_sales, write_table
+from panelcast.sources.tables import read_input, read_table, read_wide_sales, table_path, write_table
 
 MODEL_COLUMNS = [*schemas.DAY_KEYS, "sales", *schemas.FEATURES]
 
@@ -29,15 +29,23 @@ class CsvFiles:
     calendar_file: str = "retail_calendar.csv"
     prices_file: str = "sell_prices.csv"
     infer_types: bool = False
-    multiline: bool = True
+    multiline: bool | None = None
 
 
-def load_histories(spark: SparkSession, data_dir: str, with_prices: bool = True) -> Histories:
-    """All series of the raw tables. Jobs that use no price feature need not read the prices."""
+def read_prices(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The weekly prices at ``path``, such as a table that deliveries keep current, or else those of the data folder."""
+    return read_table(spark, path or table_path(data_dir, "sell_prices"), schemas.PRICES)
+
+
+def load_histories(
+    spark: SparkSession, data_dir: str, with_prices: bool = True, prices: str | None = None, by_series: bool = True
+) -> Histories:
+    """All series of the raw tables. Jobs that use no price feature need not read the ``prices``."""
     return Histories.from_tables(
         read_wide_sales(spark, data_dir),
         read_input(spark, data_dir, "retail_calendar"),
-        read_input(spark, data_dir, "sell_prices") if with_prices else None,
+        read_prices(spark, data_dir, prices) if with_prices else None,
+        by_series,
     )
 
 
@@ -48,11 +56,10 @@ def read_raw_csv(spark: SparkSession, data_dir: str, csv: CsvFiles) -> dict[str,
         return read_csv(spark, f"{data_dir}/{name}", schema, infer_types=csv.infer_types, multiline=csv.multiline)
 
     sales_schema = schemas.wide_sales_schema(read_header(spark, f"{data_dir}/{csv.sales_file}"))
-    # Ids are never null, so an empty field there is an empty text and must still match.
     return {
-        "sales_wide": read(csv.sales_file, sales_schema).fillna("", schemas.ID_COLUMNS),
+        "sales_wide": read(csv.sales_file, sales_schema),
         "retail_calendar": read(csv.calendar_file, schemas.CALENDAR),
-        "sell_prices": read(csv.prices_file, schemas.PRICES).fillna("", schemas.SERIES_KEYS),
+        "sell_prices": read(csv.prices_file, schemas.PRICES),
     }
 
 
@@ -79,9 +86,10 @@ def stored_active(
     return write_table(histories.active(threshold).feature_days().select(columns))
 
 
-def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every single call. Redeliveries are exact copies and count once."""
-    return check_requests(read_input(spark, data_dir, "forecast_requests").select("request_id", "body").distinct())
+def checked_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The record of every single call, with its further ``columns``. Redeliveries are exact copies and count once."""
+    calls = read_input(spark, data_dir, "forecast_requests").select("request_id", *columns, "body")
+    return check_requests(calls.distinct())
 
 
 def checked_batches(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
@@ -92,7 +100,7 @@ def checked_batches(spark: SparkSession, data_dir: str, keep_empty: bool = False
 
 def write_with_quarantine(rows: DataFrame, accepted: Sink, rejected: Sink) -> tuple[DataFrame, DataFrame]:
     """Compute ``rows`` once, and write those without and those with an ``error`` to their own tables."""
-    rows, has_error = rows.coalesce(task_count(rows.sparkSession)).persist(), F.col("error").isNotNull()
+    rows, has_error = rows.coalesce(task_count(rows.sparkSession, rows)).persist(), F.col("error").isNotNull()
     try:
         return tuple(
             write_table(rows.where(condition).select(columns), path)

@@ -12,6 +12,7 @@ SAMPLE_SIZE = 500  # rows drawn to explain a model
 SEED = 42
 
 STORE = "CA_1"  # the store of single-store jobs
+SNAP_COLUMN = "snap_ca"  # the benefit days in single-store files
 MODEL_NAME = "unit_forecaster"
 PINNED_VERSION = 2  # the registered version that answers requests
 EXPERIMENT = "unit_forecasts"

@@ -23,11 +23,6 @@ def month_number(date: Column | str = "date") -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def quarter_number(date: Column | str = "date") -> Column:
-    """A number for the date's quarter that rises with time: 20213 for the third of 2021."""
-    return F.year(date) * 10 + F.quarter(date)
-
-
 def day_features() -> dict[str, Column]:
     """The features that all series share on a day. Weeks are ISO weeks, and Monday is day 0."""
     return {
@@ -41,7 +36,7 @@ def day_features() -> dict[str, Column]:
     }
 
 
-def snap_flag() -> Column:
-    """The benefit flag of the row's own state; 0 where it is unknown."""
-    flags = " ".join(f"WHEN '{state}' THEN {column}" for state, column in SNAP_COLUMNS.items())
-    return F.expr(f"coalesce(CASE state_id {flags} END, 0)")
+def snap_flag(column: str | None = None) -> Column:
+    """The benefit flag in ``column``, or by default that of the row's own state; 0 where it is unknown."""
+    flags = " ".join(f"WHEN '{state}' THEN {name}" for state, name in SNAP_COLUMNS.items())
+    return F.coalesce(column or F.expr(f"CASE state_id {flags} END"), F.lit(0))

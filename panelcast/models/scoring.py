@@ -1,4 +1,4 @@
-"""Applying a tree model to tables. The model is broadcast and the rows stay where they are."""
+"""Applying tree models to tables. A single model is broadcast, and the rows stay where they are."""
 
 from __future__ import annotations
 
@@ -13,10 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelcast.functions.numbers import floor_at_zero
 from panelcast.models.trees import Forest, error_totals
-from panelcast.runtime import ship_package
-from panelcast.schemas import DOUBLE, FEATURES, INT, LONG, struct_of
+from panelcast.runtime import broadcast_if_small, checkpointed, ship_package, task_count
+from panelcast.schemas import DOUBLE, FEATURES, INT, LONG, struct_of, types_of
 
 MAX_BROADCAST_NODES = 1_000_000  # 500 full trees of depth 6 have 63,500
+ROWS_PER_MODEL_COPY = 200_000
 
 _ERROR_SUMS = struct_of(
     model_id=LONG, n_trees=INT, n_test=LONG, n_scored=LONG, percentage_error=DOUBLE, squared_error=DOUBLE
@@ -53,6 +54,33 @@ def with_prediction(rows: DataFrame, forest: Forest) -> DataFrame:
     return rows.withColumn("prediction", floor_at_zero(raw_prediction(rows.sparkSession, forest)))
 
 
+def predict_by_store(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``raw_prediction`` to stored ``rows``, by their store's model among ``schemas.STORE_MODELS``; else null.
+
+    There may be too many models to broadcast, so each meets its rows in a shuffle. A store's rows are cut into
+    bounded shares, and every share gets a copy of the model.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+
+    def predict(share: pa.Table, nodes: pa.Table) -> pa.Table:
+        forest = Forest.from_nodes(nodes["base_score"][0].as_py(), nodes.to_pylist())
+        columns = [share[name].fill_null(0).to_numpy() for name in FEATURES]
+        return share.append_column("raw_prediction", pa.array(forest.predict(columns)))
+
+    def in_shares(table: DataFrame, share: Column):
+        dealt = table.join(stores, "store_id").withColumn("share", share).drop("n_shares")
+        return dealt.repartition(task_count(spark, rows, models), "store_id", "share").groupBy("store_id", "share")
+
+    sizes = rows.groupBy("store_id").agg(F.ceil(F.count("*") / ROWS_PER_MODEL_COPY).alias("n_shares"))
+    stores = broadcast_if_small(checkpointed(sizes.join(models.select("store_id").distinct(), "store_id")))
+    own_rows = in_shares(rows, F.pmod(F.xxhash64(*rows.columns), F.col("n_shares")))
+    copies = in_shares(models, F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    schema = struct_of(**types_of(rows.schema), share=LONG, raw_prediction=DOUBLE)
+    predicted = own_rows.cogroup(copies).applyInArrow(predict, schema).drop("share")
+    return predicted.unionByName(rows.join(stores, "store_id", "left_anti"), allowMissingColumns=True)
+
+
 def error_curves(matrix: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """The counts, MAPE and RMSE of each ``model_id`` cut to each ``n_trees``, in one pass over the rows."""
     spark = matrix.sparkSession

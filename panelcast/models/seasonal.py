@@ -7,6 +7,7 @@ row, so they need neither Python nor a new fit.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from contextlib import suppress
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -21,13 +22,14 @@ from pyspark.sql.types import ArrayType
 
 from panelcast import defaults
 from panelcast.functions.holidays import HOLIDAYS, holiday_name
-from panelcast.operators.splits import days_ahead
-from panelcast.runtime import ship_package
+from panelcast.operators.splits import days_ahead, with_future_days
+from panelcast.runtime import local_table, ship_package
 from panelcast.schemas import DATE, DOUBLE, INT, SERIES_KEYS, STRING, struct_of
 
 DAYS_PER_YEAR = 365.25
 _EPOCH_WEEKDAY = 3  # 1970-01-01 was a Thursday
 _MAX_ITERATIONS = 30
+MAX_HOLIDAY_DATES = 100_000
 
 # Days count from 1970, levels are in units and slopes in units per day. Effects are relative to the trend.
 MODEL = struct_of(
@@ -40,7 +42,7 @@ MODEL = struct_of(
     changepoints=ArrayType(struct_of(day=INT, slope_change=DOUBLE)),
     weekly=ArrayType(DOUBLE),  # from Monday
     yearly=ArrayType(struct_of(cycles=INT, amplitude=DOUBLE, phase=DOUBLE)),
-    holidays=ArrayType(DOUBLE),  # in the order of HOLIDAYS
+    holidays=ArrayType(DOUBLE),  # in the order of HOLIDAYS, or of the names of OwnHolidays
     noise_floor=DOUBLE,  # noise grows with the root of the forecast, but not below this level
     noise_below=DOUBLE,
     noise_above=DOUBLE,
@@ -64,6 +66,32 @@ class SeasonalSettings:
     min_rows: int = 56
 
 
+@dataclass(frozen=True)
+class OwnHolidays:
+    """Holidays to use in place of the federal ones: their ``names``, and the numbers of those on each day."""
+
+    names: list[str]
+    by_day: dict[int, list[int]]
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> OwnHolidays:
+        """From rows of ``date`` and ``name``. Repeated rows count once, and rows with a null not at all."""
+        pairs = table.select(F.unix_date("date"), "name").dropna().distinct().take(MAX_HOLIDAY_DATES + 1)
+        if len(pairs) > MAX_HOLIDAY_DATES:
+            raise ValueError(f"The holiday table has more than {MAX_HOLIDAY_DATES} different rows.")
+        numbers = {name: number for number, name in enumerate(sorted({name for _, name in pairs}))}
+        by_day = defaultdict(list)
+        for day, name in sorted(pairs):
+            by_day[day].append(numbers[name])
+        return cls(list(numbers), dict(by_day))
+
+    def indicators(self, days: np.ndarray) -> np.ndarray:
+        marks = np.zeros((len(days), len(self.names)))
+        for row in np.flatnonzero(np.isin(days, list(self.by_day))):
+            marks[row, self.by_day[days[row]]] = 1
+        return marks
+
+
 def _solve(
     y: np.ndarray, trend: np.ndarray, effects: np.ndarray, effect_scales: np.ndarray, changepoint_scale: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -117,13 +145,13 @@ def _fit_shape(
     effects = np.hstack([
         week[(days + _EPOCH_WEEKDAY) % 7],
         _waves(days, DAYS_PER_YEAR, order),
-        holidays[:, None] == np.arange(len(HOLIDAYS)),
+        holidays,
     ])
     # Faster yearly waves are expected to be weaker, which keeps a year or two of history from overfitting.
     effect_scales = np.concatenate([
         np.full(week.shape[1], settings.weekly_prior_scale),
         np.tile(settings.yearly_prior_scale / np.arange(1, order + 1), 2),
-        np.full(len(HOLIDAYS), settings.holiday_prior_scale),
+        np.full(holidays.shape[1], settings.holiday_prior_scale),
     ])
     a, b = _solve(sales / scale, trend, effects, effect_scales, settings.changepoint_prior_scale)
 
@@ -145,11 +173,11 @@ def _fit_shape(
 
 
 def fit_series(days: np.ndarray, sales: np.ndarray, holidays: np.ndarray, settings: SeasonalSettings) -> dict:
-    """One ``MODEL`` record from days in order, their sales and their positions in ``HOLIDAYS`` or -1."""
+    """One ``MODEL`` record from days in order, their sales and a column of 0 and 1 for each holiday."""
     fitted = sales.mean()
     shape = {
         "method": "mean", "level": fitted, "slope": 0.0, "changepoints": [], "weekly": np.zeros(7),
-        "yearly": [], "holidays": np.zeros(len(HOLIDAYS)), "trend_drift": 0.0,
+        "yearly": [], "holidays": np.zeros(holidays.shape[1]), "trend_drift": 0.0,
     }
     if len(days) >= settings.min_rows and np.ptp(sales) > 0:
         with suppress(np.linalg.LinAlgError, FloatingPointError), np.errstate(over="raise", invalid="raise"):
@@ -169,7 +197,9 @@ def observation() -> Column:
     return F.when(F.col("sales").isNotNull(), fields)
 
 
-def fitted_model(observations: Column, settings: SeasonalSettings = SeasonalSettings()) -> Column:
+def fitted_model(
+    observations: Column, settings: SeasonalSettings = SeasonalSettings(), own: OwnHolidays | None = None
+) -> Column:
     """The ``MODEL`` of a non-empty array of ``observation`` values, in any order."""
 
     @F.arrow_udf(MODEL)
@@ -177,14 +207,17 @@ def fitted_model(observations: Column, settings: SeasonalSettings = SeasonalSett
         names, models = pa.array(HOLIDAYS), []
         for rows in series:
             days, sales, holidays = rows.values.sort(by="day").flatten()
-            holidays = pc.index_in(holidays, names).fill_null(-1)
-            models.append(fit_series(days.to_numpy(), sales.to_numpy().astype(float), holidays.to_numpy(), settings))
+            if own:
+                marks = own.indicators(days.to_numpy())
+            else:
+                marks = pc.index_in(holidays, names).fill_null(-1).to_numpy()[:, None] == np.arange(len(names))
+            models.append(fit_series(days.to_numpy(), sales.to_numpy().astype(float), marks, settings))
         return pa.array(models, to_arrow_type(MODEL))
 
     return fit_seasonal(observations)
 
 
-def _fitted_series(rows: DataFrame, settings: SeasonalSettings) -> DataFrame:
+def _fitted_series(rows: DataFrame, settings: SeasonalSettings, own: OwnHolidays | None = None) -> DataFrame:
     ship_package(rows.sparkSession)
     return (
         rows.withColumn("observation", observation())
@@ -195,7 +228,7 @@ def _fitted_series(rows: DataFrame, settings: SeasonalSettings) -> DataFrame:
             F.collect_list("observation").alias("observations"),
         )
         .where(F.size("observations") > 0)
-        .withColumn("model", fitted_model(F.col("observations"), settings))
+        .withColumn("model", fitted_model(F.col("observations"), settings, own))
     )
 
 
@@ -210,14 +243,16 @@ def fitted_history(rows: DataFrame, settings: SeasonalSettings = SeasonalSetting
     return with_forecast(days.withColumn("date", F.date_from_unix_date("day")), "date")
 
 
-def with_forecast(rows: DataFrame, date: str = "ds") -> DataFrame:
+def with_forecast(rows: DataFrame, date: str = "ds", holiday_effect: Column | None = None) -> DataFrame:
     """Evaluate each row's ``model`` on its ``date``.
 
     Adds ``trend``, ``weekly``, ``yearly`` and ``holidays``, the forecast ``yhat``, which is not
-    floored, and the interval from ``yhat_lower`` to ``yhat_upper``.
+    floored, and the interval from ``yhat_lower`` to ``yhat_upper``. The ``holiday_effect`` is by default that of
+    the day's federal holiday.
     """
     day = f"unix_date({date})"
-    holiday_no = F.array_position(F.lit(HOLIDAYS), holiday_name(date)).cast("int") - 1
+    if holiday_effect is None:
+        holiday_effect = F.get("model.holidays", F.array_position(F.lit(HOLIDAYS), holiday_name(date)).cast("int") - 1)
     components = {
         "trend": F.expr(f"""aggregate(
             model.changepoints, model.level + model.slope * ({day} - model.first_day),
@@ -227,7 +262,7 @@ def with_forecast(rows: DataFrame, date: str = "ds") -> DataFrame:
             model.yearly, 0D,
             (total, wave) -> total
                 + wave.amplitude * sin(2 * pi() / {DAYS_PER_YEAR}D * wave.cycles * {day} + wave.phase))"""),
-        "holidays": F.coalesce(F.get("model.holidays", holiday_no), F.lit(0.0)),
+        "holidays": F.coalesce(holiday_effect, F.lit(0.0)),
     }
 
     def margin(noise: str) -> Column:
@@ -260,3 +295,19 @@ def history_and_forecast(
     days = _fitted_series(rows, settings).withColumn("ds", F.explode(F.concat("dates", ahead)))
     is_future = (F.col("ds") > F.col("last_date")).alias("is_future")
     return with_forecast(days).select(*SERIES_KEYS, "ds", is_future, "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_with_holidays(
+    rows: DataFrame, own: OwnHolidays, horizon: int = defaults.HORIZON, settings: SeasonalSettings = SeasonalSettings()
+) -> DataFrame:
+    """The rows of ``with_future_days`` with ``n_holidays`` and the columns of ``with_forecast``, by own holidays."""
+    dates = [dict(day=day, holiday_numbers=numbers) for day, numbers in own.by_day.items()]
+    holidays = local_table(rows.sparkSession, dates, struct_of(day=INT, holiday_numbers=ArrayType(INT)))
+    days = (
+        with_future_days(rows, horizon)
+        .join(_fitted_series(rows, settings, own).select(*SERIES_KEYS, "model").hint("merge"), SERIES_KEYS)
+        .join(F.broadcast(holidays), F.unix_date("ds") == F.col("day"), "left")
+        .withColumn("n_holidays", F.coalesce(F.array_size("holiday_numbers"), F.lit(0)))
+    )
+    effect = F.aggregate("holiday_numbers", F.lit(0.0), lambda total, number: total + F.get("model.holidays", number))
+    return with_forecast(days, holiday_effect=effect)

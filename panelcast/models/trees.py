@@ -40,11 +40,6 @@ class Tree:
         split = self.splits.get(node)
         return self.covers[node] if split is None else self.cover(split.left) + self.cover(split.right)
 
-    def depth(self, node: int = 0) -> int:
-        """The number of splits on the longest path down from ``node``."""
-        split = self.splits.get(node)
-        return 0 if split is None else 1 + max(self.depth(split.left), self.depth(split.right))
-
     def route(self, ends: Sequence[int], goes_right: GoesRight) -> np.ndarray:
         """Each row's position in ``ends``, or ``len(ends)`` if it stops at another node.
 

@@ -14,11 +14,11 @@ from panelcast.schemas import DAY_KEYS, FEATURES, SERIES_KEYS
 _GROUPINGS = ["state_id", "cat_id", "dept_id", "active"]
 
 
-def add_features(panel: DataFrame) -> DataFrame:
+def add_features(panel: DataFrame, snap_column: str | None = None) -> DataFrame:
     """Add all features to a panel with one row per series and day, in one shuffle and one sort.
 
     Rows stay even where their lags are unknown; ``drop_warm_up`` removes those. Prices are carried
-    forward within a series only.
+    forward within a series only. With ``snap_column``, its benefit days hold in every state.
     """
     in_time = f"PARTITION BY {', '.join(SERIES_KEYS)} ORDER BY date"
     looks_back = {
@@ -27,12 +27,12 @@ def add_features(panel: DataFrame) -> DataFrame:
     }
     price = F.coalesce("sell_price", "previous_price")
     return (
-        panel.repartition(task_count(panel.sparkSession), *SERIES_KEYS)
+        panel.repartition(task_count(panel.sparkSession, panel), *SERIES_KEYS)
         .selectExpr("*", *(f"{value} AS {name}" for name, value in looks_back.items()))
         .withColumns({
             **history_features(lambda offset: f"back_{offset}"),
             **day_features(),
-            "snap_flag": snap_flag(),
+            "snap_flag": snap_flag(snap_column),
             "sell_price": price,
             "price_change": price - F.col("previous_price"),
         })

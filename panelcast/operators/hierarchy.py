@@ -16,3 +16,10 @@ def at_levels(rows: DataFrame, *levels: str) -> DataFrame:
     members = {"total": F.lit("all"), **{level: F.col(LEVELS[level]) for level in levels}}
     places = (F.struct(F.lit(level).alias("level"), member.alias("member")) for level, member in members.items())
     return rows.select("*", F.inline(F.array(*places)))
+
+
+def at_crossed_levels(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``place_level`` and every ``product_level``, with its ``place`` and ``product``."""
+    for side, levels in (("place", ["state", "store"]), ("product", ["category", "department", "item"])):
+        rows = at_levels(rows, *levels).withColumnsRenamed({"level": f"{side}_level", "member": side})
+    return rows

@@ -60,9 +60,12 @@ class Histories:
 
     @classmethod
     def from_tables(
-        cls, sales: DataFrame, calendar: DataFrame, prices: DataFrame | None = None
+        cls, sales: DataFrame, calendar: DataFrame, prices: DataFrame | None = None, by_series: bool = True
     ) -> Histories:
-        """Combine the three raw tables. Without ``prices`` every price is null."""
+        """Combine the three raw tables. Without ``prices`` every price is null.
+
+        A job that neither joins nor groups by series turns ``by_series`` off, and the sales stay where they are read.
+        """
         columns = {schemas.day_number(name): name for name in schemas.day_columns(sales.columns)}
         if not columns:
             raise ValueError("The sales table has no day columns.")
@@ -77,9 +80,12 @@ class Histories:
         cells = ", ".join(columns.get(number, "NULL") for number in numbers)
         history = f"explode(array(CAST(array({cells}) AS array<bigint>))) AS history"
         spark = sales.sparkSession
-        series = sales.selectExpr(*ID_COLUMNS, history).repartition(task_count(spark), *SERIES_KEYS)
+        n_tasks = task_count(spark, sales) if prices is None else task_count(spark, sales, prices)
+        series = sales.selectExpr(*ID_COLUMNS, history)
+        if by_series:
+            series = series.repartition(n_tasks, *SERIES_KEYS)
         return cls(
-            series=_with_prices(series, prices, weeks),
+            series=_with_prices(series, prices, weeks, n_tasks),
             calendar=local_table(spark, days, day_schema).withColumns(day_features()),
             first_date=days[0]["date"],
             n_days=len(numbers),
@@ -87,6 +93,21 @@ class Histories:
             last_week_no=days[len(columns) - 1]["week_no"],
         )
 
+    @classmethod
+    def from_last_days(cls, days: DataFrame, last_date: dt.date, calendar: DataFrame, prices: DataFrame) -> Histories:
+        """Enough of a long panel to forecast the days after ``last_date``: a warm-up of sales, and the last price."""
+        is_recent = F.col("date").between(last_date - dt.timedelta(WARM_UP - 1), last_date)
+        names = [row.d for row in calendar.where(is_recent).select("d").take(WARM_UP)]
+        wide = days.where(is_recent).groupBy(ID_COLUMNS).agg(
+            *(F.max(F.when(F.col("d") == name, F.col("sales"))).alias(name) for name in names),
+            F.max_by("carried_price", "date").alias("last_price"),
+        )
+        histories = cls.from_tables(wide, calendar, prices)
+        no_prices = F.array_repeat(F.lit(None).cast("double"), histories.n_calendar_days)
+        carried = F.transform(F.coalesce("carried_prices", no_prices), lambda price: F.coalesce(price, "last_price"))
+        series = histories.series.join(wide.select(*SERIES_KEYS, "last_price").hint("merge"), SERIES_KEYS)
+        return histories.with_series(series.withColumn("carried_prices", carried).drop("last_price"))
+
     @property
     def last_date(self) -> dt.date:
         return self.first_date + dt.timedelta(self.n_days - 1)
@@ -130,7 +151,9 @@ class Histories:
 
         The series' arrays stay visible for ``days_back``; leave them out of the final selection.
         """
-        days = self.series.withColumn("day_no", F.explode(day_numbers))
+        # Exploding a plain column keeps the step in generated code, where the arrays are not copied into every day.
+        # The outer form keeps Spark from computing the list again for a filter; the join drops its empty rows.
+        days = self.series.withColumn("day_no", day_numbers).withColumn("day_no", F.explode_outer("day_no"))
         return days.join(F.broadcast(self.calendar), "day_no").withColumns({
             "sales": F.get("history", "day_no"),
             "sell_price": F.get("week_prices", "week_no"),
@@ -206,7 +229,7 @@ def _number_days(calendar: DataFrame, columns: dict[int, str]) -> tuple[list[dic
     return days, weeks
 
 
-def _with_prices(series: DataFrame, prices: DataFrame | None, weeks: list[int]) -> DataFrame:
+def _with_prices(series: DataFrame, prices: DataFrame | None, weeks: list[int], n_tasks: int) -> DataFrame:
     """Add each week's own price and the last price known by then."""
     if prices is None:
         no_prices = F.lit(None).cast("array<double>")
@@ -218,7 +241,7 @@ def _with_prices(series: DataFrame, prices: DataFrame | None, weeks: list[int])
         # The set drops repeated rows before the shuffle, and the calendar's weeks bound its size.
         .agg(F.expr("map_from_entries(collect_set((bigint(wm_yr_wk), double(sell_price)))) AS by_week"))
         # Lines the prices up with the series. Spark drops this step where the aggregation already has.
-        .repartition(task_count(series.sparkSession), *SERIES_KEYS)
+        .repartition(n_tasks, *SERIES_KEYS)
         .selectExpr(*SERIES_KEYS, f"transform(array({week_list}), week -> by_week[week]) AS week_prices")
         .selectExpr(
             "*",

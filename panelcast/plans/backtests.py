@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,18 @@ from panelcast.operators.splits import (
     for_each_fold,
     with_holdout,
 )
-from panelcast.runtime import local_table
+from panelcast.runtime import local_table, scratch_path
 from panelcast.schemas import DAY_KEYS, SERIES_KEYS
 from panelcast.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
+
+def _write_split(rows: DataFrame, output: str | None, folders: list[str]) -> DataFrame:
+    output = output or scratch_path(rows.sparkSession, "split")
+    log.info("The rows of the split go to %s.", output)
+    return write_table(rows, output, partition_by=folders)
+
 
 def walk_forward_folds(
     spark: SparkSession,
@@ -35,14 +45,13 @@ def walk_forward_folds(
 ) -> DataFrame:
     """Cut the feature matrix into expanding training sets, each followed by a test period.
 
-    With ``output``, the rows are also written there, in a folder for each ``fold`` and ``role``.
+    The rows are written to ``output`` for later jobs, in a folder for each ``fold`` and ``role``.
     """
-    matrix = load_histories(spark, data_dir, with_prices=output is not None).matrix()
+    matrix = load_histories(spark, data_dir).matrix()
     folds = expanding_folds(matrix, n_splits, horizon)
     bounds = collect_folds(folds)
-    if output:
-        rows = for_each_fold(matrix, bounds).withColumn("role", fold_role()).dropna(subset="role")
-        write_table(rows, output, partition_by=["fold", "role"])
+    rows = for_each_fold(matrix, bounds).withColumn("role", fold_role()).dropna(subset="role")
+    _write_split(rows, output, ["fold", "role"])
     return local_table(spark, [fold.asDict() for fold in bounds], folds.schema)
 
 
@@ -51,12 +60,10 @@ def holdout_split(
 ) -> DataFrame:
     """Hold out the last calendar days of each series' own history.
 
-    With ``output``, the rows are also written there, in a folder for each ``role``.
+    The rows are written to ``output`` for later jobs, in a folder for each ``role``.
     """
-    matrix = load_histories(spark, data_dir, with_prices=output is not None).with_activity().matrix()
-    rows, is_test = with_holdout(matrix, horizon), F.col("role") == "test"
-    if output:
-        rows = write_table(rows, output, partition_by=["role"])
+    matrix = load_histories(spark, data_dir).with_activity().matrix()
+    rows, is_test = _write_split(with_holdout(matrix, horizon), output, ["role"]), F.col("role") == "test"
     return rows.groupBy(*SERIES_KEYS, "active", "split_date").agg(
         F.count_if(~is_test).alias("n_train"),
         F.count_if(is_test).alias("n_test"),

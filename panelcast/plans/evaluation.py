@@ -14,9 +14,10 @@ from panelcast.functions.numbers import blend, floor_at_zero
 from panelcast.models.recursive import forecast_recursively
 from panelcast.models.scoring import error_curves, with_prediction
 from panelcast.operators.features import drop_warm_up, to_matrix
-from panelcast.operators.hierarchy import LEVELS, at_levels
+from panelcast.operators.hierarchy import LEVELS, at_crossed_levels, at_levels
 from panelcast.operators.histories import day_range
 from panelcast.operators.tree_tables import with_stopping_point
+from panelcast.runtime import checkpointed
 from panelcast.schemas import DAY_KEYS, SERIES_KEYS
 from panelcast.sources.registry import ModelNotFoundError, Registry, scoring_model
 
@@ -114,3 +115,54 @@ def horizon_backtest(
         metrics.rmse("prediction").alias("rmse_one_day"),
         metrics.mape("prediction").alias("mape_one_day"),
     )
+
+
+def scaled_error_by_hierarchy(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, horizon: int = defaults.HORIZON
+) -> DataFrame:
+    """Score the forecasts of ``horizon_backtest``, summed to every level of places and products, by scaled error.
+
+    ``rmsse`` is a group's RMSE over its ``scale``, that of repeating each day's sales on the next, from its first sale
+    until the forecast begins. ``level_wrmsse`` weighs a level's groups by their ``revenue`` in the last ``horizon``
+    days before it. Unlike MAPE this covers days without sales and does not reward low forecasts.
+    """
+    forest, histories = scoring_model(spark, data_dir, model).forest, load_histories(spark, data_dir)
+    first_day, ids = histories.n_days - horizon, list(LEVELS.values())
+    actual = to_matrix(drop_warm_up(histories.features_at(day_range(first_day, horizon))))
+    forecast = forecast_recursively(histories, forest, horizon, first_day)
+    scored = checkpointed(actual.join(forecast.hint("merge"), DAY_KEYS).select(*ids, "date", "sales", "prediction"))
+    is_weighed = (F.col("day_no") >= first_day - horizon) & (F.col("sell_price") > 0)
+    history = histories.only(scored.select(SERIES_KEYS).distinct()).days_at(day_range(0, max(first_day, 0))).select(
+        *ids,
+        "date",
+        floor_at_zero("sales").alias("units"),
+        F.when(is_weighed, floor_at_zero("sales") * F.col("sell_price")).alias("revenue"),
+    )
+
+    level, group = ["place_level", "product_level"], ["place_level", "product_level", "place", "product"]
+    in_time = Window.partitionBy(group).orderBy("date")
+    step = F.when(F.datediff("date", F.lag("date").over(in_time)) == 1, F.col("units") - F.lag("units").over(in_time))
+    groups = checkpointed(
+        at_crossed_levels(history.unionByName(scored, allowMissingColumns=True))
+        .groupBy(*group, "date")
+        .agg(
+            F.count("*").alias("n_series"),
+            *(F.sum(name).alias(name) for name in ("units", "revenue", "sales", "prediction")),
+        )
+        .withColumn("units", F.when(F.max("units").over(in_time) > 0, F.col("units")))
+        .withColumn("step", step)
+        .groupBy(group)
+        .agg(
+            F.max("n_series").alias("n_series"),
+            F.count("sales").cast("int").alias("n_days"),
+            metrics.rmse("prediction").alias("rmse"),
+            F.sqrt(F.avg(F.pow("step", 2))).alias("scale"),
+            metrics.total("revenue").alias("revenue"),
+        )
+        .withColumn("rmsse", F.try_divide("rmse", "scale"))
+    )
+    weighted = F.try_divide(F.sum(F.col("rmsse") * F.col("revenue")), F.sum("revenue")).alias("level_wrmsse")
+    levels = groups.dropna(subset="rmsse").groupBy(level).agg(weighted)
+    return groups.join(F.broadcast(levels), level, "left").select(
+        *group, "n_series", "n_days", "rmse", "scale", "rmsse", "revenue", "level_wrmsse"
+    )

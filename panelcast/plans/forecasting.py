@@ -15,11 +15,11 @@ from panelcast.models import seasonal
 from panelcast.models.ensemble import blend_forecasts, join_seasonal_forecast
 from panelcast.models.recursive import forecast_recursively
 from panelcast.models.scoring import with_prediction
-from panelcast.models.seasonal import SeasonalSettings
+from panelcast.models.seasonal import OwnHolidays, SeasonalSettings
 from panelcast.operators.selection import best_sellers, of_series
 from panelcast.operators.splits import with_future_days
 from panelcast.runtime import scratch_path
-from panelcast.schemas import DAY_KEYS, SERIES_KEYS
+from panelcast.schemas import DAY_KEYS, HOLIDAY_DATES, SERIES_KEYS
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.registry import scoring_model
 from panelcast.sources.tables import read_input, read_table, write_table
@@ -87,6 +87,33 @@ def forecast_top_series(
     return written
 
 
+def own_holiday_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holidays: str | None = None,
+    horizon: int = defaults.HORIZON,
+    output: str | None = None,
+    settings: SeasonalSettings = SeasonalSettings(),
+) -> DataFrame:
+    """Write every active series' fitted history and forecast with the caller's own ``holidays``, and without them.
+
+    ``holidays`` is a table of ``date`` and ``name``, by default the federal holidays and the calendar's events. Each
+    name gets one effect per series. ``yhat_plain`` is the same model's forecast without these effects.
+    """
+    if holidays:
+        table = read_table(spark, holidays, HOLIDAY_DATES)
+    else:
+        events = read_input(spark, data_dir, "retail_calendar").select("date", F.col("event_name_1").alias("name"))
+        table = events.union(holiday_calendar(spark, data_dir).select("date", "holiday"))
+    rows = load_histories(spark, data_dir, with_prices=False).active().features()
+    forecast = seasonal.forecast_with_holidays(rows, OwnHolidays.from_table(table), horizon, settings).selectExpr(
+        *SERIES_KEYS, "ds", "horizon", "y", "n_holidays", "trend * (1 + weekly + yearly) AS yhat_plain",
+        "yhat", "yhat_lower", "yhat_upper",
+    )
+    return write_table(forecast, output)
+
+
 def seasonal_model_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: SeasonalSettings = SeasonalSettings()
 ) -> DataFrame:

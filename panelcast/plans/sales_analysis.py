@@ -52,7 +52,7 @@ def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.try_divide(F.sum(F.when(condition, F.col("units"))), n_rows(condition))
 
     return (
-        load_histories(spark, data_dir, with_prices=False)
+        load_histories(spark, data_dir, with_prices=False, by_series=False)
         .active()
         .matrix()
         .groupBy("state_id", "dept_id", *flags)
@@ -123,7 +123,7 @@ def approx_selling_items(spark: SparkSession, data_dir: str, *, precision_bits:
     The stores' sketches are merged upwards. Their standard error is about 1% at 14 bits.
     """
     monthly = (
-        load_histories(spark, data_dir, with_prices=False)
+        load_histories(spark, data_dir, with_prices=False, by_series=False)
         .days()
         .where(F.col("sales") > 0)
         .groupBy("state_id", *SERIES_KEYS, F.trunc("date", "month").alias("month_start"))

@@ -31,9 +31,9 @@ def series_mape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing mean's RMSE on all held-out days of each active series."""
-    by_series = naive_forecasts(spark, data_dir).groupBy(SERIES_KEYS)
-    return by_series.agg(metrics.n_test(), metrics.rmse("level").alias("rmse"))
+    """The RMSE of the trailing mean, not floored, on all held-out days of each active series."""
+    by_series = load_histories(spark, data_dir, with_prices=False).active().holdout().groupBy(SERIES_KEYS)
+    return by_series.agg(metrics.n_test(), metrics.rmse("rolling_mean_28").alias("rmse"))
 
 
 def fold_results(spark: SparkSession, data_dir: str) -> DataFrame:

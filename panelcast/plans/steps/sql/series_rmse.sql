@@ -1,2 +1,3 @@
--- uses: naive_forecasts
-SELECT store_id, item_id, count(*) AS n_test, sqrt(avg(pow(sales - level, 2))) AS rmse FROM naive_forecasts GROUP BY ALL
+-- uses: holdout_rows
+SELECT store_id, item_id, count(*) AS n_test, sqrt(avg(pow(sales - rolling_mean_28, 2))) AS rmse
+FROM holdout_rows WHERE active GROUP BY ALL

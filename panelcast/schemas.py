@@ -64,6 +64,7 @@ CALENDAR = struct_of(
     **dict.fromkeys(SNAP_COLUMNS.values(), INT),
 )
 PRICES = struct_of(store_id=STRING, item_id=STRING, wm_yr_wk=LONG, sell_price=DOUBLE)
+HOLIDAY_DATES = struct_of(date=DATE, name=STRING)
 PRICE_LINES = struct_of(file_id=LONG, line_no=INT, delivered_at=TIMESTAMP, line_text=STRING)
 SALES_REPORTS = struct_of(
     report_id=LONG, store_id=STRING, item_id=STRING, date=DATE, units=LONG, reported_at=TIMESTAMP
@@ -83,13 +84,12 @@ TREE_NODE = struct_of(
     leaf_value=DOUBLE, cover=LONG, gain=DOUBLE,
 )
 MODEL_NODES = struct_of(model_id=LONG, **types_of(TREE_NODE))
+STORE_MODELS = struct_of(store_id=STRING, base_score=DOUBLE, **types_of(TREE_NODE))
 
 PANEL = struct_of(
     **{**dict.fromkeys(ID_COLUMNS, STRING), "d": STRING, "sales": LONG, **types_of(CALENDAR)},
     sell_price=DOUBLE,
 )
-# Single-store files carry California's benefit days only.
-STORE_PANEL = T.StructType([field for field in PANEL if not re.match("snap_(?!ca)", field.name)])
 FEATURE_TABLE = struct_of(
     **types_of(PANEL),
     **dict.fromkeys(HISTORY_FEATURES, DOUBLE),
@@ -97,6 +97,15 @@ FEATURE_TABLE = struct_of(
     price_change=DOUBLE,
 )
 
+
+def with_one_benefit_column(schema: T.StructType, snap_column: str) -> T.StructType:
+    """``schema`` as single-store files have it, with the benefit days of one state only."""
+    if snap_column not in SNAP_COLUMNS.values():
+        raise ValueError(f"The calendar lacks the benefit column {snap_column}.")
+    others = set(SNAP_COLUMNS.values()) - {snap_column}
+    return T.StructType([field for field in schema if field.name not in others])
+
+
 # The inputs with a fixed set of columns; ``sales_wide`` gains one with every day.
 INPUT_SCHEMAS = {
     "retail_calendar": CALENDAR,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -10,6 +12,9 @@ from panelcast import schemas
 from panelcast.functions.calendar import DATE_FORMAT, parse_date
 from panelcast.sources.files import check_replaceable
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -23,12 +28,25 @@ def _reader(spark: SparkSession, multiline: bool):
     return spark.read.options(
         **_DIALECT,
         multiLine=multiline,
+        recursiveFileLookup=True,
         mode="FAILFAST",
         enforceSchema=False,
         enableDateTimeParsingFallback=False,
     )
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line is not a whole record. Only then must each file be parsed by a single task."""
+    lines, line = spark.read.text(path, recursiveFileLookup=True), F.col("value")
+    return not lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def _with_empty_ids(rows: DataFrame) -> DataFrame:
+    """Ids are never null, so an empty field there is an empty text."""
+    ids = [name for name in schemas.ID_COLUMNS if name in rows.columns]
+    return rows.fillna("", ids) if ids else rows
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file, in lower case."""
     return [name.lower() for name in _reader(spark, multiline=True).csv(path).columns]
@@ -40,16 +58,17 @@ def read_csv(
     schema: StructType,
     *,
     infer_types: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """The columns of ``schema``, matched by name. An unreadable value fails the job.
 
     So does a missing column, except that a file need not have the benefit days of every state.
 
     With ``infer_types``, numbers are read as whatever Spark finds them to be and converted afterwards.
-    That takes one more pass but accepts 3.0 for a whole number. Turn ``multiline`` off where no value
-    holds a line break, so that a large file can be split.
+    That takes one more pass but accepts 3.0 for a whole number. Large files are split over tasks unless a
+    value holds a line break. A quick pass finds that out, if ``multiline`` does not say so.
     """
+    multiline = _has_quoted_line_breaks(spark, path) if multiline is None else multiline
     header, declared = read_header(spark, path), schemas.types_of(schema)
     if missing := sorted(declared.keys() - {*header, *schemas.SNAP_COLUMNS.values()}):
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
@@ -63,14 +82,17 @@ def read_csv(
         f"CAST({name if name in types else 'NULL'} AS {kind.simpleString()}) AS {name}"
         for name, kind in declared.items()
     )
-    return rows.withColumns(dates).selectExpr(*typed)
+    return _with_empty_ids(rows.withColumns(dates).selectExpr(*typed))
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of earlier output and return them as read back with their types.
 
-    Sorted rows stay sorted: the part files follow each other in name order.
+    Sorted rows stay sorted: the part files follow each other in name order. The columns ``folder_by`` name
+    subfolders and are not part of the files.
     """
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
-    return _reader(rows.sparkSession, multiline=True).schema(rows.schema).csv(path)
+    spark = rows.sparkSession
+    check_replaceable(spark, path)
+    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").partitionBy(*folder_by).csv(path)
+    schema = StructType([field for field in rows.schema if field.name not in folder_by])
+    return _with_empty_ids(_reader(spark, _has_quoted_line_breaks(spark, path)).schema(schema).csv(path))

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,9 +16,9 @@ from panelcast.models.scoring import MAX_BROADCAST_NODES
 from panelcast.models.trees import Forest
 from panelcast.runtime import local_table
 from panelcast.schemas import FEATURES
-from panelcast.sources import files
 from panelcast.sources.runs import stable_id
-from panelcast.sources.tables import append_once, copy_once, read_or_empty, table_path, write_table
+from panelcast.sources.tables import append_once, copy_once, read_or_empty, read_table, table_path
+from panelcast.sources.versioned import VersionedTable
 
 _EXPORT = schemas.struct_of(
     model_name=schemas.STRING,
@@ -70,12 +70,14 @@ class Registry:
         return read_or_empty(self.spark, self.folder, "model_nodes")
 
     def load(self, name: str = defaults.MODEL_NAME, version: int = defaults.PINNED_VERSION) -> NamedModel:
-        wanted = (F.col("model_name") == name) & (F.col("model_version") == version)
-        entry = self.versions().where(wanted).select("model_id", "base_score").first()
-        nodes = entry and _collect_nodes(self.nodes().where(F.col("model_id") == entry.model_id))
-        if not nodes:
-            raise ModelNotFoundError(f"The registry in {self.folder} has no version {version} of {name!r}.")
-        return NamedModel(name, version, Forest.from_nodes(entry.base_score, nodes))
+        entry = self._entry(name, version)
+        return NamedModel(name, version, self._forests({entry.model_id: entry.base_score})[entry.model_id])
+
+    def export(self, name: str, version: int, path: str) -> DataFrame:
+        """Copy one version to ``path`` as ``export_model`` would, without loading it, and return the copy's nodes."""
+        entry = self._entry(name, version)
+        nodes = self.nodes().where(F.col("model_id") == entry.model_id)
+        return _publish_export(nodes, name, version, entry.base_score, path)
 
     def cohorts(self, max_nodes: int = MAX_BROADCAST_NODES) -> Iterator[dict[int, Forest]]:
         """All models by id, in sets that are each small enough to broadcast."""
@@ -112,6 +114,13 @@ class Registry:
         copy_once(self.spark, self.folder, folder, "model_nodes", "model_versions")
         return Registry(self.spark, folder)
 
+    def _entry(self, name: str, version: int) -> Row:
+        wanted = (F.col("model_name") == name) & (F.col("model_version") == version)
+        entry = self.versions().where(wanted).select("model_id", "base_score").first()
+        if entry is None:
+            raise ModelNotFoundError(f"The registry in {self.folder} has no version {version} of {name!r}.")
+        return entry
+
     def _append(self, table: str, records: list[dict], model_id: int) -> None:
         rows = local_table(self.spark, records, schemas.INPUT_SCHEMAS[table])
         append_once(rows, table_path(self.folder, table), f"model-{model_id}")
@@ -123,18 +132,21 @@ class Registry:
         return {model_id: Forest.from_nodes(score, nodes[model_id]) for model_id, score in base_scores.items()}
 
 
+def _publish_export(nodes: DataFrame, name: str, version: int, base_score: float, path: str) -> DataFrame:
+    header = dict(model_name=name, model_version=version, base_score=base_score, features=FEATURES)
+    rows = nodes.withColumns({column: F.lit(value) for column, value in header.items()}).to(_EXPORT)
+    return VersionedTable(nodes.sparkSession, path).replace(rows)
+
+
 def export_model(spark: SparkSession, model: NamedModel, path: str) -> None:
-    """Write everything that scoring needs to ``path``, in place of an earlier export."""
-    header = dict(
-        model_name=model.name, model_version=model.version, base_score=model.forest.base_score, features=FEATURES
-    )
-    rows = local_table(spark, [header | node for node in model.forest.nodes()], _EXPORT)
-    write_table(rows.coalesce(1), path)
+    """Write everything that scoring needs to ``path``. An earlier export stays in use until this one is whole."""
+    nodes = local_table(spark, model.forest.nodes(), schemas.TREE_NODE)
+    _publish_export(nodes, model.name, model.version, model.forest.base_score, path)
 
 
 def load_export(spark: SparkSession, path: str) -> NamedModel:
-    """The model that ``export_model`` wrote to ``path``."""
-    nodes = files.exists(spark, path) and _collect_nodes(spark.read.schema(_EXPORT).parquet(path))
+    """The model that was last exported to ``path``."""
+    nodes = VersionedTable(spark, path).exists() and _collect_nodes(read_table(spark, path, _EXPORT))
     if not nodes:
         raise ModelNotFoundError(f"No model has been exported to {path}.")
     header = nodes[0]

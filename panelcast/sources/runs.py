@@ -69,7 +69,6 @@ class RunLog:
         ``run_key`` tells a retry from a new run of the same name; a scheduler's date serves well.
         A retry adds nothing. Without a key every call is a new run.
         """
-        path = table_path(self.folder, "run_log")
         identity = (experiment, run_name, run_key or uuid.uuid4().hex)
         for attempt in count():
             run_id = stable_id(*identity, attempt)
@@ -78,11 +77,21 @@ class RunLog:
                 return run_id
             if owner is None:
                 break
+        run = dict(run_id=run_id, experiment=experiment, run_name=run_name)
+        self._append(f"run-{run_id}", run_id, run, params, metrics)
+        return run_id
+
+    def attach(self, run_id: int, experiment: str, run_name: str, params: Mapping[str, object]) -> None:
+        """Add settings to a run, all or none. A retry with the same names adds nothing."""
+        attachment = stable_id(run_id, *params)
+        run = dict(run_id=run_id, experiment=experiment, run_name=run_name)
+        self._append(f"run-{run_id}-{attachment}", attachment, run, params, {})
+
+    def _append(self, name: str, number: int, run: dict, params: Mapping, metrics: Mapping) -> None:
         values = [
-            *(dict(kind="param", entry_name=name, param_value=str(value)) for name, value in params.items()),
-            *(dict(kind="metric", entry_name=name, metric_value=value) for name, value in metrics.items()),
+            *(dict(kind="param", entry_name=key, param_value=str(value)) for key, value in params.items()),
+            *(dict(kind="metric", entry_name=key, metric_value=value) for key, value in metrics.items()),
         ]
-        run = dict(run_id=run_id, experiment=experiment, run_name=run_name, logged_at=dt.datetime.now(dt.timezone.utc))
-        entries = [dict(run, **value, entry_id=run_id * _ENTRIES_PER_RUN + n) for n, value in enumerate(values)]
-        append_once(local_table(self.spark, entries, schemas.RUN_LOG), path, f"run-{run_id}")
-        return run_id
+        run = dict(run, logged_at=dt.datetime.now(dt.timezone.utc))
+        entries = [dict(run, **value, entry_id=number * _ENTRIES_PER_RUN + n) for n, value in enumerate(values)]
+        append_once(local_table(self.spark, entries, schemas.RUN_LOG), table_path(self.folder, "run_log"), name)

@@ -59,6 +59,15 @@ def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def append_new_rows(rows: DataFrame, path: str | None, keys: list[str]) -> None:
+    """Add those ``rows`` whose ``keys`` the Parquet table at ``path`` does not hold yet."""
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    if files.exists(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path), keys, "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def append_once(record: DataFrame, path: str, name: str) -> None:
     """Add the few rows of one record to a table: whole, and only the first time ``name`` is used."""
     spark = record.sparkSession

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class VersionedTable:
     broadcast, the partitions with the most changes are rewritten. A few corrections scattered over the
     years therefore never cost a rewrite of the history.
 
-    Only writers need ``keys`` and ``partition``, a whole number that depends on the keys alone and takes
+    Only merges need ``keys`` and ``partition``, a whole number that depends on the keys alone and takes
     a bounded number of values. Every row carries ``table_version``, the version that last wrote it.
     """
 
@@ -53,9 +54,16 @@ class VersionedTable:
     max_patch_bytes: int = MAX_BROADCAST_BYTES
 
     def version(self) -> int:
-        """The number of the current version, from 1; 0 before the table is created."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
+        """The number of the current version, from 1; 0 before the table is created.
+
+        Versions have no gaps, so the last is found by doubling and bisection rather than by listing them all.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -94,10 +102,14 @@ class VersionedTable:
 
     def create(self, rows: DataFrame, **notes) -> None:
         """Write ``rows`` as the first version."""
-        manifest = self._first_manifest(rows.schema, notes)
-        self._write_partitions(manifest, rows.withColumn("table_version", F.lit(1)))
-        manifest.changed_in = dict.fromkeys(manifest.folders, 1)
-        self._publish(manifest)
+        self._write_whole(self._first_manifest(rows.schema, notes), rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` in place of all stored ones, if any, and return them as stored."""
+        manifest = self._first_manifest(rows.schema, {})
+        manifest.version += self.version()
+        self._write_whole(manifest, rows)
+        return self._read_partitions(manifest, None).drop("table_version")
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -116,7 +128,8 @@ class VersionedTable:
         manifest.notes |= notes
         manifest.changed_in |= {str(part): manifest.version for part in sizes}
         if earlier is not None:
-            patch = self._write_patch(manifest, _overlay(earlier, patch, self.keys, "merge"))
+            strategy = "broadcast" if sum(sizes.values()) <= MAX_BROADCAST_BYTES else "merge"
+            patch = self._write_patch(manifest, _overlay(earlier, patch, self.keys, strategy).hint("rebalance"))
             sizes = self._key_bytes(patch)
         if heavy := _heaviest(sizes, self.max_patch_bytes):
             is_heavy, stored = self.partition.isin(heavy), self._read_partitions(manifest, heavy)
@@ -143,9 +156,16 @@ class VersionedTable:
         rows.write.parquet(f"{self.path}/{manifest.patch}")
         return self._read_folders(manifest, [manifest.patch])
 
+    def _write_whole(self, manifest: _Manifest, rows: DataFrame) -> None:
+        self._write_partitions(manifest, rows.withColumn("table_version", F.lit(manifest.version)))
+        manifest.changed_in = dict.fromkeys(manifest.folders, manifest.version)
+        self._publish(manifest)
+
     def _write_partitions(self, manifest: _Manifest, rows: DataFrame) -> None:
         folder = _new_folder(manifest)
-        rows.withColumn("part", self.partition).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        placed = rows.withColumn("part", F.lit(0) if self.partition is None else self.partition)
+        # Without rebalancing, every task would write a file into every partition. Large partitions are still split.
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
         for name in files.list_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("part="):
                 manifest.folders[name.removeprefix("part=")] = f"{folder}/{name}"

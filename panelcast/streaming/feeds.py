@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelcast import schemas
 from panelcast.runtime import task_count
 from panelcast.sources import files
-from panelcast.sources.tables import table_path
+from panelcast.sources.tables import read_or_empty, table_path
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,11 +34,13 @@ class Feed:
     """How a stream is consumed.
 
     A job handles what has arrived and returns, unless ``follow`` keeps it waiting for new files.
-    ``files_per_batch`` bounds the size of a micro-batch.
+    ``files_per_batch`` bounds the size of a micro-batch. A stream's first run fixes its ``state_partitions``
+    for good. By default they follow the size of the files that have arrived by then.
     """
 
     follow: bool = False
     files_per_batch: int = 1000
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream of its files, with its declared schema."""
@@ -49,11 +51,13 @@ class Feed:
         reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d").parquet(path)
 
-    def run(self, spark: SparkSession, output: str, **writers: DataStreamWriter) -> None:
+    def run(self, spark: SparkSession, data_dir: str, output: str, **writers: DataStreamWriter) -> None:
         """Run the named ``writers`` side by side until all are done. If one fails, the others are stopped."""
-        queries = []
+        arrived = (read_or_empty(spark, data_dir, name) for name in ("sales_reports", "forecast_requests"))
+        queries, n_partitions = [], self.state_partitions or task_count(spark, *arrived)
+        unchosen = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
         try:
-            with _unless_set(spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+            with _settings(spark, {**unchosen, "spark.sql.shuffle.partitions": str(n_partitions)}):
                 for name, writer in writers.items():
                     writer = writer if self.follow else writer.trigger(availableNow=True)
                     queries.append(writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").start())
@@ -65,16 +69,19 @@ class Feed:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the user has not chosen, while queries copy the session's."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` only while queries copy the session's."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:

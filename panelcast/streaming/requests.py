@@ -11,7 +11,7 @@ from panelcast.functions.calendar import month_number
 from panelcast.functions.numbers import floor_at_zero
 from panelcast.operators.reports import is_usable, latest_report
 from panelcast.operators.requests import MALFORMED, answer, check_requests, is_valid
-from panelcast.runtime import checkpointed, scratch_path
+from panelcast.runtime import broadcast_if_small, checkpointed, scratch_path
 from panelcast.schemas import DATE, DAY_KEYS, DOUBLE, LONG, STRING
 from panelcast.sources.registry import scoring_model
 from panelcast.sources.versioned import VersionedTable
@@ -35,7 +35,7 @@ def score_stream(
     answers = _answers(spark, data_dir, model, feed).select(
         "request_id", "received_at", "item_id", "predicted_sales", "model", "error"
     )
-    feed.run(spark, output, responses=appending(answers, f"{output}/responses"))
+    feed.run(spark, data_dir, output, responses=appending(answers, f"{output}/responses"))
     return spark.read.schema(answers.schema).parquet(f"{output}/responses")
 
 
@@ -60,7 +60,7 @@ def request_traffic_stream(
     partition = F.floor(F.unix_seconds("hour_start") / (_SECONDS_PER_HOUR * _HOURS_PER_PARTITION))
     table = VersionedTable(spark, f"{output}/hourly", ["hour_start"], partition)
     table.create_if_absent(hourly.schema)
-    feed.run(spark, output, hourly=on_updates(hourly, table.merge))
+    feed.run(spark, data_dir, output, hourly=on_updates(hourly, table.merge))
     return table.read().select(hourly.columns)
 
 
@@ -107,7 +107,7 @@ def live_accuracy_stream(
         .groupBy(fact_keys)
         .agg(F.count("predicted_sales").alias("n_requests"), latest_report())
     )
-    facts = VersionedTable(spark, f"{output}/facts", fact_keys, month_number())
+    facts = VersionedTable(spark, f"{output}/facts", fact_keys, F.unix_date("date"))
     accuracy = VersionedTable(spark, f"{output}/accuracy", ["store_id", "date"], month_number())
     facts.create_if_absent(updates.schema)
     accuracy.create_if_absent(_ACCURACY)
@@ -115,9 +115,9 @@ def live_accuracy_stream(
     def revise(changes: DataFrame) -> None:
         changes = checkpointed(changes)
         facts.merge(changes)
-        touched = changes.select(*accuracy.keys).distinct()
+        touched = broadcast_if_small(changes.select(*accuracy.keys).distinct())
         nearby = facts.read(facts.partitions_of(changes))
         accuracy.merge(_daily_accuracy(nearby.join(touched, accuracy.keys, "left_semi")))
 
-    feed.run(spark, output, accuracy=on_updates(updates, revise))
+    feed.run(spark, data_dir, output, accuracy=on_updates(updates, revise))
     return accuracy.read().select(_ACCURACY.names)

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import defaults
 from panelcast.datasets import load_histories
-from panelcast.functions.calendar import month_number
 from panelcast.functions.history import WARM_UP, history_features
 from panelcast.operators.histories import Histories
 from panelcast.operators.reports import is_usable, latest_report
 from panelcast.operators.selection import is_active
-from panelcast.runtime import checkpointed, scratch_path
+from panelcast.runtime import broadcast_if_small, checkpointed, scratch_path
 from panelcast.schemas import DAY_KEYS, HISTORY_FEATURES, SERIES_KEYS
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.feeds import Feed, appending, on_updates, once_each
 
-_SERIES_PARTITIONS = 16
+_SERIES_PER_PARTITION = 1_000_000
 
 
 def daily_sales_stream(
@@ -37,11 +37,12 @@ def daily_sales_stream(
         .agg(latest_report(), F.count("*").alias("n_reports"))
         .select(*DAY_KEYS, F.col("report.units").alias("sales"), "report.report_id", "report.reported_at", "n_reports")
     )
-    table = VersionedTable(spark, f"{output}/daily_sales", DAY_KEYS, month_number())
+    table = VersionedTable(spark, f"{output}/daily_sales", DAY_KEYS, F.unix_date("date"))
     table.create_if_absent(daily.schema)
     rejected = once_each(reports.where(~is_usable()), "report_id")
     feed.run(
         spark,
+        data_dir,
         output,
         daily_sales=on_updates(daily, table.merge),
         quarantine=appending(rejected, f"{output}/quarantine"),
@@ -63,9 +64,11 @@ def _follow_series(
     number to that day's current units. Reports of unknown series or dates are left out.
     """
     spark = initial.sparkSession
-    table = VersionedTable(spark, f"{output}/series", SERIES_KEYS, F.pmod(F.hash(*SERIES_KEYS), _SERIES_PARTITIONS))
+    table = VersionedTable(spark, f"{output}/series", SERIES_KEYS)
+    n_partitions = table.notes()["n_partitions"] if table.exists() else initial.count() // _SERIES_PER_PARTITION + 1
+    table = replace(table, partition=F.pmod(F.xxhash64(*SERIES_KEYS), n_partitions))
     if not table.exists():
-        table.create(initial)
+        table.create(initial, n_partitions=n_partitions)
     day_no = F.datediff("date", F.lit(histories.first_date))
     current = (
         feed.read(spark, data_dir, "sales_reports")
@@ -78,9 +81,9 @@ def _follow_series(
         reported = F.map_from_entries(F.collect_list(F.struct(day_no, "report.units")))
         news = checkpointed(changes.groupBy(SERIES_KEYS).agg(reported.alias("reported")))
         stored = table.read(table.partitions_of(news))
-        table.merge(revise(stored.join(news.hint("merge"), SERIES_KEYS)).select(initial.columns))
+        table.merge(revise(stored.join(broadcast_if_small(news), SERIES_KEYS)).select(initial.columns))
 
-    feed.run(spark, output, series=on_updates(current, apply))
+    feed.run(spark, data_dir, output, series=on_updates(current, apply))
     return table.read()
 
 

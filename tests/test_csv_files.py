@@ -11,9 +11,19 @@ from pyspark.errors import PySparkException
 
 from panelcast import schemas
 from panelcast.datasets import CsvFiles, load_histories
-from panelcast.plans.preparation import active_panel, build_features, import_csv_files, prepare_store_files
-from panelcast.sources.csv_files import write_csv
-from tests.comparing import assert_same_rows
+from panelcast.equivalent_sql import sql_for
+from panelcast.models.histograms import TreeSettings
+from panelcast.plans.ensembles import ensemble_top_series
+from panelcast.plans.forecasting import forecast_top_series
+from panelcast.plans.preparation import (
+    active_panel,
+    build_features,
+    import_csv_files,
+    prepare_store_files,
+    store_feature_files,
+)
+from panelcast.sources.csv_files import read_csv, write_csv
+from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_history
 
 
@@ -48,8 +58,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 def test_a_store_file_equals_that_stores_panel(spark, awkward_dir, csv_dir, infer_types):
     panel = load_histories(spark, awkward_dir).panel().where("store_id = 'CA_1'").replace("", None)
     written = prepare_store_files(spark, csv_dir, csv=CsvFiles(infer_types=infer_types))
-    assert written.schema == schemas.STORE_PANEL
-    assert_same_rows(written, panel.select(schemas.STORE_PANEL.names))
+    assert_same_rows(written, panel.drop("snap_tx", "snap_nv"))
+    assert written.dtypes == panel.drop("snap_tx", "snap_nv").dtypes
 
 
 def test_part_files_follow_each_other_by_item_and_date(spark, csv_dir, tmp_path):
@@ -91,12 +101,43 @@ def test_a_missing_column_is_named(spark, tmp_path):
         import_csv_files(spark, str(tmp_path))
 
 
-def test_stages_can_hand_over_csv_files(spark, tmp_path):
-    data_dir = write_history(tmp_path, {("CA_1", "tea"): [1, 0, 4] * 12})
+def test_stages_can_hand_over_csv_files_with_benefit_days_outside_california(spark, tmp_path):
+    data_dir = write_history(tmp_path, {("TX_2", ""): [1, 0, 4] * 12})
     for name in ("sales_wide", "retail_calendar", "sell_prices"):
         write_csv(spark.read.parquet(f"{data_dir}/{name}.parquet"), f"{data_dir}/{name}.csv")
-    prepare_store_files(spark, data_dir, output=f"{data_dir}/long.csv")
+    prepare_store_files(spark, data_dir, store="TX_2", snap_column="snap_tx", output=f"{data_dir}/long.csv")
     build_features(spark, data_dir, panel=f"{data_dir}/long.csv", output=f"{data_dir}/features.csv")
     active = active_panel(spark, data_dir, features=f"{data_dir}/features.csv", output=f"{data_dir}/active.csv")
-    other_states = ["snap_tx", "snap_nv"]
+    other_states = ["snap_ca", "snap_nv"]
     assert_same_rows(active.drop(*other_states), load_histories(spark, data_dir).features().drop(*other_states))
+    assert active.where("snap_flag = 1").count() == 2
+    with pytest.raises(ValueError, match="lacks snap_ca"):
+        build_features(spark, data_dir, panel=f"{data_dir}/long.csv", snap_column="snap_ca")
+
+
+def test_every_store_gets_its_own_sorted_files_and_a_line_of_the_report(spark, awkward_dir, tmp_path):
+    rows = store_feature_files(spark, awkward_dir, output=str(tmp_path))
+    assert_same_rows(rows, run_sql(sql_for("store_feature_files"), awkward_dir))
+    for stage, n_columns in [("panel", 14), ("features", 30), ("active", 30)]:
+        records = []
+        for part in sorted((tmp_path / stage / "store=TX_2").glob("part-*")):
+            with part.open(encoding="utf-8", newline="") as file:
+                records += csv.DictReader(file)
+        keys = [(record["item_id"], record["date"]) for record in records]
+        assert keys == sorted(keys)
+        assert {(record["store_id"], len(record)) for record in records} == {("TX_2", n_columns)}
+    assert ("NV_3", 28 + 119, 2, 2) in spark.read.parquet(f"{tmp_path}/report").collect()
+
+
+def test_a_best_seller_whose_id_is_empty_keeps_it(spark, tmp_path):
+    data_dir = write_history(tmp_path, {("CA_1", ""): [5, 7] * 35})
+    assert forecast_top_series(spark, data_dir).first().item_id == ""
+    assert ensemble_top_series(spark, data_dir, settings=TreeSettings(n_trees=2)).first().item_id == ""
+
+
+@pytest.mark.parametrize(("item", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, tmp_path, item, is_split):
+    lines = ["store_id,item_id,wm_yr_wk,sell_price", f"CA_1,{item},1,2", *[f"CA_1,{'tea' * 300},1,2"] * 10_000]
+    (tmp_path / "prices.csv").write_text("\n".join(lines))
+    prices = read_csv(spark, str(tmp_path / "prices.csv"), schemas.PRICES)
+    assert (prices.count(), prices.rdd.getNumPartitions() > 1) == (10_001, is_split)

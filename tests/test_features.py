@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast import schemas
+from panelcast import runtime, schemas
 from panelcast.datasets import load_histories
 from panelcast.functions.calendar import day_features
 from panelcast.functions.holidays import holiday_name
@@ -16,7 +17,8 @@ from panelcast.functions.numbers import floor_at_zero, published_units
 from panelcast.models.ensemble import blend_forecasts, series_scores, summarize_scores
 from panelcast.operators.features import add_features, drop_warm_up
 from panelcast.operators.histories import Histories
-from panelcast.plans import backtests, forecasting, preparation, profiling
+from panelcast.plans import backtests, forecasting, preparation, profiling, sales_analysis
+from panelcast.plans.steps import scores
 from panelcast.sources.tables import read_input, read_wide_sales
 from tests.comparing import assert_same_rows
 from tests.tables import date_of, write_history
@@ -152,3 +154,25 @@ def test_features_of_a_long_panel_take_one_shuffle_and_one_sort(spark, awkward_d
 def test_a_store_filter_reaches_both_scans(spark, awkward_dir, capsys):
     load_histories(spark, awkward_dir).where("store_id = 'CA_1'").panel().explain("formatted")
     assert len(re.findall(r"PushedFilters: .*EqualTo\(store_id,CA_1\)", capsys.readouterr().out)) == 2
+
+
+def test_days_are_unfolded_in_generated_code(spark, awkward_dir, capsys):
+    matrix = load_histories(spark, awkward_dir).matrix()
+    matrix.collect()
+    matrix.explain()
+    assert re.search(r"\*\(\d+\) Generate explode\(day_no", capsys.readouterr().out)
+
+
+def test_a_report_without_any_step_per_series_does_not_shuffle_the_series(spark, awkward_dir, capsys):
+    assert "hashpartitioning(store_id" not in plan_of(sales_analysis.calendar_effects(spark, awkward_dir), capsys)
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark, awkward_dir, monkeypatch):
+    n_bytes = sum(path.stat().st_size for path in Path(awkward_dir, "sales_wide.parquet").iterdir())
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", n_bytes / 99.5)
+    assert runtime.task_count(spark, load_histories(spark, awkward_dir, with_prices=False).series) == 100
+
+
+def test_rmse_takes_a_negative_forecast_as_it_is(spark, tmp_path):
+    data_dir = write_history(tmp_path, {("CA_1", "returns"): [-2] * 28 + [1]})
+    assert scores.series_rmse(spark, data_dir).collect() == [("CA_1", "returns", 1, 3.0)]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow as pa
 import pytest
 
 from panelcast.datasets import checked_requests
 from panelcast.equivalent_sql import sql_for
-from panelcast.plans import run_records, serving, workflow
+from panelcast.plans import explanation, run_records, serving, workflow
 from panelcast.sources.registry import ModelNotFoundError, Registry, load_export
 from panelcast.sources.runs import RunLog, backtest_metrics, stable_id
 from tests.comparing import assert_same_rows, run_sql
@@ -36,11 +39,13 @@ def test_a_large_registry_is_loaded_in_cohorts(spark, awkward_dir):
     assert len(apart) == 3 and {key: forest for cohort in apart for key, forest in cohort.items()} == together
 
 
-def test_an_unknown_version_leaves_the_earlier_export(spark, awkward_dir, tmp_path):
+def test_an_unknown_version_or_a_stop_leaves_the_earlier_export(spark, awkward_dir, tmp_path):
     for version in (1, 2):
         serving.model_export(spark, awkward_dir, version=version, output=str(tmp_path / "new/model"))
     with pytest.raises(ModelNotFoundError):
         serving.model_export(spark, awkward_dir, name="Unit_forecaster", output=str(tmp_path / "new/model"))
+    with stopping_at("model/_versions"):
+        serving.model_export(spark, awkward_dir, version=1, output=str(tmp_path / "new/model"))
     assert load_export(spark, str(tmp_path / "new/model")) == Registry(spark, awkward_dir).load()
 
 
@@ -54,6 +59,25 @@ def test_a_retried_backtest_is_recorded_once_behind_the_earlier_runs(spark, awkw
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).count() == entries.count() == 9
 
 
+def test_explanations_are_found_from_their_runs_and_recorded_once(spark, awkward_dir, tmp_path):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
+    add_rows(data_dir, "run_log", [(999, 12, "weekly", "best", "param", "max_depth", "4", None, START)])
+    with stopping_at("run_log.parquet/run-12-"):
+        explanation.record_run_explanations(spark, str(data_dir), runs=f"{tmp_path}/runs", size=40)
+    rows = explanation.record_run_explanations(spark, str(data_dir), runs=f"{tmp_path}/runs", size=40).toPandas()
+    assert rows.groupby(["run_id", "experiment", "run_name"]).size().to_dict() == {
+        (11, "unit_forecaster", "unit_forecaster"): 17, (12, "weekly", "best"): 17, (13, "quick", "quick"): 17,
+    }
+    splits = run_sql(sql_for("feature_importance"), awkward_dir).to_pandas()
+    matching = rows.merge(splits.rename(columns={"feature_rank": "split_rank"}))
+    assert len(matching) == len(splits) == rows.n_splits.count()
+    summary = explanation.contribution_summary(spark, awkward_dir, size=40)
+    summary = summary.withColumnRenamed("feature_rank", "contribution_rank")
+    assert_same_rows(summary, pa.Table.from_pandas(rows[rows.run_id == 12][summary.columns], preserve_index=False))
+    before, after = (RunLog(spark, str(folder)).entries().count() for folder in (data_dir, tmp_path / "runs"))
+    assert after - before == 3 * 3
+
+
 def test_a_run_id_that_another_run_has_is_not_reused(spark, tmp_path):
     taken = stable_id("nightly", "new", "key", 0)
     add_rows(tmp_path, "run_log", [(1, taken, "nightly", "old", "param", "a", "1", None, START)])

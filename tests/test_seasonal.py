@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.holidays import holiday_name
 from panelcast.models import seasonal
 from panelcast.plans import forecasting
+from panelcast.schemas import HOLIDAY_DATES
 from tests.comparing import assert_same_rows
-from tests.tables import date_of
+from tests.tables import add_rows, date_of, write_history
 
 DAYS = np.arange(1095 + 28)
 
@@ -85,3 +86,20 @@ def test_stored_models_forecast_without_the_sales(spark, awkward_dir, tmp_path):
     assert {row.method for row in overview.collect()} == {"mean", "seasonal"}
     from_store = forecasting.seasonal_forecast_all(spark, str(tmp_path), models=str(tmp_path / "models"))
     assert_same_rows(from_store, forecasting.seasonal_forecast_all(spark, awkward_dir), tolerance=0)
+
+
+def test_own_holidays_may_share_a_date_and_have_an_effect_only_if_a_fitted_day_shows_it(spark, tmp_path):
+    fairs, sales_days, days = range(40, 230, 17), range(40, 230, 30), np.arange(1, 201)
+    sales = np.random.default_rng(0).normal(100, 1, 200) + 50 * np.isin(days, fairs) + 20 * np.isin(days, sales_days)
+    data_dir = write_history(tmp_path, {("CA_1", "tea"): sales.astype(int).tolist(), ("CA_1", "flat"): [2] * 200})
+    names = {"fair": [*fairs, *fairs], "Fair": sales_days, "to come": [205], None: [50]}
+    dates = [(date_of(day), name) for name, own in names.items() for day in own]
+    add_rows(tmp_path, "holidays", [*dates, (None, "fair")], HOLIDAY_DATES)
+    add_rows(tmp_path, "no_holidays", [], HOLIDAY_DATES)
+
+    rows = forecasting.own_holiday_forecast(spark, data_dir, holidays=f"{tmp_path}/holidays.parquet").collect()
+    added = {row.ds: (row.n_holidays, row.yhat - row.yhat_plain) for row in rows if row.item_id == "tea"}
+    assert len(rows) == 2 * 200 and (added[date_of(50)], added[date_of(205)]) == ((0, 0), (1, 0))
+    np.testing.assert_allclose([added[date_of(day)] for day in (40, 210, 220)], [(2, 70), (1, 50), (1, 20)], rtol=0.1)
+    without = forecasting.own_holiday_forecast(spark, data_dir, holidays=f"{tmp_path}/no_holidays.parquet")
+    assert without.where("yhat = yhat_plain AND yhat BETWEEN yhat_lower AND yhat_upper").count() == len(rows)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from panelcast import schemas
+from panelcast.equivalent_sql import sql_for
+from panelcast.models import scoring
 from panelcast.operators.requests import FIELDS, check_batches, check_requests
 from panelcast.plans import serving
 from panelcast.sources.registry import ModelNotFoundError
-from tests.brute_force import check_record, parse_strictly
-from tests.tables import add_rows, awkward_bodies, awkward_requests, record
+from tests.brute_force import check_record, parse_strictly, predict
+from tests.comparing import assert_same_rows, run_sql
+from tests.tables import START, add_rows, awkward_bodies, awkward_requests, random_forest, record
 
 # Made-up requests, most of them corrupted on purpose.
 NUMBERS = st.sampled_from([
@@ -58,7 +63,53 @@ def test_lists_are_checked_element_by_element(spark, bodies):
 
 def test_a_filter_on_validity_does_not_parse_again(spark, capsys):
     check_requests(spark.createDataFrame([("{}",)], "body string")).where("error IS NULL").explain()
-    assert capsys.readouterr().out.count("parseJson") == 1
+    plan = capsys.readouterr().out
+    # Once for every body, and once for what the second reading makes of the refused ones.
+    assert (plan.count("parseJson"), plan.count("ArrowEvalPython")) == (2, 1)
+
+
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_accepted(spark):
+    opened, nested = json.dumps(record())[:-1], "[" * 50_000 + '{"a": "]"}' + "]" * 50_000
+    fields = [f'"x": {nested}', f'"x": {nested[48_999:-48_999]}', f'"{"x" * 50_001}": 1', f'"x": {"9" * 5000}']
+    valid = [f"{opened}, {field}}}" for field in [*fields, f'"lag_7": 1.{"0" * 1001}']]
+    broken = [valid[0].replace('"]"}', '"]",}'), valid[0][:-2] + "}", valid[0] + "]"]
+    bodies = list(enumerate([*valid, f'{opened}, "lag_7": {"9" * 1001}}}', *broken]))
+    checked = check_requests(spark.createDataFrame(bodies, "call int, body string")).select("call", "error", "lag_7")
+    expected = [(None, 1.0)] * 5 + [("lag_7", None)] + [("malformed", None)] * 3
+    assert [row[1:] for row in sorted(checked.collect())] == expected
+    listed = check_batches(spark.createDataFrame([(f"[{','.join(valid)}]",)], "body string"))
+    assert listed.select("pos", "error").collect() == [(pos, None) for pos in range(5)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_huge_whole_number_is_written_as_it_came(spark, tmp_path):
+    add_rows(tmp_path, "forecast_requests", [(1, "CA_1", START, json.dumps(record(year=1e30)))])
+    serving.validate_requests(spark, str(tmp_path), output=str(tmp_path / "valid"))
+    assert spark.read.parquet(str(tmp_path / "valid")).first().year == 1e30
+
+
+def test_generated_requests_do_not_replace_a_foreign_folder(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        serving.next_day_requests(spark, awkward_dir, output=str(tmp_path))
+
+
+def test_a_store_is_answered_by_its_saved_model_or_else_by_the_pinned_one(spark, awkward_dir, tmp_path, monkeypatch):
+    own = {"CA_1": random_forest(1), "tx_2": random_forest(2)}
+    nodes = [(store, forest.base_score, *node.values()) for store, forest in own.items() for node in forest.nodes()]
+    add_rows(tmp_path, "store_models", nodes, schemas.STORE_MODELS)
+    monkeypatch.setattr(scoring, "ROWS_PER_MODEL_COPY", 7)
+    responses = serving.score_with_store_models(spark, awkward_dir, store_models=f"{tmp_path}/store_models.parquet")
+    pinned = f"SELECT request_id, item_id, predicted_sales AS pinned_sales FROM ({sql_for('score_requests')})"
+    assert_same_rows(responses.select("request_id", "item_id", "pinned_sales"), run_sql(pinned, awkward_dir))
+    calls = {number: (store, body) for number, store, _, body in awkward_requests()}
+    for row in responses.collect():
+        store, body = calls[row.request_id]
+        features = np.nan_to_num([float(json.loads(body)[name]) for name in schemas.FEATURES])
+        by_store = ("store", round(max(predict(own["CA_1"], features), 0) * 100) / 100)
+        assert (row.store_id, row.source, row.predicted_sales) == (
+            store, *(by_store if store == "CA_1" else ("pinned", row.pinned_sales))
+        )
 
 
 def test_every_request_is_either_answered_or_quarantined_with_its_body(spark, awkward_dir, tmp_path):

@@ -7,15 +7,27 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.equivalent_sql import sql_for
-from panelcast.plans import preparation, updates
+from panelcast.plans import forecasting, preparation, updates
+from panelcast.sources import files
 from panelcast.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import stopping_at
-from tests.tables import add_rows, awkward_price_lines, awkward_reports, date_of, minute
+from tests.tables import (
+    add_rows,
+    awkward_price_lines,
+    awkward_reports,
+    date_of,
+    minute,
+    random_forest,
+    week_of,
+    write_history,
+    write_registry,
+)
 
 
 def delivery(folder: Path, data_dir: str, table: str, rows: Sequence[tuple]) -> str:
@@ -42,6 +54,13 @@ def test_a_table_follows_its_merges_whether_patched_or_rewritten(spark, tmp_path
     assert table.unused_folders() and not any(folder in needed for folder in table.unused_folders())
 
 
+def test_the_current_version_is_found_without_listing_them_all(monkeypatch):
+    for latest in (0, 1, 2, 3, 64, 1000):
+        asked = []
+        monkeypatch.setattr(files, "exists", lambda _, path: asked.append(path) or int(Path(path).stem) <= latest)
+        assert VersionedTable(None, "table").version() == latest and len(asked) <= 21
+
+
 def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"], F.col("id") % 2, max_patch_bytes=0)
     table.create(spark.range(3))
@@ -82,7 +101,7 @@ def test_maintained_tables_can_start_from_written_ones(spark, awkward_dir, tmp_p
         updates.panel_upsert(spark, awkward_dir, panel=panel)
 
 
-def test_a_recount_rewrites_its_day_and_the_next_28_once(spark, awkward_dir, tmp_path):
+def test_a_recount_rewrites_its_day_and_the_next_28_once(spark, awkward_dir, tmp_path, monkeypatch):
     tables = {name: str(tmp_path / name) for name in ("panel", "features", "quarantine")}
     reports = [
         (1, "CA_1", "tea", date_of(60), 50, minute(0)),
@@ -91,11 +110,55 @@ def test_a_recount_rewrites_its_day_and_the_next_28_once(spark, awkward_dir, tmp
         (4, "CA_1", "tea", date_of(60), None, minute(1)),
     ]
     data_dir = delivery(tmp_path / "data", awkward_dir, "sales_reports", reports * 2)
-    for _ in range(2):
-        updates.refresh_features(spark, data_dir, **tables)
+    updates.refresh_features(spark, data_dir, **tables)
+    add_rows(Path(data_dir), "sales_reports", reports)
+    updates.refresh_features(spark, data_dir, **tables)
+    # Without a new file, no stored row is looked up and nothing is merged.
+    for step in ("partitions_of", "merge"):
+        monkeypatch.setattr(VersionedTable, step, None)
+    updates.refresh_features(spark, data_dir, **tables)
     features = VersionedTable(spark, tables["features"])
     assert features.version() == 2
     rewritten = features.read().where("table_version = 2").select("item_id", "date")
     assert sorted(rewritten.collect()) == [("tea", date_of(day)) for day in range(60, 89)]
     rejected = spark.read.parquet(tables["quarantine"]).select("report_id", "error")
     assert sorted(rejected.collect()) == [(2, "unknown_series"), (3, "unknown_date"), (4, "incomplete")]
+
+
+def test_the_nightly_job_forecasts_as_if_all_deliveries_had_been_in_the_raw_tables(spark, tmp_path):
+    random = np.random.default_rng(0)
+    sales = {("CA_1", item): random.poisson(3, 103).tolist() for item in ("tea", "rice", "gaps!")}
+    sales["CA_1", "gaps!"][100:] = [None] * 3
+    listed = {("tea", 1): 1.0, ("tea", 50): 2.0, ("rice", 8): 3.0}
+    delivered = {("tea", 36): 4.0, ("tea", 50): None, ("rice", 100): 0.5, ("rice", 113): 2.5}
+
+    def tables(name: str, n_days: int, prices: dict) -> Path:
+        forest = random_forest(3, n_trees=20, features=[0, 4, 7, 15, 16])
+        write_registry(tmp_path / name, {("unit_forecaster", 2): forest})
+        rows = [("CA_1", item, week_of(day), price) for (item, day), price in prices.items()]
+        return Path(write_history(tmp_path / name, {series: units[:n_days] for series, units in sales.items()}, rows))
+
+    inbox, whole, output = tables("inbox", 100, listed), tables("whole", 103, listed | delivered), f"{tmp_path}/nightly"
+    days = [(item, day) for item in ("tea", "rice") for day in (101, 102, 103)]
+    reports = [
+        (number, "CA_1", item, date_of(day), sales["CA_1", item][day - 1], minute(0))
+        for number, (item, day) in enumerate(days)
+    ]
+    texts = [*(f"CA_1,{item},{week_of(day)},{price or ''}" for (item, day), price in delivered.items()), "unreadable"]
+    lines = [(1, number, minute(0), text) for number, text in enumerate(texts, start=2)]
+    for night in (1, 0):
+        add_rows(inbox, "sales_reports", reports[night::2])
+        add_rows(inbox, "price_lines", lines[night::2])
+        forecast = updates.deliveries_to_forecast(spark, str(inbox), output=output)
+
+    expected = forecasting.recursive_forecast(spark, str(whole))
+    assert_same_rows(forecast.select(expected.columns), expected)
+    used = {(row.item_id, row.horizon): row[4:7] for row in forecast.collect()}
+    assert used["tea", 1] == pytest.approx((np.mean(sales["CA_1", "tea"][-28:]), 4.0, 0.0))
+    assert used["rice", 10][1:] == (2.5, 2.0)
+    features = run_sql(sql_for("repriced_features"), str(inbox))
+    assert_same_rows(VersionedTable(spark, f"{output}/features").read().select(features.column_names), features)
+    rebuilt = preparation.build_features(spark, str(inbox), prices=f"{output}/prices")
+    assert_same_rows(rebuilt.select(features.column_names), features.filter(pc.field("date") <= date_of(100)))
+    assert spark.read.parquet(f"{output}/skipped_series").collect() == [("CA_1", "gaps!")]
+    assert spark.read.parquet(f"{output}/bad_price_lines").count() == 1
