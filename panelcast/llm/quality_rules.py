@@ -49,26 +49,41 @@ class RiskLimits:
     seed: int = 42
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row even where ``use`` reads it once per word."""
-    return F.transform(F.array(value), use)[0]
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share their ``key``, the part that they sort by first, with another."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return (key(value) == key(F.get(ordered, index - 1))) | (key(value) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    # As the argument of a lambda, the array is sorted once per row rather than once per element.
+    return F.transform(F.array(F.sort_array(values)), with_twins)[0]
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting the windows makes those neighbours."""
-    n_windows = F.size(words) - 2
-    shifted = (F.slice(words, first, n_windows).alias(f"word_{first}") for first in (1, 2, 3))
-    windows = F.arrays_zip(F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), n_windows).alias("place"))
+    """How many words lie in a three-word window that occurs twice.
+
+    Numbers sort much faster than texts. So a window is first its hash and its place in one number, and only the few
+    that share a hash are then compared by their words.
+    """
+
+    def window(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
 
-    def places_of_repeats(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            earlier, later = (F.get(ordered, index + step)["words"] for step in (-1, 1))
-            return (window["words"] == earlier) | (window["words"] == later)
+    def as_number(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), 32).bitwiseOR(place)
 
-        return F.filter(ordered, has_twin)["place"]
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
 
-    covered = F.transform(_once(F.sort_array(windows), places_of_repeats), lambda place: F.sequence(place, place + 2))
-    return F.when(n_windows > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), as_number)
+    suspects = F.transform(_repeated(numbers, lambda number: F.shiftright(number, 32)), as_text)
+    places = _repeated(suspects, lambda suspect: suspect["text"])["place"]
+    covered = F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def text_counts(texts: DataFrame) -> DataFrame:
