@@ -9,9 +9,9 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -23,16 +23,20 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions that turn a session and a data folder into a DataFrame."""
+    """All forecasting jobs by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and _is_job(function):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that turn a session and a data folder into a DataFrame."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     return not function.__name__.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 
@@ -52,10 +56,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=hint, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelcast", description="Retail sales forecasting on Apache Spark.")
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="panelcast", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         text = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=text.partition("\n")[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -78,8 +82,9 @@ def _keyword_arguments(job: Job, values: dict) -> dict:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Run the command in ``argv`` among the ``available`` jobs, by default the forecasting ones."""
+    arguments = build_parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
