@@ -29,6 +29,9 @@ BLOCKS = "block long, content struct<nodes: binary, copies: binary, vectors: bin
 FAN_OUT = 16
 """How many parts Spark splits an interval of blocks into."""
 
+MAX_AXIS_WIDTH = 1024
+"""The axes of longer vectors span only this many components. That bounds the covariance matrix and loses no link."""
+
 LEAF_ROWS = 512
 """Intervals of at most this length are compared by one matrix product."""
 
@@ -98,18 +101,19 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _principal_axes(nodes: DataFrame, length: int, n_axes: int) -> np.ndarray:
     """The leading eigenvectors, as columns, of the covariance of all unit vectors."""
+    width = min(length, MAX_AXIS_WIDTH)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((length + 1, length + 1))
+        sums = np.zeros((width + 1, width + 1))
         for batch in batches:
-            rows = np.column_stack([_unit(_matrix(batch["vector"])), np.ones(len(batch))])
+            rows = np.column_stack([_unit(_matrix(batch["vector"]))[:, :width], np.ones(len(batch))])
             sums += rows.T @ rows
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
     entries = nodes.select("vector").mapInArrow(moments, "entry long, value double").groupBy("entry").sum("value")
-    sums = entries.toArrow().sort_by("entry")[1].to_numpy().reshape(length + 1, length + 1)
+    sums = entries.toArrow().sort_by("entry")[1].to_numpy().reshape(width + 1, width + 1)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :n_axes]
+    return np.pad(np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :n_axes], [(0, length - width), (0, 0)])
 
 
 def _join(nodes: DataFrame, length: int, n_nodes: int, settings: GridSettings) -> DataFrame:

@@ -183,4 +183,5 @@ def redact(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFr
         for batch in (batch[part] for batch in batches for part in slices(batch[place])):
             yield batch.set_column(place, batch.field(place), _redacted(tagger, batch[place]))
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
+    return numbered.mapInArrow(rewrite, numbered.schema).toDF(*docs.columns)

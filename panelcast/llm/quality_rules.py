@@ -32,6 +32,9 @@ RULES = {
 }
 """Each rule limits a share: the first count over the second."""
 
+MIN_GAIN = 3
+"""A cutoff must reject this many more bad labelled documents than good ones. Fewer lie at the top by chance."""
+
 RESOLUTION = 1000
 """Shares are compared in thousandths, and the ladder has as many rungs. This bounds every window."""
 
@@ -124,7 +127,7 @@ def _best_cutoffs(histogram: DataFrame, *by: str) -> DataFrame:
         F.floor((F.col("share") + F.lead("share").over(descending)) / 2).alias("cutoff"),
     )
     best = (F.max(F.when(F.col("rule") == rule, F.struct("gain", "cutoff")))["cutoff"].alias(rule) for rule in RULES)
-    return candidates.dropna().where(F.col("gain") > 0).groupBy(*by).agg(*best)
+    return candidates.dropna().where(F.col("gain") >= MIN_GAIN).groupBy(*by).agg(*best)
 
 
 def _propose_ladder(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -14,8 +14,9 @@ from panelcast.llm.personal_data import PATTERNS, find_personal_data, fit_tagger
 from panelcast.llm.personal_data_examples import starter_examples
 from panelcast.llm.quality_classifier import classify_quality
 from panelcast.llm.quality_rules import quality_rules, share_of, text_counts
+from panelcast.llm.texts import text_or_empty
 from panelcast.llm.token_counts import length_histogram
-from panelcast.llm.url_filter import filter_urls
+from panelcast.llm.url_filter import HOST_AND_PATH, filter_urls
 from panelcast.runtime import checkpointed
 from panelcast.sources.tables import table_path
 
@@ -27,6 +28,14 @@ MARKUP = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[
 MAX_PAGE_SYMBOLS = 50
 """The thousandths of symbols in its text above which a page counts as junk."""
 
+# Words in a host's name that stand for gambling, adult content, drug sales, or advertising and spam.
+UNWANTED_HOST_WORDS = [
+    "bets", "betting", "casino", "poker",
+    "adult", "escort", "porn", "xxx",
+    "pills", "viagra",
+    "ads", "adserver", "spam",
+]
+
 RECIPE = Recipe(
     domain_of={f"src{number}": "reference" if number < 18 else "books" for number in range(14, 20)},
     domain_weights={"web": 5, "reference": 3, "books": 2},
@@ -112,9 +121,18 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_labels(pages: DataFrame) -> DataFrame:
-    """The ``quality`` of each fetched page: 0 if its visible text is too short, too repetitive or full of symbols."""
-    texts = pages.dropna(subset="html").select("page_id", F.regexp_replace("html", MARKUP, " ").alias("text"))
-    is_junk = F.col("base_failed") | (share_of("symbols") > MAX_PAGE_SYMBOLS)
+    """The ``quality`` of each fetched page, for crawls that nobody has labelled.
+
+    It is 0 if the visible text is too short, too repetitive or full of symbols, or the host's name holds one of
+    ``UNWANTED_HOST_WORDS``.
+    """
+    host_words = F.split(F.lower(F.regexp_extract(text_or_empty("url"), HOST_AND_PATH, 1)), "[^a-z]+")
+    texts = pages.dropna(subset="html").select(
+        "page_id",
+        F.arrays_overlap(host_words, F.lit(UNWANTED_HOST_WORDS)).alias("is_unwanted"),
+        F.regexp_replace("html", MARKUP, " ").alias("text"),
+    )
+    is_junk = F.col("base_failed") | (share_of("symbols") > MAX_PAGE_SYMBOLS) | F.col("is_unwanted")
     return checkpointed(text_counts(texts).select("page_id", (~is_junk).cast("int").alias("quality")))
 
 

@@ -61,11 +61,13 @@ def test_templates_generalise_merge_and_reject_by_purity(spark):
     assert [(row.template, row.verdict) for row in sorted(result.collect())] == expected
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_pages_are_labelled_by_their_visible_text_and_their_host(spark):
     text = prose(random.Random(0), 100, 10**5)
     bodies = [f"<p>{text}</p>", f"<script>{text}</script><!-- {text} --><p>short</p>", text.replace(" ", " $$ "), None]
-    labels = page_labels(table(spark, enumerate(bodies), "page_id long, html string"))
-    assert dict(labels.collect()) == {0: 1, 1: 0, 2: 0}
+    rows = [(key, None, body) for key, body in enumerate(bodies)]
+    rows += [(4, "https://Poker-24.test/", text), (5, "https://roads.test/poker", text)]
+    labels = page_labels(table(spark, rows, "page_id long, url string, html string"))
+    assert dict(labels.collect()) == {0: 1, 1: 0, 2: 0, 4: 0, 5: 1}
 
 
 def test_the_job_judges_every_page(spark, small_dir):
