@@ -59,7 +59,8 @@ def jaccard_join(
     texts = ids_and_texts(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     documents = _describe(texts, n)
     classes = classes_of_copies(documents, "doc_id")
-    n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
+    # The private n-grams of an id with several rows may belong to another of its texts.
+    n_shared = F.col("n_shingles") - F.coalesce(F.when(F.col("n_rows") == 1, F.col("n_private")), F.lit(0))
     hopeful = checkpointed(
         documents.join(classes.select(F.col("node").alias("doc_id"), "copies"), "doc_id")
         .join(_private_counts(texts, n), "doc_id", "left")
@@ -90,7 +91,7 @@ def _fingerprint(shingles: np.ndarray) -> bytes | None:
 
 
 def _describe(texts: DataFrame, n: int) -> DataFrame:
-    """The size and the fingerprint of each document's set."""
+    """The size and the fingerprint of each document's set, and the number of rows with its id."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = _shingle_sets(batch["text"], n)
@@ -98,7 +99,8 @@ def _describe(texts: DataFrame, n: int) -> DataFrame:
 
     rows = map_texts(texts, describe, "doc_id long, n_shingles long, fingerprint binary")
     largest = F.max(F.struct("n_shingles", "fingerprint")).alias("largest")
-    return checkpointed(rows.groupBy("doc_id").agg(largest).select("doc_id", "largest.*"))
+    by_id = rows.groupBy("doc_id").agg(largest, F.count("*").alias("n_rows"))
+    return checkpointed(by_id.select("doc_id", "largest.*", "n_rows"))
 
 
 def _private_counts(texts: DataFrame, n: int) -> DataFrame:

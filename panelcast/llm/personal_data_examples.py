@@ -17,9 +17,9 @@ from panelcast.runtime import local_table
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# In a format, <kind:...> is a labelled span. {d4} stands for four digits, and so do h, U and B for hexadecimal,
-# upper-case and mixed-case characters. {word} and {Word} are invented words, {any} is one in any case, and the name
-# of a kind of cue stands for such a cue.
+# In a format, <kind:...> is a labelled span. {d4} stands for four digits, and likewise for the other
+# alphabets below. {word} and {Word} are invented words, {any} is one in any case, and the name of a kind of cue
+# stands for such a cue.
 PERSONAL_FORMATS = [
     "<phone:({d3}) {d3}-{d4}>",
     "<phone:{d3}-{d3}-{d4}>",
@@ -43,6 +43,8 @@ PERSONAL_FORMATS = [
     '{credential} = "<secret:{B24}>"',
     "{credential}: <secret:{B12}>",
     "<secret:AKIA{U16}>",
+    "<secret:AKIA{L16}>",
+    "<secret:ghp_{B36}>",
     "<secret:{word}_{B36}>",
     "{title} <name:{Word} {Word}> {word}",
     "{title}. <name:{Word} {Word}>,",
@@ -57,7 +59,8 @@ HARMLESS_FORMATS = [
     "Version {d1}.{d1}.", "version {d1}.", "v{d1}.{d2}.{d1}", "{d3}.{d3}.{d2}.{d3}", "CC BY-SA {d1}.{d1}", "{word}{d1}",
     "{word} = {d2}", '{word} = "{word}"', "{word}={d2}&{word}={word}",
     "https://{word}.org/{word}/{d4}", "{word}_{word}",
-    "{word} {h40}", "{word} {h7}", "{Word} {Word} {Word}", "{d2} {Word} {Word}", "{word} {street} {word}", "@{word}",
+    "{word} {h40}", "{word} {h7}", "{L20}",
+    "{Word} {Word} {Word}", "{d2} {Word} {Word}", "{word} {street} {word}", "@{word}",
     "{word} {credential} {word}", "{credential}: {word} {word}", "{phone} {word}", "{account} {word}", "{title} {word}",
     "{Word}{Word}", "{word}{Word} {Word}{Word}", "{Word} {Word} {Word} {Word} {Word} {Word}", "{Word}. {Word}. {Word}",
     "{word}.{word}", "{word}.org {word}.com {word}.{word}", "{word}.{word} {word} {word}.org", "{word} [{word}] {word}",
@@ -67,6 +70,7 @@ HARMLESS_FORMATS = [
 _ALPHABETS = {
     "d": string.digits,
     "h": string.hexdigits[:16],
+    "L": string.ascii_uppercase,
     "U": string.ascii_uppercase + "234567",
     "B": string.ascii_letters + string.digits,
 }
@@ -93,18 +97,26 @@ def _filler(rng: random.Random) -> list[str]:
     return [style.format(word) for word in words]
 
 
+def _labelled(marked: str) -> dict:
+    text, spans = "", []
+    for kind, value, plain in re.findall(r"<(\w+):([^>]*)>|([^<]+)", marked):
+        if kind:
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value + plain
+    return {"text": text, "spans": spans}
+
+
 def starter_rows(n_rows: int = 4000, seed: int = 42) -> list[dict]:
-    """Sentences of invented words around one value each, about half of them personal."""
+    """Sentences of invented words around a value, half of them personal. In some, another kind follows at once."""
     rng, rows = random.Random(seed), []
     for number in range(n_rows):
         form = rng.choice(HARMLESS_FORMATS if number % 2 else PERSONAL_FORMATS)
+        if number % 8 == 0:
+            own_kind = re.search(r"<\w+:", form)[0]
+            form += " " + rng.choice([other for other in PERSONAL_FORMATS if own_kind not in other])
         value = re.sub(r"\{(\w+)\}", lambda field: _fill(rng, field[1]), form)
-        marked = " ".join([*_filler(rng), value + rng.choice(["", "", "", ",", ".", "!!"]), *_filler(rng)])
-        span = re.search(r"<(\w+):(.*)>", marked)
-        rows.append({
-            "text": marked.replace(span[0], span[2]) if span else marked,
-            "spans": [{"kind": span[1], "start": span.start(), "end": span.start() + len(span[2])}] if span else [],
-        })
+        ending = rng.choice(["", "", "", ",", ".", "!!"])
+        rows.append(_labelled(" ".join([*_filler(rng), value + ending, *_filler(rng)])))
     return rows
 
 

@@ -23,11 +23,13 @@ CUES = {
     "at": "[at] (at) {at}",
     "dot": "[dot] (dot) {dot}",
 }
+# How the keys of some common services begin.
+KEY_PREFIXES = ["AKIA", "AIza", "ghp_", "sk_live_", "xoxb-"]
 SURROUNDINGS = "\"'`.,;:!?<>#*$%&|"
 """Punctuation that may stand around a word without being part of it."""
 
 _CUE_WORDS, _CUE_OF_WORD = zip(*((word, cue) for cue, words in enumerate(CUES.values(), 1) for word in words.split()))
-_CUE_NAMES = ["none", *CUES]
+_CUE_NAMES = ["none", *CUES, "key"]
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint8)
 _SHAPE_OF_BYTE[0x80:] = ord("u")
 _SHAPE_OF_BYTE[[*string.ascii_lowercase.encode()]] = ord("x")
@@ -73,6 +75,8 @@ def word_types(words: Words) -> tuple[list[tuple[str, ...]], np.ndarray]:
     keys = pc.list_element(pc.split_pattern(words.vocabulary.view(pa.large_string()), "=", max_splits=1), 0)
     cue_words = pc.index_in(pc.ascii_lower(pc.ascii_trim(keys, SURROUNDINGS)), pa.array(_CUE_WORDS, pa.large_string()))
     cues = np.array([*_CUE_OF_WORD, 0])[cue_words.fill_null(-1).to_numpy()]
+    for prefix in KEY_PREFIXES:
+        cues[pc.starts_with(words.vocabulary, prefix).to_numpy(zero_copy_only=False)] = _CUE_NAMES.index("key")
     pairs, pair_of_word = np.unique(shapes.indices.to_numpy() * len(_CUE_NAMES) + cues, return_inverse=True)
     types: dict[tuple[str, ...], int] = {}
     type_of_pair = np.zeros(len(pairs), np.int32)

@@ -57,7 +57,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, n, percent, block_el
 def test_the_threshold_itself_links_and_rows_sharing_an_id_are_one_document(spark):
     words = [f"w{number}" for number in range(20)]
     sixteen, twelve, eleven = (" ".join(words[: n_shingles + 4]) for n_shingles in (16, 12, 11))
-    rows = [(1, sixteen), (1, sixteen), (2, twelve), (2, "shorter"), (3, eleven), (None, sixteen)]
+    rows = [(1, sixteen), (1, sixteen), (2, twelve), (2, "a b c d e f g h i j"), (3, eleven), (None, sixteen)]
     result = jaccard_join(table(spark, rows, "key long, body string"), id_col="key", text_col="body")
     assert sorted(map(tuple, result.collect())) == [(1, 16, 1, 1, True), (2, 12, 1, 2, False), (3, 11, 1, 1, False)]
 
