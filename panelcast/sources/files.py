@@ -72,6 +72,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} will not be replaced, because it holds {foreign[0]}.")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the running job itself has made and no longer needs."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -29,9 +29,12 @@ def creating(location: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
-def read_if_present(location: str) -> bytes | None:
+def exists(location: str) -> bool:
+    system, path = locate(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
+def read(location: str) -> bytes:
     system, path = locate(location)
-    if system.get_file_info(path).type == fs.FileType.NotFound:
-        return None
     with system.open_input_stream(path) as stream:
         return stream.read()
