@@ -24,7 +24,7 @@ from panelcast.llm.arrays import distinct, hash_columns, sum_by_key
 from panelcast.llm.components import TALLIES, LinkTally, classes_of_copies, with_components
 from panelcast.llm.parcels import PARCELS, bucket_count, bucket_of, map_buckets, to_parcels
 from panelcast.llm.set_trie import SetTrie, is_similar
-from panelcast.llm.texts import Columns, Words, arrow_schema, ids_and_texts, map_texts
+from panelcast.llm.texts import SMALL_BATCH_BYTES, Columns, Words, arrow_schema, ids_and_texts, map_texts
 from panelcast.runtime import broadcast_if_small, checkpointed
 
 HASH_BITS = 57
@@ -97,7 +97,7 @@ def _describe(texts: DataFrame, n: int) -> DataFrame:
         sets = _shingle_sets(batch["text"], n)
         return {"doc_id": batch["doc_id"], "n_shingles": [*map(len, sets)], "fingerprint": [*map(_fingerprint, sets)]}
 
-    rows = map_texts(texts, describe, "doc_id long, n_shingles long, fingerprint binary")
+    rows = map_texts(texts, describe, "doc_id long, n_shingles long, fingerprint binary", SMALL_BATCH_BYTES)
     largest = F.max(F.struct("n_shingles", "fingerprint")).alias("largest")
     by_id = rows.groupBy("doc_id").agg(largest, F.count("*").alias("n_rows"))
     return checkpointed(by_id.select("doc_id", "largest.*", "n_rows"))
@@ -129,7 +129,8 @@ def _private_counts(texts: DataFrame, n: int) -> DataFrame:
         places, n_private = sum_by_key(*records)
         return {"doc_id": records[0][places], "n_private": n_private}
 
-    by_owner = map_buckets(map_texts(texts, announce, PARCELS), n_buckets, 3, find_private, PARCELS)
+    by_shingle = map_texts(texts, announce, PARCELS, SMALL_BATCH_BYTES)
+    by_owner = map_buckets(by_shingle, n_buckets, 3, find_private, PARCELS)
     return map_buckets(by_owner, n_buckets, 2, add_up, "doc_id long, n_private long")
 
 
@@ -147,7 +148,7 @@ def _ordered_sets(texts: DataFrame, nodes: DataFrame, n: int, least: Fraction) -
         sets = [own.view(np.int64) if _fingerprint(own) == expected else None for own, expected in found]
         return {"node": batch["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))}
 
-    sets = map_texts(texts.select("doc_id", "fingerprint", "text"), shingle, "node long, shingles array<long>")
+    sets = map_texts(texts, shingle, "node long, shingles array<long>", SMALL_BATCH_BYTES)
     sized = sets.select("node", F.size("shingles").cast("long").alias("size"), "shingles")
     shingles = sized.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = checkpointed(shingles.groupBy("shingle").count().where(F.col("count") > 1))

@@ -7,17 +7,15 @@ shuffled, and only the very last sequence needs padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, byte_strings, flat_bytes, segment_numbers
-from panelcast.llm.texts import arrow_schema, ids_and_texts, slices
+from panelcast.llm.texts import Batches, arrow_schema, ids_and_texts, map_batches, slices
 from panelcast.llm.tokenizing import encoder_for, read_tokenizer
-from panelcast.runtime import broadcast_if_small, checkpointed, ship_package
+from panelcast.runtime import broadcast_if_small, checkpointed
 
 ENCODED = "doc_id long, place long, doc_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -44,12 +42,11 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    ship_package(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     stored_type = np.min_scalar_type(max(end_id, *encoder_for(definition).tokenizer.get_vocab().values()))
     encoded_layout, piece_layout = arrow_schema(ENCODED), arrow_schema(PIECES)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         place = 0
         for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
             ids, bounds = encoder_for(definition).encode(batch["text"])
@@ -58,7 +55,7 @@ def pack_documents(
             yield pa.record_batch(columns, schema=encoded_layout)
             place += len(ids)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in (batch[part] for batch in batches for part in slices(batch["ids"])):
             begins, sizes = batch["place"].to_numpy(), batch["doc_tokens"].to_numpy()
             first, last = begins // sequence_length, (begins + sizes - 1) // sequence_length
@@ -73,12 +70,12 @@ def pack_documents(
 
     # The checkpoint fixes which partition a document is in, whatever becomes of the executors afterwards.
     texts = ids_and_texts(docs, id_col, text_col)
-    encoded = checkpointed(texts.mapInArrow(encode, ENCODED).withColumn("part", F.spark_partition_id()))
+    encoded = checkpointed(map_batches(texts, encode, ENCODED).withColumn("part", F.spark_partition_id()))
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = F.sum("total").over(Window.orderBy("part")) - F.col("total")
     origins = checkpointed(totals.select("part", earlier.alias("origin")))
     placed = encoded.join(broadcast_if_small(origins), "part").withColumn("place", F.col("origin") + F.col("place"))
-    return placed.mapInArrow(cut, PIECES)
+    return map_batches(placed, cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:

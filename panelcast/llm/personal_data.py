@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import distinct, run_starts
 from panelcast.llm.crf import ChainModel, Sequences, fit_chain
-from panelcast.llm.texts import Columns, Words, ids_and_texts, map_texts, slices, text_or_empty
+from panelcast.llm.texts import (
+    SMALL_BATCH_BYTES,
+    Batches,
+    Columns,
+    Words,
+    ids_and_texts,
+    map_batches,
+    map_texts,
+    slices,
+    text_or_empty,
+)
 from panelcast.llm.word_shapes import SURROUNDINGS, emphasis, word_types
-from panelcast.runtime import ship_package
 
 SPANS = "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
@@ -151,7 +160,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, id_col: str = "doc_id
             found[span.text_number].append((span.kind, start, end, span.by_pattern))
         return {"doc_id": batch["doc_id"], "spans": found}
 
-    return map_texts(ids_and_texts(docs, id_col, text_col), find, SPANS)
+    return map_texts(ids_and_texts(docs, id_col, text_col), find, SPANS, SMALL_BATCH_BYTES)
 
 
 def _redacted(tagger: Tagger, texts: pa.Array) -> pa.Array:
@@ -175,13 +184,12 @@ def redact(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFr
     Overlapping spans become one mark, of the first one's kind. Null texts stay null, and every row and every other
     column stays as it is.
     """
-    ship_package(docs.sparkSession)
     docs = docs.withColumn(text_col, F.col(text_col).cast("string"))
     place = docs.columns.index(text_col)
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in slices(batch[place])):
+    def rewrite(batches: Batches) -> Batches:
+        for batch in (batch[part] for batch in batches for part in slices(batch[place], SMALL_BATCH_BYTES)):
             yield batch.set_column(place, batch.field(place), _redacted(tagger, batch[place]))
 
     numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
-    return numbered.mapInArrow(rewrite, numbered.schema).toDF(*docs.columns)
+    return map_batches(numbered, rewrite, numbered.schema).toDF(*docs.columns)

@@ -18,12 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from panelcast.llm.arrays import byte_strings, flat_bytes, hash_columns, run_starts, segment_numbers
+from panelcast.llm.arrays import bounds_of, byte_strings, flat_bytes, hash_columns, run_starts, segment_numbers
 from panelcast.runtime import broadcast_if_small, checkpointed, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 * 2**20
+SMALL_BATCH_BYTES = 2**20
+"""For work that gains nothing from seeing many words at once. Its arrays take thirty times as much as the text."""
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 """The rows that a task function returns, by column."""
 
@@ -54,22 +59,41 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold less than ``max_bytes`` besides their first text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    return (slice(start, stop) for start, stop in pairwise([*run_starts(ends // max_bytes), len(texts)]))
+    """Runs of whole texts that hold less than ``max_bytes`` besides their last text."""
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    return (slice(start, stop) for start, stop in pairwise([*run_starts(starts // max_bytes), len(texts)]))
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` within little memory: on small batches, by workers that give back what they used after a task.
+
+    Spark's own batches of text are many times too large, so this lowers their size unless the session has chosen one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``function`` to batches of rows that hold about ``BATCH_BYTES`` of ``text``."""
-    ship_package(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Apply ``function`` to batches of rows that hold about ``max_bytes`` of ``text``."""
     layout = arrow_schema(schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], max_bytes):
                 yield pa.record_batch(function(batch[part]), schema=layout)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 class Words:
