@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, byte_strings, flat_bytes, segment_numbers
 from panelcast.llm.texts import Batches, arrow_schema, ids_and_texts, map_batches, slices
-from panelcast.llm.tokenizing import encoder_for, read_tokenizer
+from panelcast.llm.tokenizing import job_encoder
 from panelcast.runtime import broadcast_if_small, checkpointed
 
 ENCODED = "doc_id long, place long, doc_tokens long, ids binary"
@@ -42,14 +42,14 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    definition = read_tokenizer(tokenizer_path)
-    stored_type = np.min_scalar_type(max(end_id, *encoder_for(definition).tokenizer.get_vocab().values()))
+    encoder = job_encoder(tokenizer_path)
+    stored_type = np.min_scalar_type(max(end_id, *encoder().tokenizer.get_vocab().values()))
     encoded_layout, piece_layout = arrow_schema(ENCODED), arrow_schema(PIECES)
 
     def encode(batches: Batches) -> Batches:
         place = 0
         for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
-            ids, bounds = encoder_for(definition).encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids.astype(stored_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
             columns = [batch["doc_id"], place + bounds[:-1], np.diff(bounds), byte_strings(ids, bounds)]
             yield pa.record_batch(columns, schema=encoded_layout)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.prefix_sums import with_prefix_sums
 from panelcast.llm.texts import Columns, map_texts, text_or_empty
-from panelcast.llm.tokenizing import encoder_for, read_tokenizer
+from panelcast.llm.tokenizing import job_encoder
 from panelcast.runtime import checkpointed
 
 
@@ -28,10 +28,10 @@ def length_histogram(
     A null or empty text has length 0. Repeated rows count as often as they occur, and null is a group of its own.
     No rows give no rows.
     """
-    definition, by = read_tokenizer(tokenizer_path), ["group"] if group_col else []
+    encoder, by = job_encoder(tokenizer_path), ["group"] if group_col else []
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        _, bounds = encoder_for(definition).encode(batch["text"])
+        _, bounds = encoder().encode(batch["text"])
         return {"group": batch["group"], "length": np.diff(bounds)}
 
     group = F.col(group_col) if group_col else F.lit(None)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Callable
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -95,7 +97,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This worker's encoder. It keeps to the one core that Spark gave the task."""
+def _encoder_of(definition: str, job: uuid.UUID) -> Encoder:
+    # A worker keeps to the one core that Spark gave its task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
+
+
+def job_encoder(path: str | None) -> Callable[[], Encoder]:
+    """A function that gives each worker its encoder. Only the tasks of this job share what it remembers."""
+    return partial(_encoder_of, read_tokenizer(path), uuid.uuid4())
