@@ -6,7 +6,8 @@ numbers do not depend on their order, so a fit gives the same trees however its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -26,6 +27,9 @@ _ONE_ROW = 2.0**35
 COARSE_FACTOR = 2.0**41 + 1
 COARSE_LIMIT = 1e30
 
+# From this many rows per cell on, one joint histogram of two features is faster than a histogram of each.
+_ROWS_PER_JOINT_CELL = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -130,15 +134,30 @@ def running_totals(
     bins: Sequence[np.ndarray], n_bins: np.ndarray, nodes: np.ndarray, n_nodes: int, packed: np.ndarray
 ) -> np.ndarray:
     """For each node, the total of ``packed`` through every bin, one of the given features after the other."""
-    stride = int(n_bins.max(initial=1))
-    starts = nodes.astype(np.min_scalar_type((n_nodes + 1) * stride)) * stride
     totals = np.empty((n_nodes, n_bins.sum()))
-    for column, width, end in zip(bins, n_bins, n_bins.cumsum()):
-        histogram = np.bincount(starts + column, packed, n_nodes * stride).reshape(n_nodes, stride)
-        histogram[:, :width].cumsum(axis=1, out=totals[:, end - width : end])
+    for histogram, end in zip(_histograms(bins, n_bins, nodes, n_nodes, packed), n_bins.cumsum()):
+        histogram.cumsum(axis=1, out=totals[:, end - histogram.shape[1] : end])
     return totals
 
 
+def _histograms(
+    bins: Sequence[np.ndarray], n_bins: np.ndarray, nodes: np.ndarray, n_nodes: int, packed: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Each feature's totals by node and bin. Where rows are many, two features are counted in one go."""
+    waiting = list(zip(bins, n_bins.tolist()))
+    while waiting:
+        joint_cells = n_nodes * math.prod(width for _, width in waiting[:2])
+        n_features = 2 if joint_cells * _ROWS_PER_JOINT_CELL <= len(nodes) else 1
+        taken, waiting = waiting[:n_features], waiting[n_features:]
+        histogram = np.zeros((n_nodes, *(width for _, width in taken)))
+        cells = nodes.astype(np.promote_types(np.uint16, np.min_scalar_type(histogram.size)))
+        for column, width in taken:
+            cells *= width
+            cells += column
+        np.add.at(histogram.reshape(-1), cells, packed)
+        yield from [histogram] if len(taken) == 1 else [histogram.sum(axis=2), histogram.sum(axis=1)]
+
+
 class Choices(NamedTuple):
     """Each node's best split: its feature, first bin on the right, saved loss, and column in the running totals."""
 

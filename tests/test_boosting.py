@@ -96,6 +96,18 @@ def test_a_tree_does_not_chase_a_signal_that_unfinished_trees_have_taken():
     assert [tree.splits[0].feature for tree in trees] == [0] * 8 + [1] * 8
 
 
+@pytest.mark.parametrize("n_rows", [0, 50, 100_000])
+def test_running_totals_are_the_same_whether_features_are_counted_alone_or_in_pairs(n_rows):
+    random, n_bins = np.random.default_rng(n_rows), np.array([64, 1, 255, 255, 7, 2, 3])
+    bins = [random.integers(0, width, n_rows, np.uint8) for width in n_bins]
+    nodes, packed = random.integers(0, 3, n_rows), histograms.pack(random.normal(0, 1e4, n_rows), np.zeros(n_rows))
+    expected = [
+        np.hstack([np.bincount(row, packed * (nodes == node), width).cumsum() for row, width in zip(bins, n_bins)])
+        for node in range(3)
+    ]
+    np.testing.assert_array_equal(histograms.running_totals(bins, n_bins, nodes, 3, packed), expected)
+
+
 def test_series_trees_are_those_of_greedy_boosting():
     series = [planted(n_rows, seed=n_rows) for n_rows in (300, 1, 120)]
     batch = [SeriesRows(np.zeros(len(sales), np.uint32), sales, columns, columns) for columns, sales in series]
