@@ -38,14 +38,20 @@ def read_prices(spark: SparkSession, data_dir: str, path: str | None = None) ->
 
 
 def load_histories(
-    spark: SparkSession, data_dir: str, with_prices: bool = True, prices: str | None = None, by_series: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    with_prices: bool = True,
+    prices: str | None = None,
+    by_series: bool = True,
+    with_sales: bool = True,
 ) -> Histories:
-    """All series of the raw tables. Jobs that use no price feature need not read the ``prices``."""
+    """All series of the raw tables. A job need not read the ``prices``, or the day columns, if it uses none."""
     return Histories.from_tables(
         read_wide_sales(spark, data_dir),
         read_input(spark, data_dir, "retail_calendar"),
         read_prices(spark, data_dir, prices) if with_prices else None,
         by_series,
+        with_sales,
     )
 
 

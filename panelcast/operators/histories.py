@@ -60,9 +60,14 @@ class Histories:
 
     @classmethod
     def from_tables(
-        cls, sales: DataFrame, calendar: DataFrame, prices: DataFrame | None = None, by_series: bool = True
+        cls,
+        sales: DataFrame,
+        calendar: DataFrame,
+        prices: DataFrame | None = None,
+        by_series: bool = True,
+        with_sales: bool = True,
     ) -> Histories:
-        """Combine the three raw tables. Without ``prices`` every price is null.
+        """Combine the three raw tables. Without ``prices`` every price is null; unless ``with_sales``, every sale is.
 
         A job that neither joins nor groups by series turns ``by_series`` off, and the sales stay where they are read.
         """
@@ -81,7 +86,7 @@ class Histories:
         history = f"explode(array(CAST(array({cells}) AS array<bigint>))) AS history"
         spark = sales.sparkSession
         n_tasks = task_count(spark, sales) if prices is None else task_count(spark, sales, prices)
-        series = sales.selectExpr(*ID_COLUMNS, history)
+        series = sales.selectExpr(*ID_COLUMNS, history if with_sales else "CAST(NULL AS array<bigint>) AS history")
         if by_series:
             series = series.repartition(n_tasks, *SERIES_KEYS)
         return cls(

@@ -9,11 +9,14 @@ from panelcast.functions.history import LAGS, WINDOWS
 from panelcast.functions.numbers import floor_at_zero
 from panelcast.operators.features import drop_warm_up, zero_filled
 from panelcast.operators.histories import day_range
-from panelcast.schemas import DAY_KEYS, HISTORY_FEATURES
+from panelcast.schemas import DAY_KEYS, HISTORY_FEATURES, PRICE_FEATURES
 
 
 def _on_every_day(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    histories = load_histories(spark, data_dir)
+    """The columns ``names`` of every series and day. Sales and prices are read only if these depend on them."""
+    with_prices = any(name in PRICE_FEATURES for name in names)
+    with_sales = any(name in ("sales", *HISTORY_FEATURES) for name in names)
+    histories = load_histories(spark, data_dir, with_prices=with_prices, with_sales=with_sales)
     return histories.features_at(day_range(0, histories.n_days)).select(*DAY_KEYS, *names)
 
 

@@ -18,6 +18,10 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_histories(spark, data_dir).panel()
 
 
+def _panel_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_histories(spark, data_dir, with_prices=False).panel()
+
+
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series keys and the columns of the wide table that are recognised as days."""
     sales = read_wide_sales(spark, data_dir)
@@ -26,17 +30,17 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell of the wide table, zeros and nulls included."""
-    return _panel(spark, data_dir).select(*ID_COLUMNS, "d", "sales")
+    return _panel_without_prices(spark, data_dir).select(*ID_COLUMNS, "d", "sales")
 
 
 def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell with its date, retail week, event and benefit days."""
-    return _panel(spark, data_dir).select(*SERIES_KEYS, "sales", *schemas.CALENDAR.names)
+    return _panel_without_prices(spark, data_dir).select(*SERIES_KEYS, "sales", *schemas.CALENDAR.names)
 
 
 def join_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day with its week's own price, null where none is listed."""
-    return _panel(spark, data_dir).select(*DAY_KEYS, "wm_yr_wk", "sell_price")
+    return load_histories(spark, data_dir, with_sales=False).days().select(*DAY_KEYS, "wm_yr_wk", "sell_price")
 
 
 def filter_store(spark: SparkSession, data_dir: str, *, store: str = defaults.STORE) -> DataFrame:
@@ -46,7 +50,7 @@ def filter_store(spark: SparkSession, data_dir: str, *, store: str = defaults.ST
 
 def filter_series(spark: SparkSession, data_dir: str, *, item: str | None = None) -> DataFrame:
     """One item's history in every store; by default the item of the best-selling series."""
-    days = _panel(spark, data_dir).select(*DAY_KEYS, "sales")
+    days = _panel_without_prices(spark, data_dir).select(*DAY_KEYS, "sales")
     if item is not None:
         return days.where(F.col("item_id") == item)
     return days.join(F.broadcast(best_sellers(days, 1)), "item_id", "left_semi").select(days.columns)
@@ -54,7 +58,8 @@ def filter_series(spark: SparkSession, data_dir: str, *, item: str | None = None
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales in the order of series and date, numbered within each series."""
-    return with_positions(_panel(spark, data_dir)).select(*DAY_KEYS, "row_no", "sales").orderBy(DAY_KEYS)
+    days = with_positions(_panel_without_prices(spark, data_dir))
+    return days.select(*DAY_KEYS, "row_no", "sales").orderBy(DAY_KEYS)
 
 
 def head_rows(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:

@@ -19,6 +19,8 @@ from panelcast.operators.features import add_features, drop_warm_up
 from panelcast.operators.histories import Histories
 from panelcast.plans import backtests, forecasting, preparation, profiling, sales_analysis
 from panelcast.plans.steps import scores
+from panelcast.plans.steps.features import day_of_week, lag_features, price_change
+from panelcast.plans.steps.panel import join_prices, unpivot_days
 from panelcast.sources.tables import read_input, read_wide_sales
 from tests.comparing import assert_same_rows
 from tests.tables import date_of, write_history
@@ -167,6 +169,19 @@ def test_a_report_without_any_step_per_series_does_not_shuffle_the_series(spark,
     assert "hashpartitioning(store_id" not in plan_of(sales_analysis.calendar_effects(spark, awkward_dir), capsys)
 
 
+@pytest.mark.parametrize("step, reads_sales, reads_prices", [
+    (day_of_week, False, False),
+    (price_change, False, True),
+    (lag_features, True, False),
+    (join_prices, False, True),
+    (unpivot_days, True, False),
+])
+def test_a_step_reads_only_the_sales_and_prices_it_uses(spark, awkward_dir, capsys, step, reads_sales, reads_prices):
+    step(spark, awkward_dir).explain("formatted")
+    scanned = " ".join(re.findall("ReadSchema: .*", capsys.readouterr().out))
+    assert ("d_1:" in scanned, "sell_price:" in scanned) == (reads_sales, reads_prices)
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, awkward_dir, monkeypatch):
     n_bytes = sum(path.stat().st_size for path in Path(awkward_dir, "sales_wide.parquet").iterdir())
     monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", n_bytes / 99.5)
