@@ -3,14 +3,17 @@
 Between unit vectors a cosine threshold is a distance, epsilon. The vectors are sorted by their cells in a grid of
 that width on the leading principal axes. Two intervals of this sequence hold no link if their cells lie apart, and
 otherwise are joined part by part. Spark does so down to pairs of blocks, and each task goes on within its pair.
+
+A block has many partners. So it is written once to the shared folder, and only the numbers of a pair are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +25,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import TALLIES, LinkTally, classes_of_copies, with_components
 from panelcast.llm.prefix_sums import with_prefix_sums
 from panelcast.llm.texts import arrow_schema
-from panelcast.runtime import checkpointed, ship_package
-
-BLOCKS = "block long, content struct<nodes: binary, copies: binary, vectors: binary>"
+from panelcast.runtime import checkpointed, scratch_path, ship_package, task_count
+from panelcast.sources import files, task_files
 
 FAN_OUT = 16
 """How many parts Spark splits an interval of blocks into."""
@@ -35,6 +37,11 @@ MAX_AXIS_WIDTH = 1024
 LEAF_ROWS = 512
 """Intervals of at most this length are compared by one matrix product."""
 
+SKETCH_SHARE = 0.36
+"""The share of the principal axes on which two vectors are compared first. Few false pairs are close on so many."""
+
+PAIRS_PER_TASK = 1024
+
 
 @dataclass(frozen=True)
 class GridSettings:
@@ -61,7 +68,8 @@ def embedding_dedup(
 
     Two vectors are linked if their cosine, in double precision, is at least the threshold; no such pair is missed.
     ``component_id`` is the smallest id that links lead to, and only that vector is ``kept``. The grid saves work only
-    where the vectors spread over several cells. Vectors that are spread evenly over many dimensions are all compared.
+    where the vectors spread over several cells. Vectors that are spread evenly over many dimensions are all compared,
+    if only on their leading axes.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, has no links, and vectors of different
     lengths have none between them. Rows without an id are left out. Rows that share an id are one vector, the
@@ -100,7 +108,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _principal_axes(nodes: DataFrame, length: int, n_axes: int) -> np.ndarray:
-    """The leading eigenvectors, as columns, of the covariance of all unit vectors."""
+    """The leading eigenvectors, as columns, of the covariance of all unit vectors: the grid's and the sketches'."""
     width = min(length, MAX_AXIS_WIDTH)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,39 +121,48 @@ def _principal_axes(nodes: DataFrame, length: int, n_axes: int) -> np.ndarray:
     entries = nodes.select("vector").mapInArrow(moments, "entry long, value double").groupBy("entry").sum("value")
     sums = entries.toArrow().sort_by("entry")[1].to_numpy().reshape(width + 1, width + 1)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
-    return np.pad(np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :n_axes], [(0, length - width), (0, 0)])
+    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, : max(n_axes, int(SKETCH_SHARE * width))]
+
+
+def _coordinates(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return _unit(vectors)[:, : len(axes)] @ axes
 
 
 def _join(nodes: DataFrame, length: int, n_nodes: int, settings: GridSettings) -> DataFrame:
     """The link tallies of the nodes whose vectors have one ``length``."""
-    axes = _principal_axes(nodes, length, settings.n_axes)
-    cells = [f"cell_{axis}" for axis in range(axes.shape[1])]
+    spark, axes = nodes.sparkSession, _principal_axes(nodes, length, settings.n_axes)
+    grid_axes, layout = axes[:, : settings.n_axes], arrow_schema(TALLIES)
+    cells = [f"cell_{axis}" for axis in range(grid_axes.shape[1])]
+    folder = files.qualified(spark, scratch_path(spark, "vector-blocks"))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grid = np.floor(_unit(_matrix(batch["vector"])) @ axes / settings.epsilon).astype(np.int32)
+            grid = np.floor(_coordinates(_matrix(batch["vector"]), grid_axes) / settings.epsilon).astype(np.int32)
             yield pa.record_batch([batch["node"], *grid.T], ["node", *cells])
 
-    def bundle(rows):
-        rows = rows.sort_by("rank_before")
-        content = (rows["node"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["vector"]))
-        return pa.table([rows["block"][:1], [tuple(part.tobytes() for part in content)]], schema=block_layout)
+    def store(rows):
+        with task_files.creating(f"{folder}/{rows['block'][0].as_py()}") as stream:
+            stream.write(pickle.dumps(_Block.of(rows.sort_by("rank_before"), axes, len(cells))))
+        return rows.select(["block"])[:1]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            left = _Block.of(pair["left_content"], axes)
-            right = left if pair["left"] == pair["right"] else _Block.of(pair["right_content"], axes)
+        @lru_cache(2)
+        def load(number: int) -> _Block:
+            return pickle.loads(task_files.read(f"{folder}/{number}"))
+
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            left = load(pair["left"])
+            right = left if pair["left"] == pair["right"] else load(pair["right"])
             yield pa.record_batch(_tally(left, right, settings).rows(), schema=layout)
 
-    block_layout, layout = arrow_schema(BLOCKS), arrow_schema(TALLIES)
     located = checkpointed(nodes.mapInArrow(locate, ", ".join(["node long", *(f"{cell} int" for cell in cells)])))
     ranked = with_prefix_sums(located, [], [*cells, "node"], {"rank": F.lit(1)})
     ranked = checkpointed(ranked.withColumn("block", F.expr(f"rank_before div {settings.block_rows}")))
-    blocks = checkpointed(nodes.join(ranked.drop(*cells), "node").groupBy("block").applyInArrow(bundle, BLOCKS))
-    pairs = nearby_blocks(ranked, cells, math.ceil(n_nodes / settings.block_rows))
-    for side in ("left", "right"):
-        pairs = pairs.join(blocks.toDF(side, f"{side}_content").hint("merge"), side)
-    return pairs.mapInArrow(compare, TALLIES)
+    n_blocks = nodes.join(ranked.drop(*cells), "node").groupBy("block").applyInArrow(store, "block long").count()
+    pairs = checkpointed(nearby_blocks(ranked, cells, n_blocks))
+    # A pair is two numbers but much work, so Spark cannot size these tasks by their bytes.
+    n_tasks = max(task_count(spark), math.ceil(pairs.count() / PAIRS_PER_TASK))
+    return pairs.repartitionByRange(n_tasks, "left", "right").sortWithinPartitions("left").mapInArrow(compare, TALLIES)
 
 
 def nearby_blocks(ranked: DataFrame, cells: list[str], n_blocks: int) -> DataFrame:
@@ -168,52 +185,74 @@ def nearby_blocks(ranked: DataFrame, cells: list[str], n_blocks: int) -> DataFra
     return pairs
 
 
+class _Interval(NamedTuple):
+    """Consecutive ``rows`` of a block, their bounding box on the grid's axes, and their halves if they are many."""
+
+    rows: slice
+    low: np.ndarray
+    high: np.ndarray
+    halves: list[_Interval]
+
+    @classmethod
+    def of(cls, coordinates: np.ndarray, start: int, stop: int) -> _Interval:
+        own, middle = coordinates[start:stop], (start + stop) // 2
+        halves = [cls.of(coordinates, start, middle), cls.of(coordinates, middle, stop)] if len(own) > LEAF_ROWS else []
+        return cls(slice(start, stop), own.min(axis=0), own.max(axis=0), halves)
+
+
 class _Block(NamedTuple):
+    """Consecutive vectors of the grid order.
+
+    A sketch holds a unit vector's leading coordinates and the length of what they leave out. By the Cauchy-Schwarz
+    inequality, the product of two sketches is never less than the cosine of their vectors.
+    """
+
     nodes: np.ndarray
     copies: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
-    rough_units: np.ndarray
-    coordinates: np.ndarray
+    sketches: np.ndarray
+    whole: _Interval
 
     @classmethod
-    def of(cls, content: dict[str, bytes], axes: np.ndarray) -> _Block:
-        vectors = np.frombuffer(content["vectors"]).reshape(-1, len(axes))
-        nodes, copies = (np.frombuffer(content[name], np.int64) for name in ("nodes", "copies"))
-        units = _unit(vectors)
-        return cls(nodes, copies, vectors, np.linalg.norm(vectors, axis=1), units.astype(np.float32), axes.T @ units.T)
-
-
-def _halves(rows: slice) -> list[slice]:
-    middle = (rows.start + rows.stop) // 2
-    return [slice(rows.start, middle), slice(middle, rows.stop)] if rows.stop - rows.start > LEAF_ROWS else [rows]
+    def of(cls, rows: pa.Table, axes: np.ndarray, n_grid_axes: int) -> _Block:
+        vectors = _matrix(rows["vector"])
+        coordinates = _coordinates(vectors, axes)
+        # The small term keeps rounding from shortening the remainder.
+        left_out = np.sqrt((1 - np.square(coordinates).sum(axis=1)).clip(0) + 1e-12)
+        return cls(
+            nodes=rows["node"].to_numpy(),
+            copies=rows["copies"].to_numpy(),
+            vectors=vectors,
+            norms=np.linalg.norm(vectors, axis=1),
+            sketches=np.column_stack([coordinates, left_out]).astype(np.float32),
+            whole=_Interval.of(coordinates[:, :n_grid_axes], 0, len(rows)),
+        )
 
 
 def _nearby_intervals(left: _Block, right: _Block, epsilon: float) -> Iterator[tuple[slice, slice]]:
-    """Pairs of short intervals whose bounding boxes on the principal axes are within ``epsilon``."""
-    pending = [(slice(0, len(left.nodes)), slice(0, len(right.nodes)))]
+    """Pairs of short intervals whose bounding boxes are within ``epsilon``."""
+    pending = [(left.whole, right.whole)]
     while pending:
         first, second = pending.pop()
-        here, there = left.coordinates[:, first], right.coordinates[:, second]
-        gaps = np.maximum(here.min(axis=1) - there.max(axis=1), there.min(axis=1) - here.max(axis=1))
-        if (left is right and first.start >= second.stop) or np.linalg.norm(gaps.clip(0)) > epsilon:
+        gaps = np.maximum(first.low - second.high, second.low - first.high)
+        if (left is right and first.rows.start >= second.rows.stop) or np.linalg.norm(gaps.clip(0)) > epsilon:
             continue
-        parts = [(part, other) for part in _halves(first) for other in _halves(second)]
-        if len(parts) == 1:
-            yield first, second
+        if first.halves or second.halves:
+            pending += [(part, other) for part in first.halves or [first] for other in second.halves or [second]]
         else:
-            pending += parts
+            yield first.rows, second.rows
 
 
 def _tally(left: _Block, right: _Block, settings: GridSettings) -> LinkTally:
-    """Single precision, less its greatest possible error, finds the rows that double precision then decides on."""
+    """The sketches, less their greatest possible rounding error, find the rows that whole vectors then decide on."""
     tally = LinkTally(left.nodes, left.copies, right.nodes, right.copies)
-    rough_threshold = settings.threshold - (left.vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    rough_threshold = settings.threshold - (left.sketches.shape[1] + 4) * np.finfo(np.float32).eps
     for first, second in _nearby_intervals(left, right, settings.epsilon):
-        close = left.rough_units[first] @ right.rough_units[second].T >= rough_threshold
-        if close.any():
-            rows = first.start + np.flatnonzero(close.any(axis=1))
-            columns = second.start + np.flatnonzero(close.any(axis=0))
+        bounds = left.sketches[first] @ right.sketches[second].T
+        if len(suspects := np.flatnonzero(bounds.max(axis=1) >= rough_threshold)):
+            rows = first.start + suspects
+            columns = second.start + np.flatnonzero(bounds[suspects].max(axis=0) >= rough_threshold)
             cosines = left.vectors[rows] @ right.vectors[columns].T / np.outer(left.norms[rows], right.norms[columns])
             row, column = np.nonzero((cosines >= settings.threshold) & (left is not right or rows[:, None] < columns))
             tally.add(rows[row], columns[column])

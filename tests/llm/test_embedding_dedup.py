@@ -42,6 +42,16 @@ def test_unusable_vectors_link_with_nothing_and_the_threshold_itself_links(spark
     assert result == {key: (0, key) for key, _ in rows if key is not None} | linked
 
 
+def test_vectors_that_the_leading_axes_do_not_see_are_still_told_apart(spark):
+    rng = np.random.default_rng(0)
+    usual = np.hstack([rng.normal(size=(2000, 32)), np.zeros((2000, 32))])
+    angles = np.cumsum([0, math.acos(0.95 + 1e-9), math.acos(0.95 - 1e-9)])
+    unusual = np.column_stack([np.zeros((3, 62)), np.cos(angles), np.sin(angles)])
+    rows = table(spark, enumerate(np.vstack([unusual, usual])), VECTORS)
+    linked = embedding_dedup(rows, settings=GridSettings(block_rows=700)).where("n_links > 0")
+    assert sorted(map(tuple, linked.collect())) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
 def test_only_blocks_in_neighbouring_cells_are_paired(spark):
     ranked = spark.range(300).selectExpr("id as block", "int(id) as cell")
     expected = [(left, right) for left in range(300) for right in (left, left + 1) if right < 300]
