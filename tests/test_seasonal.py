@@ -69,7 +69,8 @@ def test_a_failed_fit_falls_back_to_the_mean(monkeypatch):
         raise np.linalg.LinAlgError
 
     monkeypatch.setattr(np.linalg, "solve", fail)
-    model = seasonal.fit_series(DAYS[:100], DAYS[:100] % 2.0, np.full(100, -1), seasonal.SeasonalSettings())
+    no_holidays = np.zeros((100, 1), bool)
+    model = seasonal.fit_series(DAYS[:100], DAYS[:100] % 2.0, no_holidays, seasonal.SeasonalSettings())
     assert (model["method"], model["level"]) == ("mean", 0.5)
 
 
