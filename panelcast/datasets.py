@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from panelcast import defaults, schemas
 from panelcast.operators.histories import Histories
 from panelcast.operators.requests import check_batches, check_requests
-from panelcast.runtime import task_count
 from panelcast.sources.csv_files import read_csv, read_header
 from panelcast.sources.tables import read_input, read_table, read_wide_sales, table_path, write_table
 
@@ -105,12 +104,13 @@ def checked_batches(spark: SparkSession, data_dir: str, keep_empty: bool = False
 
 
 def write_with_quarantine(rows: DataFrame, accepted: Sink, rejected: Sink) -> tuple[DataFrame, DataFrame]:
-    """Compute ``rows`` once, and write those without and those with an ``error`` to their own tables."""
-    rows, has_error = rows.coalesce(task_count(rows.sparkSession, rows)).persist(), F.col("error").isNotNull()
-    try:
-        return tuple(
-            write_table(rows.where(condition).select(columns), path)
-            for condition, (path, columns) in ((~has_error, accepted), (has_error, rejected))
-        )
-    finally:
-        rows.unpersist()
+    """Compute ``rows`` once, and write those without and those with an ``error`` to their own tables.
+
+    The rows are stored as they are partitioned. Coalescing would chain many partitions in one task, which holds
+    the memory of each one's aggregation and Python steps until the last is done.
+    """
+    rows, has_error = write_table(rows), F.col("error").isNotNull()
+    return tuple(
+        write_table(rows.where(condition).select(columns), path)
+        for condition, (path, columns) in ((~has_error, accepted), (has_error, rejected))
+    )

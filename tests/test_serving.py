@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from panelcast import schemas
+from panelcast.datasets import write_with_quarantine
 from panelcast.equivalent_sql import sql_for
 from panelcast.models import scoring
 from panelcast.operators.requests import FIELDS, check_batches, check_requests
@@ -145,3 +148,14 @@ def test_generated_requests_pass_validation_with_the_same_values(spark, awkward_
     requests = serving.next_day_requests(spark, awkward_dir, output=str(tmp_path / "requests"))
     checked = check_requests(spark.read.text(str(tmp_path / "requests")).toDF("body")).where("error IS NULL")
     assert sorted(checked.select(FIELDS).collect()) == sorted(requests.select(FIELDS).collect())
+
+
+def test_writing_with_a_quarantine_gives_every_partition_its_own_task(spark):
+    def name_the_task(batches):
+        for _ in batches:
+            yield pa.record_batch({"task": [TaskContext.get().taskAttemptId()], "error": pa.nulls(1, pa.string())})
+
+    n_parts = spark.sparkContext.defaultParallelism + 12
+    rows = spark.range(0, n_parts, 1, n_parts).mapInArrow(name_the_task, "task long, error string")
+    accepted, rejected = write_with_quarantine(rows, (None, ["task"]), (None, ["task", "error"]))
+    assert (accepted.distinct().count(), rejected.count()) == (n_parts, 0)
