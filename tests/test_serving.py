@@ -159,3 +159,12 @@ def test_writing_with_a_quarantine_gives_every_partition_its_own_task(spark):
     rows = spark.range(0, n_parts, 1, n_parts).mapInArrow(name_the_task, "task long, error string")
     accepted, rejected = write_with_quarantine(rows, (None, ["task"]), (None, ["task", "error"]))
     assert (accepted.distinct().count(), rejected.count()) == (n_parts, 0)
+
+
+def test_requests_are_scored_in_a_session_with_the_default_number_of_partitions(spark, medium_dir):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert_same_rows(serving.score_requests(spark, medium_dir), run_sql(sql_for("score_requests"), medium_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
