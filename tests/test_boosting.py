@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -223,3 +224,20 @@ def test_a_series_forecast_depends_on_its_own_training_rows_alone(matrix):
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError):
         TreeSettings(**changes)
+
+
+def test_binning_never_holds_a_partition_at_its_full_width(tmp_path):
+    (columns, sales), first, held = planted(2000), training._Pass(tmp_path.as_uri()), []
+    cuts, zeros = [histograms.cuts_of(column, 64) for column in columns], np.zeros(len(sales), np.int32)
+    first.save(0, {1: Booster(Progress(UNSAMPLED, 0, 0, 0.0, 1.0, np.array([len(edges) + 1 for edges in cuts])), cuts)})
+    batch = pa.record_batch(dict(zip(FEATURES, columns), period=zeros, day=zeros, row_hash=zeros, sales=sales))
+
+    def copies():
+        for _ in range(50):
+            yield batch.take(np.arange(len(batch)))
+            held.append(pa.total_allocated_bytes())
+
+    (found,) = training._bin_partition(first, copies())
+    assert held[-1] - held[0] < 50 * batch.nbytes / 3
+    block = pickle.loads(found["block"][0].as_py())
+    np.testing.assert_array_equal(block.bins, np.tile(histograms.binned(columns, cuts), 50))
