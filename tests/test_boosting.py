@@ -241,3 +241,8 @@ def test_binning_never_holds_a_partition_at_its_full_width(tmp_path):
     assert held[-1] - held[0] < 50 * batch.nbytes / 3
     block = pickle.loads(found["block"][0].as_py())
     np.testing.assert_array_equal(block.bins, np.tile(histograms.binned(columns, cuts), 50))
+
+
+@pytest.mark.parametrize("n_rows, n_parts", [(15_000, 2), (1_000_000, 12), (13_000_000, 24), (24_000_000, 24)])
+def test_the_last_tasks_of_a_large_pass_leave_no_core_idle(n_rows, n_parts):
+    assert training._part_count(n_rows, training.MAX_TASK_ROWS, n_cores=12) == n_parts
