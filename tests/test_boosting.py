@@ -246,3 +246,11 @@ def test_binning_never_holds_a_partition_at_its_full_width(tmp_path):
 @pytest.mark.parametrize("n_rows, n_parts", [(15_000, 2), (1_000_000, 12), (13_000_000, 24), (24_000_000, 24)])
 def test_the_last_tasks_of_a_large_pass_leave_no_core_idle(n_rows, n_parts):
     assert training._part_count(n_rows, training.MAX_TASK_ROWS, n_cores=12) == n_parts
+
+
+def test_the_histograms_of_many_rows_stay_on_the_executors(matrix, monkeypatch):
+    settings = TreeSettings(n_trees=8, max_depth=2)
+    expected = fit_everything(matrix, settings)
+    monkeypatch.setattr(training, "MAX_COLLECTED_ROWS", 1000)
+    monkeypatch.setattr(Booster, "advance", lambda *_: pytest.fail("The histograms were collected."))
+    assert fit_everything(matrix, settings) == expected
