@@ -68,5 +68,6 @@ def head_rows(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFram
 
 
 def panel_as_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the panel of all stores as CSV."""
-    return write_csv(_panel(spark, data_dir), output or scratch_path(spark, "panel"))
+    """Write the panel of all stores as CSV, compressed if it is large."""
+    histories = load_histories(spark, data_dir)
+    return write_csv(histories.panel(), output or scratch_path(spark, "panel"), n_rows=histories.n_rows)

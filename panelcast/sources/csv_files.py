@@ -12,6 +12,8 @@ from panelcast import schemas
 from panelcast.functions.calendar import DATE_FORMAT, parse_date
 from panelcast.sources.files import check_replaceable
 
+MAX_PLAIN_ROWS = 5_000_000  # about half a gigabyte of panel rows
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -22,6 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -85,14 +88,18 @@ def read_csv(
     return _with_empty_ids(rows.withColumns(dates).selectExpr(*typed))
 
 
-def write_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = (), n_rows: int = 0) -> DataFrame:
     """Write ``rows`` in place of earlier output and return them as read back with their types.
 
     Sorted rows stay sorted: the part files follow each other in name order. The columns ``folder_by`` name
-    subfolders and are not part of the files.
+    subfolders and are not part of the files. If the expected ``n_rows`` exceed ``MAX_PLAIN_ROWS``, the files are
+    compressed with gzip.
     """
     spark = rows.sparkSession
     check_replaceable(spark, path)
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").partitionBy(*folder_by).csv(path)
+    compression = _GZIP if n_rows > MAX_PLAIN_ROWS else {}
+    rows.write.mode("overwrite").options(**_DIALECT, **compression, emptyValue="").partitionBy(*folder_by).csv(path)
     schema = StructType([field for field in rows.schema if field.name not in folder_by])
-    return _with_empty_ids(_reader(spark, _has_quoted_line_breaks(spark, path)).schema(schema).csv(path))
+    # A compressed file is read by one task anyway, so there is no need to look for line breaks.
+    multiline = bool(compression) or _has_quoted_line_breaks(spark, path)
+    return _with_empty_ids(_reader(spark, multiline).schema(schema).csv(path))
