@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType
+
+from panelcast.runtime import ship_package
+from panelcast.schemas import DOUBLE, STRING, struct_of
 
 LEVELS = {"state": "state_id", "store": "store_id", "category": "cat_id", "department": "dept_id", "item": "item_id"}
+CROSSED_KEYS = ["place_level", "product_level", "place", "product"]
+_GROUPS_PER_BATCH = 1000
 
 
 def at_levels(rows: DataFrame, *levels: str) -> DataFrame:
@@ -23,3 +37,46 @@ def at_crossed_levels(rows: DataFrame) -> DataFrame:
     for side, levels in (("place", ["state", "store"]), ("product", ["category", "department", "item"])):
         rows = at_levels(rows, *levels).withColumnsRenamed({"level": f"{side}_level", "member": side})
     return rows
+
+
+def naive_scales(series: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``scale`` of every crossed group: the RMSE of repeating each day's summed sales on the next day.
+
+    ``series`` has the ids and ``units``, equally long arrays of daily sales in which returns count as 0. A group's
+    history starts with its first sale, and a day is unknown if it is so in all of its series. Histories are added
+    as whole arrays, first within each partition, so that no daily row is ever repeated or shuffled.
+    """
+    ship_package(series.sparkSession)
+    sums = _of_summed_units(at_crossed_levels(series), "units", ArrayType(DOUBLE), np.asarray)
+    return _of_summed_units(sums.repartition(n_tasks, *CROSSED_KEYS), "scale", DOUBLE, _naive_error)
+
+
+def _of_summed_units(rows: DataFrame, name: str, kind: DataType, finish: Callable[[np.ndarray], object]) -> DataFrame:
+    """One row per partition and group, with what ``finish`` makes of the group's summed ``units`` there."""
+    schema = struct_of(**dict.fromkeys(CROSSED_KEYS, STRING), **{name: kind})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby(_keyed_units(batches), itemgetter(0))
+        totals = ((*keys, finish(reduce(_add_known, map(itemgetter(1), run)))) for keys, run in runs)
+        while some := list(islice(totals, _GROUPS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), to_arrow_schema(schema))
+
+    return rows.select(*CROSSED_KEYS, "units").sortWithinPartitions(CROSSED_KEYS).mapInArrow(add_up, schema)
+
+
+def _keyed_units(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each row's group and its units, floored at 0 and with NaN for an unknown day."""
+    for batch in filter(len, batches):
+        units = np.maximum(batch["units"].flatten().to_numpy(zero_copy_only=False), 0.0)
+        yield from zip(zip(*(batch[name].tolist() for name in CROSSED_KEYS)), units.reshape(len(batch), -1))
+
+
+def _add_known(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    # No value is negative, so the sum is the greatest of the three wherever both are known.
+    return np.fmax(first + second, np.fmax(first, second))
+
+
+def _naive_error(units: np.ndarray) -> float | None:
+    steps = np.diff(units[np.logical_or.accumulate(units > 0)])
+    steps = steps[~np.isnan(steps)]
+    return float(np.sqrt(np.square(steps).mean())) if len(steps) else None

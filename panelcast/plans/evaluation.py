@@ -14,7 +14,7 @@ from panelcast.functions.numbers import blend, floor_at_zero
 from panelcast.models.recursive import forecast_recursively
 from panelcast.models.scoring import error_curves, with_prediction
 from panelcast.operators.features import drop_warm_up, to_matrix
-from panelcast.operators.hierarchy import LEVELS, at_crossed_levels, at_levels
+from panelcast.operators.hierarchy import CROSSED_KEYS, LEVELS, at_crossed_levels, at_levels, naive_scales
 from panelcast.operators.histories import day_range
 from panelcast.operators.tree_tables import with_stopping_point
 from panelcast.runtime import checkpointed
@@ -131,34 +131,24 @@ def scaled_error_by_hierarchy(
     actual = to_matrix(drop_warm_up(histories.features_at(day_range(first_day, horizon))))
     forecast = forecast_recursively(histories, forest, horizon, first_day)
     scored = checkpointed(actual.join(forecast.hint("merge"), DAY_KEYS).select(*ids, "date", "sales", "prediction"))
-    is_weighed = (F.col("day_no") >= first_day - horizon) & (F.col("sell_price") > 0)
-    history = histories.only(scored.select(SERIES_KEYS).distinct()).days_at(day_range(0, max(first_day, 0))).select(
-        *ids,
-        "date",
-        floor_at_zero("sales").alias("units"),
-        F.when(is_weighed, floor_at_zero("sales") * F.col("sell_price")).alias("revenue"),
+    kept, n_before = histories.only(scored.select(SERIES_KEYS).distinct()), max(first_day, 0)
+    units = kept.series.select(*ids, F.slice("history", 1, n_before).alias("units"))
+    revenue = F.when(F.col("sell_price") > 0, floor_at_zero("sales") * F.col("sell_price"))
+    weighed_days = kept.days_at(day_range(max(n_before - horizon, 0), min(horizon, n_before)))
+    revenues = weighed_days.groupBy(ids).agg(F.sum(revenue).alias("revenue"))
+
+    level, group = ["place_level", "product_level"], CROSSED_KEYS
+    weights = at_crossed_levels(revenues).groupBy(group).agg(
+        F.count("*").alias("n_series"), metrics.total("revenue").alias("revenue")
     )
-
-    level, group = ["place_level", "product_level"], ["place_level", "product_level", "place", "product"]
-    in_time = Window.partitionBy(group).orderBy("date")
-    step = F.when(F.datediff("date", F.lag("date").over(in_time)) == 1, F.col("units") - F.lag("units").over(in_time))
     groups = checkpointed(
-        at_crossed_levels(history.unionByName(scored, allowMissingColumns=True))
+        at_crossed_levels(scored)
         .groupBy(*group, "date")
-        .agg(
-            F.count("*").alias("n_series"),
-            *(F.sum(name).alias(name) for name in ("units", "revenue", "sales", "prediction")),
-        )
-        .withColumn("units", F.when(F.max("units").over(in_time) > 0, F.col("units")))
-        .withColumn("step", step)
+        .agg(*(F.sum(name).alias(name) for name in ("sales", "prediction")))
         .groupBy(group)
-        .agg(
-            F.max("n_series").alias("n_series"),
-            F.count("sales").cast("int").alias("n_days"),
-            metrics.rmse("prediction").alias("rmse"),
-            F.sqrt(F.avg(F.pow("step", 2))).alias("scale"),
-            metrics.total("revenue").alias("revenue"),
-        )
+        .agg(F.count("sales").cast("int").alias("n_days"), metrics.rmse("prediction").alias("rmse"))
+        .join(weights.hint("merge"), group)
+        .join(naive_scales(units, histories.n_tasks).hint("merge"), group)
         .withColumn("rmsse", F.try_divide("rmse", "scale"))
     )
     weighted = F.try_divide(F.sum(F.col("rmsse") * F.col("revenue")), F.sum("revenue")).alias("level_wrmsse")
