@@ -2,12 +2,14 @@
 
 The form follows Taylor and Letham, "Forecasting at Scale" (2018). A fit turns one series, which is no
 longer than the calendar, into one row of coefficients. Forecasts are column expressions over that
-row, so they need neither Python nor a new fit.
+row, so they need neither Python nor a new fit. Only for whole histories does the fit itself also trace
+the trend and the yearly waves, which are slow to add up row by row.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -49,6 +51,7 @@ MODEL = struct_of(
     trend_drift=DOUBLE,  # times the cubed days ahead: the squared margin for trend changes yet to come
 )
 MODEL_TABLE = struct_of(store_id=STRING, item_id=STRING, last_date=DATE, model=MODEL)
+_TRACED_MODEL = struct_of(model=MODEL, trend=ArrayType(DOUBLE), yearly=ArrayType(DOUBLE))
 
 
 @dataclass(frozen=True)
@@ -197,6 +200,27 @@ def observation() -> Column:
     return F.when(F.col("sales").isNotNull(), fields)
 
 
+def _fit_each(series: pa.Array, settings: SeasonalSettings, own: OwnHolidays | None = None) -> Iterator[dict]:
+    names = pa.array(HOLIDAYS)
+    for rows in series:
+        days, sales, holidays = rows.values.sort(by="day").flatten()
+        if own:
+            marks = own.indicators(days.to_numpy())
+        else:
+            marks = pc.index_in(holidays, names).fill_null(-1).to_numpy()[:, None] == np.arange(len(names))
+        yield fit_series(days.to_numpy(), sales.to_numpy().astype(float), marks, settings)
+
+
+def _traced(model: dict, days: np.ndarray) -> dict:
+    """The model with the ``trend`` and ``yearly`` that ``with_forecast`` gives on each of ``days``."""
+    trend, yearly = model["level"] + model["slope"] * (days - model["first_day"]), np.zeros(len(days))
+    for day, slope_change in model["changepoints"]:
+        trend += slope_change * np.maximum(days - day, 0)
+    for cycles, amplitude, phase in model["yearly"]:
+        yearly += amplitude * np.sin(2 * np.pi / DAYS_PER_YEAR * cycles * days + phase)
+    return {"model": model, "trend": trend, "yearly": yearly}
+
+
 def fitted_model(
     observations: Column, settings: SeasonalSettings = SeasonalSettings(), own: OwnHolidays | None = None
 ) -> Column:
@@ -204,20 +228,12 @@ def fitted_model(
 
     @F.arrow_udf(MODEL)
     def fit_seasonal(series: pa.Array) -> pa.Array:
-        names, models = pa.array(HOLIDAYS), []
-        for rows in series:
-            days, sales, holidays = rows.values.sort(by="day").flatten()
-            if own:
-                marks = own.indicators(days.to_numpy())
-            else:
-                marks = pc.index_in(holidays, names).fill_null(-1).to_numpy()[:, None] == np.arange(len(names))
-            models.append(fit_series(days.to_numpy(), sales.to_numpy().astype(float), marks, settings))
-        return pa.array(models, to_arrow_type(MODEL))
+        return pa.array(list(_fit_each(series, settings, own)), to_arrow_type(MODEL))
 
     return fit_seasonal(observations)
 
 
-def _fitted_series(rows: DataFrame, settings: SeasonalSettings, own: OwnHolidays | None = None) -> DataFrame:
+def _observed_series(rows: DataFrame) -> DataFrame:
     ship_package(rows.sparkSession)
     return (
         rows.withColumn("observation", observation())
@@ -228,10 +244,30 @@ def _fitted_series(rows: DataFrame, settings: SeasonalSettings, own: OwnHolidays
             F.collect_list("observation").alias("observations"),
         )
         .where(F.size("observations") > 0)
-        .withColumn("model", fitted_model(F.col("observations"), settings, own))
     )
 
 
+def _fitted_series(rows: DataFrame, settings: SeasonalSettings, own: OwnHolidays | None = None) -> DataFrame:
+    return _observed_series(rows).withColumn("model", fitted_model(F.col("observations"), settings, own))
+
+
+def _fitted_days(rows: DataFrame, days: Column, date: str, settings: SeasonalSettings) -> DataFrame:
+    """Fit each series, and give the columns of ``with_forecast`` for every ``position`` in its array of ``days``."""
+
+    @F.arrow_udf(_TRACED_MODEL)
+    def fit_and_trace(series: pa.Array, wanted: pa.Array) -> pa.Array:
+        traced = [_traced(model, own.values.to_numpy()) for model, own in zip(_fit_each(series, settings), wanted)]
+        return pa.array(traced, to_arrow_type(_TRACED_MODEL))
+
+    series = _observed_series(rows).withColumn("days", days).withColumn("fit", fit_and_trace("observations", "days"))
+    unfolded = series.select("*", F.posexplode_outer("days").alias("position", "day")).withColumns({
+        date: F.date_from_unix_date("day"),
+        "model": F.col("fit.model"),
+        **{name: F.get(f"fit.{name}", "position") for name in ("trend", "yearly")},
+    })
+    return _with_components(unfolded, date, F.col("trend"), F.col("yearly"))
+
+
 def fit_seasonal_models(rows: DataFrame, settings: SeasonalSettings = SeasonalSettings()) -> DataFrame:
     """One row per series with any known sales: its ``last_date`` among ``rows`` and its ``model``."""
     return _fitted_series(rows, settings).select(MODEL_TABLE.names)
@@ -239,8 +275,10 @@ def fit_seasonal_models(rows: DataFrame, settings: SeasonalSettings = SeasonalSe
 
 def fitted_history(rows: DataFrame, settings: SeasonalSettings = SeasonalSettings()) -> DataFrame:
     """The days with known sales, with the columns of ``with_forecast`` from each series' own fit."""
-    days = _fitted_series(rows, settings).select(*SERIES_KEYS, "model", F.inline_outer("observations"))
-    return with_forecast(days.withColumn("date", F.date_from_unix_date("day")), "date")
+    observed = (F.get("observations", "position")[name].alias(name) for name in ("day", "sales", "holiday"))
+    forecast = ["trend", "weekly", "yearly", "holidays", "yhat", "yhat_lower", "yhat_upper"]
+    days = _fitted_days(rows, F.col("observations.day"), "date", settings)
+    return days.select(*SERIES_KEYS, "model", *observed, "date", *forecast)
 
 
 def with_forecast(rows: DataFrame, date: str = "ds", holiday_effect: Column | None = None) -> DataFrame:
@@ -250,18 +288,27 @@ def with_forecast(rows: DataFrame, date: str = "ds", holiday_effect: Column | No
     floored, and the interval from ``yhat_lower`` to ``yhat_upper``. The ``holiday_effect`` is by default that of
     the day's federal holiday.
     """
+    day = f"unix_date({date})"
+    trend = F.expr(f"""aggregate(
+        model.changepoints, model.level + model.slope * ({day} - model.first_day),
+        (total, point) -> total + point.slope_change * greatest({day} - point.day, 0))""")
+    yearly = F.expr(f"""aggregate(
+        model.yearly, 0D,
+        (total, wave) -> total
+            + wave.amplitude * sin(2 * pi() / {DAYS_PER_YEAR}D * wave.cycles * {day} + wave.phase))""")
+    return _with_components(rows, date, trend, yearly, holiday_effect)
+
+
+def _with_components(
+    rows: DataFrame, date: str, trend: Column, yearly: Column, holiday_effect: Column | None = None
+) -> DataFrame:
     day = f"unix_date({date})"
     if holiday_effect is None:
         holiday_effect = F.get("model.holidays", F.array_position(F.lit(HOLIDAYS), holiday_name(date)).cast("int") - 1)
     components = {
-        "trend": F.expr(f"""aggregate(
-            model.changepoints, model.level + model.slope * ({day} - model.first_day),
-            (total, point) -> total + point.slope_change * greatest({day} - point.day, 0))"""),
+        "trend": trend,
         "weekly": F.col("model.weekly")[F.weekday(date)],
-        "yearly": F.expr(f"""aggregate(
-            model.yearly, 0D,
-            (total, wave) -> total
-                + wave.amplitude * sin(2 * pi() / {DAYS_PER_YEAR}D * wave.cycles * {day} + wave.phase))"""),
+        "yearly": yearly,
         "holidays": F.coalesce(holiday_effect, F.lit(0.0)),
     }
 
@@ -292,9 +339,9 @@ def history_and_forecast(
 ) -> DataFrame:
     """Each series' own fit on all of its dates and on the ``horizon`` days after them."""
     ahead = F.transform(days_ahead(horizon), lambda days: F.date_add("last_date", days))
-    days = _fitted_series(rows, settings).withColumn("ds", F.explode(F.concat("dates", ahead)))
+    days = _fitted_days(rows, F.transform(F.concat("dates", ahead), lambda date: F.unix_date(date)), "ds", settings)
     is_future = (F.col("ds") > F.col("last_date")).alias("is_future")
-    return with_forecast(days).select(*SERIES_KEYS, "ds", is_future, "yhat", "yhat_lower", "yhat_upper")
+    return days.select(*SERIES_KEYS, "ds", is_future, "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_with_holidays(
