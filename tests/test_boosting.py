@@ -254,3 +254,13 @@ def test_the_histograms_of_many_rows_stay_on_the_executors(matrix, monkeypatch):
     monkeypatch.setattr(training, "MAX_COLLECTED_ROWS", 1000)
     monkeypatch.setattr(Booster, "advance", lambda *_: pytest.fail("The histograms were collected."))
     assert fit_everything(matrix, settings) == expected
+
+
+@pytest.mark.parametrize("n_rows", [3, 70_000])
+def test_series_trees_keep_exact_sums_in_the_narrowest_type_that_holds_them(n_rows):
+    columns, _ = planted(n_rows)
+    sales, settings = 10.0 * (columns[0] > 3), replace(UNSAMPLED, n_trees=2, max_depth=4)
+    (predictions,) = fit_and_predict([SeriesRows(np.zeros(n_rows, np.uint32), sales, columns, columns)], settings)
+    np.testing.assert_allclose(predictions, brute_force.boost(columns, sales, settings), atol=1e-3)
+    largest, _ = histograms.unpack(histograms.pack(np.full(n_rows, np.inf), np.zeros(n_rows)).sum())
+    assert histograms.total_type(n_rows) == (np.int32 if largest < 2**31 else np.int64)
