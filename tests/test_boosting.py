@@ -264,3 +264,17 @@ def test_series_trees_keep_exact_sums_in_the_narrowest_type_that_holds_them(n_ro
     np.testing.assert_allclose(predictions, brute_force.boost(columns, sales, settings), atol=1e-3)
     largest, _ = histograms.unpack(histograms.pack(np.full(n_rows, np.inf), np.zeros(n_rows)).sum())
     assert histograms.total_type(n_rows) == (np.int32 if largest < 2**31 else np.int64)
+
+
+@pytest.mark.parametrize("n_rows, n_bundles", [(50, 6), (100_000, 5)])
+def test_bundled_features_have_the_totals_that_each_has_alone(n_rows, n_bundles):
+    random, bins = np.random.default_rng(0), (planted(n_rows)[0] + 2).clip(0, 254).astype(np.uint8)
+    n_bins, features, n_train = bins.max(axis=1).astype(int) + 1, [0, 2, 3, 7, 11, 16], n_rows - 7
+    nodes = random.integers(0, 4, n_train, np.uint8)
+    packed = histograms.pack(random.normal(0, 1e4, n_train), np.zeros(n_train))
+    bundles, totals = Block(*np.zeros((3, n_rows)), bins).bundles, {}
+    for bundle in bundles:
+        totals |= bundle.running_totals(features, n_bins, nodes, 3, packed)
+    expected = histograms.running_totals(bins[features, :n_train], n_bins[features], nodes, 4, packed)[:3]
+    np.testing.assert_array_equal(np.hstack([totals[feature] for feature in features]), expected)
+    assert len(bundles) == n_bundles
