@@ -278,3 +278,11 @@ def test_bundled_features_have_the_totals_that_each_has_alone(n_rows, n_bundles)
     expected = histograms.running_totals(bins[features, :n_train], n_bins[features], nodes, 4, packed)[:3]
     np.testing.assert_array_equal(np.hstack([totals[feature] for feature in features]), expected)
     assert len(bundles) == n_bundles
+
+
+def test_a_stored_block_takes_less_than_a_byte_per_feature_and_row():
+    bins = np.tile((planted(2000)[0] + 2).clip(0, 254).astype(np.uint8), 50)
+    days, hashes, sales = (np.zeros(bins.shape[1], kind) for kind in (np.int32, np.uint32, float))
+    stored = pickle.dumps(Block(days, hashes, sales, bins))
+    assert len(stored) - days.nbytes - hashes.nbytes - sales.nbytes < bins.nbytes / 2
+    np.testing.assert_array_equal(pickle.loads(stored).bins, bins)
