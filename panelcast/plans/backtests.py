@@ -22,17 +22,21 @@ from panelcast.operators.splits import (
     for_each_fold,
     with_holdout,
 )
-from panelcast.runtime import local_table, scratch_path
+from panelcast.runtime import local_table, scratch_path, temporary_settings
 from panelcast.schemas import DAY_KEYS, SERIES_KEYS
 from panelcast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_MAX_OPEN_FILES = 16
+
 
 def _write_split(rows: DataFrame, output: str | None, folders: list[str]) -> DataFrame:
     output = output or scratch_path(rows.sparkSession, "split")
     log.info("The rows of the split go to %s.", output)
-    return write_table(rows, output, partition_by=folders)
+    # A task keeps a file open in each of the few folders. Otherwise it would first sort all its rows by folder.
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+        return write_table(rows, output, partition_by=folders)
 
 
 def walk_forward_folds(

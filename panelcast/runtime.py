@@ -10,7 +10,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +41,22 @@ def session_builder() -> SparkSession.Builder:
     })
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the queries that start within the block, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession, *sources: DataFrame, n_rows: int = 0) -> int:
     """Partitions for work that is heavy for its size in bytes, at least one per 16 MB of the files behind ``sources``.
 

@@ -8,7 +8,6 @@ count however late they come; the state is one small entry per id or day and is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast import schemas
-from panelcast.runtime import task_count
+from panelcast.runtime import task_count, temporary_settings
 from panelcast.sources import files
 from panelcast.sources.tables import read_or_empty, table_path
 
@@ -57,7 +56,7 @@ class Feed:
         queries, n_partitions = [], self.state_partitions or task_count(spark, *arrived)
         unchosen = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
         try:
-            with _settings(spark, {**unchosen, "spark.sql.shuffle.partitions": str(n_partitions)}):
+            with temporary_settings(spark, {**unchosen, "spark.sql.shuffle.partitions": str(n_partitions)}):
                 for name, writer in writers.items():
                     writer = writer if self.follow else writer.trigger(availableNow=True)
                     queries.append(writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").start())
@@ -68,22 +67,6 @@ class Feed:
                 query.stop()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply ``settings`` only while queries copy the session's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def once_each(stream: DataFrame, key: str) -> DataFrame:
     """The first delivery of every ``key``.
 
