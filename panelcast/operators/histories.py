@@ -91,7 +91,7 @@ class Histories:
         n_tasks = task_count(spark, *([sales] if prices is None else [sales, prices]), n_rows=n_rows)
         series = sales.selectExpr(*ID_COLUMNS, history if with_sales else "CAST(NULL AS array<bigint>) AS history")
         if by_series:
-            series = series.repartition(n_tasks, *SERIES_KEYS)
+            series = _dealt_out(series, n_tasks) if with_sales else series.repartition(n_tasks, *SERIES_KEYS)
         return cls(
             series=_with_prices(series, prices, weeks, n_tasks),
             calendar=local_table(spark, days, day_schema).withColumns(day_features()),
@@ -239,6 +239,21 @@ def _number_days(calendar: DataFrame, columns: dict[int, str]) -> tuple[list[dic
     return days, weeks
 
 
+def _dealt_out(series: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle the series by their keys, with two bytes a day for those whose sales all fit into that.
+
+    A task buffers all that it shuffles, and at eight bytes a day that is over ten times the size of its input file.
+    """
+    is_wide = "array_min(history) < -32768 OR array_max(history) > 32767"
+    narrowed = series.selectExpr(
+        *ID_COLUMNS,
+        f"if({is_wide}, history, NULL) AS wide",
+        f"if({is_wide}, NULL, CAST(history AS array<smallint>)) AS narrow",
+    )
+    history = "explode(array(coalesce(wide, CAST(narrow AS array<bigint>)))) AS history"
+    return narrowed.repartition(n_tasks, *SERIES_KEYS).selectExpr(*ID_COLUMNS, history)
+
+
 def _with_prices(series: DataFrame, prices: DataFrame | None, weeks: list[int], n_tasks: int) -> DataFrame:
     """Add each week's own price and the last price known by then."""
     if prices is None:
