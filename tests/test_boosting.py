@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.models import histograms, training
+from panelcast.models import bundles, histograms, training
 from panelcast.models.backtesting import fit_before_holdout, fit_everything, fold_fits
 from panelcast.models.boosting import Block, Booster, Progress
 from panelcast.models.ensemble import holdout_forecasts
@@ -286,3 +286,20 @@ def test_a_stored_block_takes_less_than_a_byte_per_feature_and_row():
     stored = pickle.dumps(Block(days, hashes, sales, bins))
     assert len(stored) - days.nbytes - hashes.nbytes - sales.nbytes < bins.nbytes / 2
     np.testing.assert_array_equal(pickle.loads(stored).bins, bins)
+
+
+def test_trees_that_start_together_share_their_first_count_and_keep_their_own_totals(monkeypatch):
+    (columns, sales), settings = planted(70_000), TreeSettings(trees_per_pass=7)
+    bins, hashes = (columns + 2).clip(0, 254).astype(np.uint8), np.arange(len(sales), dtype=np.uint32) * 61_001
+    n_bins, block = bins.max(axis=1).astype(int) + 1, Block(np.zeros(len(sales)), hashes, sales, bins)
+    counts, cross_totals = [], bundles.cross_totals
+    monkeypatch.setattr(bundles, "cross_totals", lambda *given: counts.append(1) or cross_totals(*given))
+    findings = block.scan(0, Booster(Progress(settings, 0, 0, 2.0, 0.3, n_bins), []).progress)
+    assert len(counts) == 2 * len(block.bundles)
+    steps = np.floor((sales - 2.0) / 0.3 + hashes / 2**32)
+    for number in range(settings.trees_per_pass):
+        rows = histograms.sampled_rows(settings, number, hashes)
+        features = histograms.sampled_features(settings, number)
+        for found, weights in zip(findings[number], (steps * rows, rows)):
+            expected = [np.bincount(bins[feature], weights, n_bins[feature]).cumsum() for feature in features]
+            np.testing.assert_array_equal(found, [np.concatenate(expected)])
