@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType
 
 from panelcast import defaults
 from panelcast.functions.holidays import HOLIDAYS, holiday_name
-from panelcast.operators.splits import days_ahead, with_future_days
+from panelcast.operators.splits import days_ahead
 from panelcast.runtime import local_table, ship_package
 from panelcast.schemas import DATE, DOUBLE, INT, SERIES_KEYS, STRING, struct_of
 
@@ -240,6 +240,7 @@ def _observed_series(rows: DataFrame) -> DataFrame:
         .groupBy(SERIES_KEYS)
         .agg(
             F.collect_list("date").alias("dates"),
+            F.collect_list(F.when(F.col("sales").isNull(), F.col("date"))).alias("unknown_dates"),
             F.max("date").alias("last_date"),
             F.collect_list("observation").alias("observations"),
         )
@@ -247,16 +248,21 @@ def _observed_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fitted_series(rows: DataFrame, settings: SeasonalSettings, own: OwnHolidays | None = None) -> DataFrame:
-    return _observed_series(rows).withColumn("model", fitted_model(F.col("observations"), settings, own))
+def _with_days_ahead(dates: str, horizon: int) -> Column:
+    """The days of a series' array of ``dates``, then the ``horizon`` days after its last date."""
+    ahead = F.transform(days_ahead(horizon), lambda days: F.date_add("last_date", days))
+    return F.transform(F.concat(dates, ahead), lambda date: F.unix_date(date))
 
 
-def _fitted_days(rows: DataFrame, days: Column, date: str, settings: SeasonalSettings) -> DataFrame:
+def _fitted_days(
+    rows: DataFrame, days: Column, date: str, settings: SeasonalSettings, own: OwnHolidays | None = None
+) -> DataFrame:
     """Fit each series, and give the columns of ``with_forecast`` for every ``position`` in its array of ``days``."""
 
     @F.arrow_udf(_TRACED_MODEL)
     def fit_and_trace(series: pa.Array, wanted: pa.Array) -> pa.Array:
-        traced = [_traced(model, own.values.to_numpy()) for model, own in zip(_fit_each(series, settings), wanted)]
+        models = _fit_each(series, settings, own)
+        traced = [_traced(model, numbers.values.to_numpy()) for model, numbers in zip(models, wanted)]
         return pa.array(traced, to_arrow_type(_TRACED_MODEL))
 
     series = _observed_series(rows).withColumn("days", days).withColumn("fit", fit_and_trace("observations", "days"))
@@ -270,7 +276,8 @@ def _fitted_days(rows: DataFrame, days: Column, date: str, settings: SeasonalSet
 
 def fit_seasonal_models(rows: DataFrame, settings: SeasonalSettings = SeasonalSettings()) -> DataFrame:
     """One row per series with any known sales: its ``last_date`` among ``rows`` and its ``model``."""
-    return _fitted_series(rows, settings).select(MODEL_TABLE.names)
+    model = fitted_model(F.col("observations"), settings)
+    return _observed_series(rows).withColumn("model", model).select(MODEL_TABLE.names)
 
 
 def fitted_history(rows: DataFrame, settings: SeasonalSettings = SeasonalSettings()) -> DataFrame:
@@ -338,8 +345,7 @@ def history_and_forecast(
     rows: DataFrame, horizon: int = defaults.HORIZON, settings: SeasonalSettings = SeasonalSettings()
 ) -> DataFrame:
     """Each series' own fit on all of its dates and on the ``horizon`` days after them."""
-    ahead = F.transform(days_ahead(horizon), lambda days: F.date_add("last_date", days))
-    days = _fitted_days(rows, F.transform(F.concat("dates", ahead), lambda date: F.unix_date(date)), "ds", settings)
+    days = _fitted_days(rows, _with_days_ahead("dates", horizon), "ds", settings)
     is_future = (F.col("ds") > F.col("last_date")).alias("is_future")
     return days.select(*SERIES_KEYS, "ds", is_future, "yhat", "yhat_lower", "yhat_upper")
 
@@ -350,11 +356,17 @@ def forecast_with_holidays(
     """The rows of ``with_future_days`` with ``n_holidays`` and the columns of ``with_forecast``, by own holidays."""
     dates = [dict(day=day, holiday_numbers=numbers) for day, numbers in own.by_day.items()]
     holidays = local_table(rows.sparkSession, dates, struct_of(day=INT, holiday_numbers=ArrayType(INT)))
+    # The days unfold from the fitted series, so none has to be sorted to meet its model. Those with sales come first.
+    wanted = F.concat("observations.day", _with_days_ahead("unknown_dates", horizon))
     days = (
-        with_future_days(rows, horizon)
-        .join(_fitted_series(rows, settings, own).select(*SERIES_KEYS, "model").hint("merge"), SERIES_KEYS)
+        _fitted_days(rows.dropna(subset=SERIES_KEYS), wanted, "ds", settings, own)
+        .withColumns({
+            "horizon": F.greatest(F.datediff("ds", "last_date"), F.lit(0)),
+            "y": F.get("observations", "position")["sales"],
+        })
+        .select(*SERIES_KEYS, "ds", "horizon", "y", "model", "trend", "yearly")
         .join(F.broadcast(holidays), F.unix_date("ds") == F.col("day"), "left")
         .withColumn("n_holidays", F.coalesce(F.array_size("holiday_numbers"), F.lit(0)))
     )
     effect = F.aggregate("holiday_numbers", F.lit(0.0), lambda total, number: total + F.get("model.holidays", number))
-    return with_forecast(days, holiday_effect=effect)
+    return _with_components(days, "ds", F.col("trend"), F.col("yearly"), effect)
