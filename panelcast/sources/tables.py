@@ -48,6 +48,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _parquet_options(columns: list[str]) -> dict[str, bool]:
+    """Daily tables are searched by series and date. Statistics of their other values only slow the writing down."""
+    if not set(schemas.DAY_KEYS) <= set(columns):
+        return {}
+    others = (f"parquet.column.statistics.enabled#{name}" for name in columns if name not in schemas.DAY_KEYS)
+    return dict.fromkeys(["parquet.size.statistics.enabled", *others], False)
+
+
 def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path`` and return them as stored."""
     spark = rows.sparkSession
@@ -55,7 +63,7 @@ def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence
     if path.endswith(".csv"):
         return write_csv(rows, path)
     files.check_replaceable(spark, path)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_parquet_options(rows.columns)).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
