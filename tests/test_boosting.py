@@ -303,3 +303,19 @@ def test_trees_that_start_together_share_their_first_count_and_keep_their_own_to
         for found, weights in zip(findings[number], (steps * rows, rows)):
             expected = [np.bincount(bins[feature], weights, n_bins[feature]).cumsum() for feature in features]
             np.testing.assert_array_equal(found, [np.concatenate(expected)])
+
+
+@pytest.mark.parametrize("n_parts", [1, 3, 20])
+def test_training_rows_are_dealt_evenly_by_their_counts_even_if_one_day_has_most(spark, n_parts):
+    rows = spark.range(100_000).selectExpr(
+        "if(id % 10 = 0, 'small', 'large') AS group", "if(id < 70000, 3, int(id % 29)) AS day",
+        "hash(id) AS row_hash", "double(id) AS sales",
+    )
+    ends = spark.createDataFrame([("large", 1, 9), ("large", 2, 28), ("small", 3, 20)], ["group", "period", "last_day"])
+    copies = rows.join(ends, "group").where("day <= last_day")
+    periods, n_rows = copies.groupBy(ends.columns).agg(F.count("*").alias("period_rows")), copies.count()
+    dealt = training._dealt_evenly(rows, training._day_totals(rows), write_table(periods), n_rows, n_parts)
+    assert_same_rows(dealt, copies.select(dealt.columns))
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([n_rows / n_parts] * n_parts, rel=0.05)
+    assert dealt.select("period", "day", F.spark_partition_id()).distinct().count() < 10 + 29 + 21 + n_parts
